@@ -26,7 +26,7 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str | Column]) -> Column:
     """A hash of the key columns. It routes rows; it never stands in for the key."""
     return F.xxhash64(*keys)
 
@@ -69,14 +69,16 @@ def salted_join(
     if hot is None:
         return rows.join(other, list(keys), how)
 
+    # Equal numbers of different types hash differently, so both sides use the types of `rows`.
+    hashed = key_hash([F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        flagged = side.withColumn("_key_hash", key_hash(keys)).join(hot, "_key_hash", "left")
+        flagged = side.withColumn("_key_hash", hashed).join(hot, "_key_hash", "left")
         return flagged.select(*side.columns, shard.alias("_shard"))
 
     n_shards = F.coalesce("_n_shards", F.lit(1))
     spread = with_shard(rows, F.pmod(F.xxhash64(*rows.columns), n_shards))
-    same_types = other.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
-    repeated = with_shard(same_types, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    repeated = with_shard(other, F.explode(F.sequence(F.lit(0), n_shards - 1)))
     return spread.join(repeated, [*keys, "_shard"], how).drop("_shard")
 
 

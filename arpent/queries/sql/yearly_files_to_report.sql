@@ -1,4 +1,4 @@
 WITH ${records},
-lines AS (SELECT *, line_no AS line_id FROM accepted),
+lines AS (SELECT *, row_number() OVER (ORDER BY source_year, line_no) AS line_id FROM accepted),
 ${default_rules}, ${pricing}, ${report}
 SELECT * FROM report

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from arpent import build_session
+from tests.hostile_data import HostileData
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -37,3 +38,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return HostileData(1).write(tmp_path_factory.mktemp("hostile"))

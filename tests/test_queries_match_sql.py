@@ -3,7 +3,7 @@
 import pytest
 
 from arpent.queries import catalog, sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import as_if_huge, assert_same_rows, run_sql
 
 
 def check_query(spark, name, data_dir):
@@ -17,3 +17,9 @@ def check_query(spark, name, data_dir):
 @pytest.mark.parametrize("name", sql.names())
 def test_on_sample_data(spark, sample_dir, name):
     assert check_query(spark, name, sample_dir) > 0
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_hostile_data_with_hot_keys(spark, hostile_dir, name):
+    with as_if_huge(spark, max_group_rows=8):
+        assert check_query(spark, name, hostile_dir) > 0
