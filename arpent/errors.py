@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """The input cannot be processed as it is."""
+    """The data or the rules cannot be processed as they are."""
 
 
 class MissingInputError(InputError):

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 class LineStore:
     """The current lines, partitioned by source year, and a log of all corrections received.
 
-    Each batch is judged against the log. A correction that arrives after a newer one for its line
+    Each batch is weighed against the log. A correction that arrives after a newer one for its line
     therefore changes nothing, even if the newer one deleted the line.
     """
 
@@ -47,7 +47,7 @@ class LineStore:
         After a stop at any point, call it again with the same batch.
         """
         self.table.recover()
-        winners = materialize(self._log_and_judge(corrections))
+        winners = materialize(self._log_and_resolve(corrections))
         stored = self.table.read()
         old_years = stored.join(winners, "line_id", "left_semi").select("source_year")
         touched = old_years.union(upserted_lines(winners).select("source_year")).distinct()
@@ -62,7 +62,7 @@ class LineStore:
         """The current lines, each with the correction_id that gave it its content, if any."""
         return self.table.read()
 
-    def _log_and_judge(self, corrections: DataFrame) -> DataFrame:
+    def _log_and_resolve(self, corrections: DataFrame) -> DataFrame:
         columns = TABLES["line_corrections"]
         batch = materialize(winning_corrections(corrections.select(*columns)))
         batch.write.parquet(self._log_path, mode="append")

@@ -63,14 +63,15 @@ class AdditiveModel:
         places: Sequence[str],
         bounds: tuple[float, float],
     ) -> "AdditiveModel":
-        """Learn from the rows whose `target` is within `bounds`; `places` go from wide to narrow."""
+        """Learn from rows whose `target` is within `bounds`; `places` go from wide to narrow."""
         rows = rows.where(F.col(target).between(*bounds)).withColumn("label", F.log(target))
         if rows.isEmpty():
             log.warning("no rows to learn %s from; predicting the middle of %s", target, bounds)
             return cls(math.log(math.prod(bounds)) / 2, {}, bounds, {})
 
         vectors = rows.select("label", array_to_vector(F.array(*features)).alias("features"))
-        linear = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False).fit(vectors)
+        regression = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
+        linear = regression.fit(vectors)
         model = cls(linear.intercept, dict(zip(features, linear.coefficients.tolist())), bounds, {})
 
         residual = clamp(F.col("label") - model._linear_part(), -_MAX_RESIDUAL, _MAX_RESIDUAL)
@@ -78,13 +79,14 @@ class AdditiveModel:
             rows.groupBy(*places).agg(F.count("*").alias("n"), F.sum(residual).alias("unexplained"))
         )
         effect = F.sum("unexplained") / (F.sum("n") + _SHRINKAGE)
+        left_over = F.col("unexplained") - F.col("n") * F.zeroifnull("effect")
         effects = {}
         for place in places:
             known = cells.dropna(subset=place)
             effects[place] = materialize(known.groupBy(place).agg(effect.alias("effect")))
             cells = (
                 lookup_join(cells, effects[place], [place], "left")
-                .withColumn("unexplained", F.col("unexplained") - F.col("n") * F.zeroifnull("effect"))
+                .withColumn("unexplained", left_over)
                 .drop("effect")
             )
         return replace(model, effects=effects)

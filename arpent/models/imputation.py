@@ -14,7 +14,7 @@ from arpent.rules import DEFAULT_RULES, FLAT, HOMES, Rules
 
 log = logging.getLogger(__name__)
 
-_PLAUSIBLE_SURFACE = (8, 1000)
+_PLAUSIBLE_AREA = (8, 1000)
 _PLAUSIBLE_ROOMS = (1, 15)
 
 
@@ -34,7 +34,7 @@ def impute_built_area(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Evaluat
     homes = homes.withColumn("place", F.when(F.col("has_lot_area") == 0, place))
 
     earlier = homes.where(F.col("source_year") < year)
-    model = AdditiveModel.fit(earlier, "known_surface", list(features), ["place"], _PLAUSIBLE_SURFACE)
+    model = AdditiveModel.fit(earlier, "known_surface", list(features), ["place"], _PLAUSIBLE_AREA)
     predictions = model.predict(homes, "predicted_surface").select(
         "line_id",
         "source_year",
@@ -45,18 +45,24 @@ def impute_built_area(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Evaluat
     )
 
     medians = materialize(summarise(earlier, ["code_type_local"], usual=median("known_surface")))
-    held_out = lookup_join(predictions.where(F.col("source_year") == year), medians, ["code_type_local"])
-    model_error, baseline_error = held_out.agg(
-        *[F.avg(F.abs(F.log(F.col(c) / F.col("known_surface")))) for c in ("predicted_surface", "usual")]
-    ).first()
+    held_out = predictions.where(F.col("source_year") == year)
+    model_error, baseline_error = (
+        lookup_join(held_out, medians, ["code_type_local"])
+        .agg(F.avg(_error("predicted_surface")), F.avg(_error("usual")))
+        .first()
+    )
     log.info("mean error in %d: model %s, baseline %s", year, model_error, baseline_error)
     return Evaluation(predictions, model_error, baseline_error)
 
 
+def _error(prediction: str) -> Column:
+    return F.abs(F.log(F.col(prediction) / F.col("known_surface")))
+
+
 def _features() -> dict[str, Column]:
     """The lot's area where it was measured; otherwise a curve in the rooms, for each type."""
     lot_area, rooms = F.col("lot1_surface_carrez"), F.col("nombre_pieces_principales")
-    has_lot_area = lot_area.between(*_PLAUSIBLE_SURFACE).eqNullSafe(True)
+    has_lot_area = lot_area.between(*_PLAUSIBLE_AREA).eqNullSafe(True)
     log_rooms = F.when(rooms.between(*_PLAUSIBLE_ROOMS) & ~has_lot_area, F.log(rooms))
     curve = {
         "has_rooms": log_rooms.isNotNull(),

@@ -113,12 +113,14 @@ def repeat_sales_index(
         .toPandas()
     )
     columns = {"quarter_label": "string", "n_pairs": "bigint", "price_index": "double"}
-    return small_table(pairs.sparkSession, columns, _solve_repeat_sales(links) if len(links) else [])
+    rows = [] if links.empty else _solve_repeat_sales(links)
+    return small_table(pairs.sparkSession, columns, rows)
 
 
 def _solve_repeat_sales(links: pd.DataFrame) -> list[tuple]:
     quarters = np.union1d(links["start"], links["end"])
-    design = (links[["end"]].to_numpy() == quarters) * 1.0 - (links[["start"]].to_numpy() == quarters)
+    starts, ends = (links[[side]].to_numpy() == quarters for side in ("start", "end"))
+    design = ends.astype(float) - starts
     left = design.T @ (links[["n"]].to_numpy() * design)
     right = design.T @ links["change"].to_numpy()
 

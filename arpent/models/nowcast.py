@@ -44,13 +44,15 @@ def nowcast_recent_months(
     series' level and the seasons of the loaded `lines` (the Bornhuetter-Ferguson method), which
     stays steady where dividing a small count by its completeness would not.
     """
-    distinct = materialize(feed.dropDuplicates(["line_id"]).withColumn("sent_on", utc_date(F.col("sent_at"))))
+    sent = feed.withColumn("sent_on", utc_date(F.col("sent_at")))
+    distinct = materialize(sent.dropDuplicates(["line_id"]))
     as_of = as_of or _latest_deed(distinct) or date(max(rules.years) + 1, 1, 1)
     running = replace(rules, years=(as_of.year,))
     columns = ["code_departement", "sale_date", "sent_on"]
     received = reportable_sales(distinct.where(F.col("sent_on") <= as_of), columns, running)
     latest = reportable_sales(distinct, ["code_departement"], running)
-    history = reportable_sales(lines.where(F.col("source_year") < as_of.year), ["code_departement"], rules)
+    earlier = lines.where(F.col("source_year") < as_of.year)
+    history = reportable_sales(earlier, ["code_departement"], rules)
     last_year = history.where(F.col("source_year") == min(max(rules.years), as_of.year - 1))
 
     series = _measure(received, "so_far").join(_measure(last_year, "last_year"), _SERIES, "full")
@@ -86,8 +88,8 @@ def month_completeness(received: DataFrame, as_of: date) -> list[float]:
     dated = received.where(F.col("sale_date").between(days[0].date(), F.col("sent_on")))
     spans = F.array(F.datediff("sent_on", "sale_date"), F.datediff(F.lit(as_of), "sale_date"))
     counts = np.zeros((2, len(days)))
-    for kind, n_days, n in dated.select(F.posexplode(spans)).groupBy("pos", "col").count().collect():
-        counts[kind, n_days] = n
+    for kind, span, n in dated.select(F.posexplode(spans)).groupBy("pos", "col").count().collect():
+        counts[kind, span] = n
 
     with_delay, with_age = counts
     could_show = with_delay.cumsum() - (with_age.cumsum() - with_age)

@@ -111,9 +111,8 @@ def _with_expected_price(deeds: DataFrame) -> DataFrame:
     national = materialize(summarise(deeds, market, national=median("log_price")))
     deeds = lookup_join(deeds, national, market)
     deeds = deeds.withColumns({"gap": F.col("log_price") - F.col("national"), "local": F.lit(0.0)})
-    areas = materialize(
-        summarise(by_level(deeds, _LOCAL_LEVELS), [*_KIND, *AREA], n=F.count("gap"), own=median("gap"))
-    )
+    in_areas = by_level(deeds, _LOCAL_LEVELS)
+    areas = materialize(summarise(in_areas, [*_KIND, *AREA], n=F.count("gap"), own=median("gap")))
     n = F.col("n")
     blended = (n * F.col("own") + _SHRINKAGE * F.col("local")) / (n + _SHRINKAGE)
     for level in _LOCAL_LEVELS:

@@ -54,7 +54,8 @@ def value_latest_year(
     department and type, or failing that of the type.
     """
     spark, year = sales.sparkSession, max(rules.years)
-    earlier, latest = sales.where(F.col("source_year") < year), sales.where(F.col("source_year") == year)
+    earlier = sales.where(F.col("source_year") < year)
+    latest = sales.where(F.col("source_year") == year)
     train_valuation_model(earlier, communes).save(spark, model_dir)
     valued = materialize(value_homes(AdditiveModel.load(spark, model_dir), latest, communes))
 

@@ -37,9 +37,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder.location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now and return a scan of their scratch table, in `spark` if that is given."""
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -32,7 +32,7 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `_key_hash` of each oversized key with the `_n_shards` it needs; None if there is none."""
+    """The `_key_hash` and the `_n_shards` of each oversized key, or None if there is none."""
     spark = rows.sparkSession
     limit = max_group_rows(spark)
     largest = (
@@ -62,9 +62,11 @@ def salted_join(
     """Shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
     The matching rows of `other` are repeated for each of those tasks, so `how` must be one that
-    keeps no unmatched row of `other`: inner, left, left_semi or left_anti. Rows are spread by a
-    hash of their content, which sends them the same way again when a task is retried.
+    keeps no unmatched row of `other`. Rows are spread by a hash of their content, which sends them
+    the same way again when a task is retried.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(other, list(keys), how)

@@ -73,7 +73,8 @@ def current_communes(mergers: DataFrame) -> DataFrame:
 def stats_on_current_communes(sales: DataFrame, mergers: DataFrame) -> DataFrame:
     """Yearly medians with every sale counted under the commune that it lies in today."""
     successors = materialize(current_communes(mergers))
-    restated = lookup_join(sales.dropna(subset="code_commune"), successors, ["code_commune"], "left")
+    placed = sales.dropna(subset="code_commune")
+    restated = lookup_join(placed, successors, ["code_commune"], "left")
     return summarise(
         restated.withColumn("current_commune", F.coalesce("current_commune", "code_commune")),
         ["current_commune", *_MARKET],

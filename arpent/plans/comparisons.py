@@ -32,7 +32,10 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
     daily = (
         sales.where(is_single_home() & is_identified & is_usable)
         .groupBy(*_HOME, "sale_date")
-        .agg(F.min("line_id").alias("line_id"), F.min_by("valeur_fonciere", "line_id").alias("price"))
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min_by("valeur_fonciere", "line_id").alias("price"),
+        )
     )
     history = Window.partitionBy(*_HOME).orderBy("sale_date")
     previous_date = F.lag("sale_date").over(history)

@@ -145,7 +145,7 @@ def _deed_signatures(sales: DataFrame) -> DataFrame:
     estate need neither be gathered nor sorted.
     """
     first = F.struct("line_id", "sale_date", "valeur_fonciere")
-    words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
+    words = [F.conv(F.substring("digest", at, 15), 16, 10).cast("bigint") for at in (1, 16, 31)]
     return (
         identified(sales)
         .groupBy(*TRANSACTION_KEY, "id_parcelle")

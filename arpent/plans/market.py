@@ -66,8 +66,9 @@ def price_by_rooms(sales: DataFrame) -> DataFrame:
     """Median price, area and unit price of homes sold on their own, by number of rooms."""
     rooms = F.col("nombre_pieces_principales")
     band = F.when(rooms >= 5, "5+").when(rooms >= 1, rooms.cast("string")).otherwise("unknown")
+    homes = sales.where(is_single_home()).dropna(subset="code_departement")
     return summarise(
-        sales.where(is_single_home()).dropna(subset="code_departement").withColumn("rooms_band", band),
+        homes.withColumn("rooms_band", band),
         [*_DEPARTEMENT_YEAR, "code_type_local", "rooms_band"],
         n_priced=F.count("*"),
         median_price=median("valeur_fonciere"),
@@ -77,7 +78,7 @@ def price_by_rooms(sales: DataFrame) -> DataFrame:
 
 
 def off_plan_and_auction_gap(sales: DataFrame, min_sales: int = 3) -> DataFrame:
-    """How the other natures are priced against ordinary sales of the same commune, year and type."""
+    """Prices of the other natures over those of ordinary sales of the same commune and type."""
     peers = ["source_year", "code_type_local", "code_commune"]
     is_ordinary = F.col("nature_mutation") == ORDINARY_SALE
     positive = sales.where(F.col("prix_m2") > 0)

@@ -17,7 +17,7 @@ from arpent.schema import TRANSACTION_KEY
 def section_turnover(
     lines: DataFrame, parcels: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each section and year, how many of its registered parcels, and how much land, was sold."""
+    """For each section and year, the registered parcels and land, and how much of them was sold."""
     sold = (
         sale_lines(lines.where(F.col("source_year").isin(*rules.years)), rules)
         .groupBy("id_parcelle")
@@ -46,15 +46,16 @@ def parcel_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     n_lines counts its lines on that parcel and n_parcels all its parcels. line_id, sale_date and
     valeur_fonciere are those of the transaction's first line, wherever that lies.
     """
-    first_line = ["sale_date", "valeur_fonciere"]
-    first = [F.min("line_id").alias("line_id"), *[F.min_by(c, "line_id").alias(c) for c in first_line]]
+    first_line = ["line_id", "sale_date", "valeur_fonciere"]
+    first = [F.min_by(column, "line_id").alias(column) for column in first_line]
     mentions = materialize(
         identified(sale_lines(lines, rules))
         .groupBy(*TRANSACTION_KEY, "id_parcelle")
         .agg(F.count("*").alias("n_lines"), *first)
     )
-    deeds = mentions.groupBy(*TRANSACTION_KEY).agg(*first, F.count("id_parcelle").alias("n_parcels"))
-    return salted_join(mentions.drop("line_id", *first_line), deeds, TRANSACTION_KEY)
+    n_parcels = F.count("id_parcelle").alias("n_parcels")
+    deeds = mentions.groupBy(*TRANSACTION_KEY).agg(*first, n_parcels)
+    return salted_join(mentions.drop(*first_line), deeds, TRANSACTION_KEY)
 
 
 def parcel_histories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -130,7 +131,8 @@ def linked_transactions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .groupBy("id_parcelle")
         .agg(F.min("line_id").alias("first_sale"))
     )
-    ties = materialize(salted_join(mentions, first_sales, ["id_parcelle"], "left").drop("id_parcelle"))
+    ties = salted_join(mentions, first_sales, ["id_parcelle"], "left")
+    ties = materialize(ties.drop("id_parcelle"))
     components = connected_components(ties.select("line_id", "first_sale").toDF("src", "dst"))
 
     # Counting each parcel at its first sale counts it once in its group.

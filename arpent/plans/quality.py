@@ -37,7 +37,9 @@ def column_profile(lines: DataFrame) -> DataFrame:
     def cell(name: str, is_text: bool) -> Column:
         text = F.col(name) if is_text else F.lit(None).cast("string")
         number = F.lit(None).cast("double") if is_text else nan_to_null(F.col(name).cast("double"))
-        return F.struct(F.lit(name).alias("column_name"), text.alias("text"), number.alias("number"))
+        return F.struct(
+            F.lit(name).alias("column_name"), text.alias("text"), number.alias("number")
+        )
 
     cells = F.array(*[cell(name, kind == "string") for name, kind in CORE_COLUMNS.items()])
     values = (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arpent.functions.conditions import count_true
 from arpent.functions.numbers import unit_price
 from arpent.operators.scratch import materialize
+from arpent.operators.skew import lookup_join
 from arpent.plans.lines import is_reportable, sale_lines
 from arpent.rules import DEFAULT_RULES, HOMES, PREMISES, TYPE_SLUGS, Rules
 from arpent.schema import PERIOD, TRANSACTION_KEY
@@ -46,15 +47,13 @@ def identified(sales: DataFrame) -> DataFrame:
 
 def has_unlisted_type() -> Column:
     """Whether a line carries a property type code other than the four official ones."""
-    return (F.col("code_type_local") < min(TYPE_SLUGS)) | (
-        F.col("code_type_local") > max(TYPE_SLUGS)
-    )
+    return ~F.col("code_type_local").isin(*TYPE_SLUGS)
 
 
 def tally_lines(
     sales: DataFrame, keys: Sequence[str], first_line: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """One row per key, on a table or on a stream.
+    """One row per key, on a table or on a stream; `keys` go from wide to narrow.
 
     It holds the `first_line` columns of the lowest line_id, nulls included; the total built area,
     0 if there is none; n_lines; the lines of each official type (n_maison and so on); those of
@@ -70,7 +69,8 @@ def tally_lines(
         **aggregates,
     }
     first = F.min_by(F.struct(*carried), "line_id")
-    return sales.groupBy(*keys).agg(
+    # Spark sorts the lines by these keys, which goes fastest with the most selective one in front.
+    return sales.groupBy(*reversed(keys)).agg(
         *[first[column].alias(column) for column in carried],
         *[measure.alias(name) for name, measure in measures.items()],
     )
@@ -118,6 +118,12 @@ def transactions(
     return flag_mixed(tallies, lines_per_type(sales.where(has_unlisted_type())), rules)
 
 
+def without_mixed(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sale lines left when those of mixed transactions go; lines without a deed id stay."""
+    mixed = transactions(sales, rules=rules).where("is_mixed").select(*TRANSACTION_KEY)
+    return lookup_join(sales, materialize(mixed), TRANSACTION_KEY, "left_anti")
+
+
 def with_unit_price(deeds: DataFrame) -> DataFrame:
     """Add prix_m2 to transactions: null if they are mixed or it is not a finite number.
 
@@ -153,7 +159,8 @@ def reportable_sales(
     analyses take it as their `sales`; build it once to run several of them.
     """
     columns = list(dict.fromkeys([*PERIOD, "code_type_local", "prix_m2", *columns]))
-    priced = priced_transactions(lines.where(F.col("source_year").isin(*rules.years)), rules, columns)
+    in_years = lines.where(F.col("source_year").isin(*rules.years))
+    priced = priced_transactions(in_years, rules, columns)
     return materialize(priced.where("reportable").select(*columns))
 
 

@@ -12,7 +12,7 @@ from arpent.schema import AREA
 
 
 def longer_period_stats(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Means and exact quartiles of prix_m2 by quarter, by year and over all years, at each level."""
+    """Means and exact quartiles by quarter, by year and over all years, at each level."""
     labels = F.array(quarter_label(period_index()), F.col("source_year").cast("string"), F.lit(ALL))
     return summarise(
         by_level(sales.withColumn("period_label", F.explode(labels)), rules.levels),
@@ -118,6 +118,7 @@ def mix_adjusted_index(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     def in_base(column: str, *keys: str) -> Column:
         return F.max(F.when(is_base, F.col(column))).over(Window.partitionBy(*keys))
 
+    mean_relative = F.sum(F.col("weight") * F.col("relative")) / F.sum("weight")
     return (
         medians.withColumn("weight", in_base("n_priced", *stratum))
         .withColumn("relative", F.col("price") / in_base("price", *stratum))
@@ -125,7 +126,7 @@ def mix_adjusted_index(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         .groupBy("code_departement", "quarter_label")
         .agg(
             F.count("*").alias("n_strata"),
-            (100 * F.sum(F.col("weight") * F.col("relative")) / F.sum("weight")).alias("price_index"),
+            (100 * mean_relative).alias("price_index"),
             F.sum("weight").alias("weight"),
         )
         .withColumn("weight_covered", F.col("weight") / in_base("weight", "code_departement"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.queries import analyses, audits, files, models, report, streams
+from arpent.queries import analyses, audits, files, models, report, steps, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,7 @@ def catalog() -> dict[str, Query]:
     """Every query by name."""
     return {
         name: function
-        for module in (report, files, audits, analyses, models, streams)
+        for module in (report, files, steps, audits, analyses, models, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -7,7 +7,7 @@ from arpent.sources.tables import read_lines, read_table
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's rows after the sale filter, the mixed-sale exclusion and the cut to first lines."""
+    """Each year's sale lines, those left without mixed sales, and first lines."""
     return accounting.stage_counts(read_lines(spark, data_dir))
 
 

@@ -46,7 +46,7 @@ def commune_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sale counts of the latest year as forecast from earlier years, beside the real ones."""
+    """The latest year's monthly sale counts as forecast beforehand, beside the real ones."""
     return forecast.sale_count_forecast(read_sales(spark, data_dir, "code_departement")).predictions
 
 

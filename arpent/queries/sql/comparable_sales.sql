@@ -1,6 +1,7 @@
 WITH ${loaded}, ${positioned},
 homes AS (
-    SELECT * FROM positioned WHERE code_type_local IN (1, 2) AND sale_date IS NOT NULL AND prix_m2 > 0
+    SELECT * FROM positioned
+    WHERE code_type_local IN (1, 2) AND sale_date IS NOT NULL AND prix_m2 > 0
 ),
 pairs AS (
     SELECT

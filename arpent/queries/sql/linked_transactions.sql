@@ -8,7 +8,11 @@ lowest (line_id, group_id) USING KEY (line_id) AS (
     SELECT line_id, line_id FROM deeds
     UNION ALL
     SELECT line_id, min(offered)
-    FROM (SELECT parcel, min(group_id) AS offered FROM lowest JOIN mentions USING (line_id) GROUP BY ALL)
+    FROM (
+        SELECT parcel, min(group_id) AS offered
+        FROM lowest JOIN mentions USING (line_id)
+        GROUP BY parcel
+    )
     JOIN mentions USING (parcel)
     JOIN recurring.lowest AS known USING (line_id)
     WHERE offered < known.group_id

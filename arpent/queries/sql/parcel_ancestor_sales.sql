@@ -10,7 +10,8 @@ ancestry (parcel, ancestor, hops) USING KEY (parcel, ancestor) AS (
     SELECT latest.parcel, parent, latest.hops + 1
     FROM ancestry AS latest
     JOIN parents ON child = latest.ancestor AND parent <> latest.parcel
-    ANTI JOIN recurring.ancestry AS known ON known.parcel = latest.parcel AND known.ancestor = parent
+    ANTI JOIN recurring.ancestry AS known
+        ON known.parcel = latest.parcel AND known.ancestor = parent
 )
 SELECT
     parcel AS id_parcelle,

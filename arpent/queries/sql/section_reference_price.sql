@@ -9,7 +9,10 @@ choices AS (
     FROM sections LEFT JOIN communes USING (code_commune), years, types
 ),
 medians AS (
-    SELECT source_year, code_type_local, echelle_geo, code_geo, count(*) AS n, median(prix_m2) AS price
+    SELECT
+        source_year, code_type_local, echelle_geo, code_geo,
+        count(*) AS n,
+        median(prix_m2) AS price
     FROM sales_by_level
     GROUP BY ALL
 )

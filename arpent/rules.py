@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from arpent.errors import InputError
+
 # Values of nature_mutation, spelled as in the yearly files.
 ORDINARY_SALE = "Vente"
 OFF_PLAN_SALE = "Vente en l'état futur d'achèvement"
@@ -45,11 +47,11 @@ class Rules:
         for name in ("years", "natures", "types", "levels"):
             values = getattr(self, name)
             if not values or len(set(values)) != len(values):
-                raise ValueError(f"{name} must hold one or more distinct values, got {values}")
+                raise InputError(f"{name} must hold one or more distinct values, got {values}")
         if unknown := set(self.levels) - set(LEVELS):
-            raise ValueError(f"unknown levels {sorted(unknown)}; choose from {LEVELS}")
+            raise InputError(f"unknown levels {sorted(unknown)}; choose from {LEVELS}")
         if self.min_lines_per_type < 1:
-            raise ValueError("min_lines_per_type must be at least 1")
+            raise InputError("min_lines_per_type must be at least 1")
 
     @property
     def periods(self) -> list[str]:

@@ -4,25 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _RECOMMENDED = {
-    # Streams remember every line id they have seen, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(
     app_name: str = "arpent", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; `settings` and the cluster's own configuration take precedence.
+    """Start or join a session, with `settings` on top of the recommended ones.
 
-    Results do not depend on the recommended settings, so any other session works too.
+    Results do not depend on these settings, so any other session works too.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
-    for key, value in _RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()

@@ -1,4 +1,4 @@
-"""The yearly CSV files of deed lines: finding them, judging each record and typing its fields.
+"""The yearly CSV files of deed lines: finding them, checking each record and typing its fields.
 
 One physical line is one record, so a quote left open spoils its own record and no other, and
 files can be split anywhere for reading. Columns go by header name and may move from year to year.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
+from arpent.functions.conditions import count_true, first_match
 from arpent.functions.csv import (
     is_well_quoted,
     missing_to_null,
@@ -20,7 +21,6 @@ from arpent.functions.csv import (
     unquote,
 )
 from arpent.functions.geo import section_code
-from arpent.functions.conditions import count_true, first_match
 from arpent.schema import CORE_COLUMNS
 from arpent.sources.storage import Location
 from arpent.sources.text_files import LINE_PLACE, number_lines, scan_lines, write_text_files
@@ -92,7 +92,7 @@ def read_yearly_files(spark: SparkSession, folder: str, years: Sequence[int]) ->
     """
     files = find_yearly_files(spark, folder, years)
     fields = _core_fields(scan_lines(spark, [file.path for file in files]), files)
-    return number_lines(_judge(fields)).where(F.col("line_no") > 1)
+    return number_lines(_classify(fields)).where(F.col("line_no") > 1)
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _core_fields(lines: DataFrame, files: Sequence[YearlyFile]) -> DataFrame:
     )
 
 
-def _judge(fields: DataFrame) -> DataFrame:
+def _classify(fields: DataFrame) -> DataFrame:
     """Type the numeric fields and give each record its status."""
     text = F.col("text")
     number = {name: F.col(f"{name}_number") for name in _NUMERIC_COLUMNS}

@@ -2,5 +2,5 @@
 
 Both feeds deliver at least once and arbitrarily late, so no job sets a watermark: batch
 boundaries, the order of arrival and restarts never change a result. State grows with the feed
-instead; run one stream per year, on the RocksDB state store that `build_session` selects.
+instead, in RocksDB, so start a new job for each year's feed.
 """

@@ -1,13 +1,11 @@
 """Running counts: sales as they arrive, filing delays, and sales under corrections."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.dates import period_label, sale_date, utc_date
 from arpent.operators.scratch import materialize
-from arpent.plans.corrections import UPSERT, winning_corrections
+from arpent.plans.corrections import DELETE, winning_corrections
 from arpent.plans.lines import (
     has_reported_type,
     has_sale_nature,
@@ -17,21 +15,22 @@ from arpent.plans.lines import (
 )
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.sources.keyed_table import KeyedTable
-from arpent.streaming.job import UpdatingJob, once_each
+from arpent.streaming.job import RunningAggregate, UpdatingJob, once_each
 
 _LINE_COUNTS = {"n_lines": "bigint", "n_with_price": "bigint"}
 
 
-class SaleCounts(UpdatingJob):
+class SaleCounts(RunningAggregate):
     """Monthly counts of sale lines per commune and property type, for any source year."""
 
-    KEY = {"annee_mois": "string", "code_commune": "string", "code_type_local": "int"}
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        """The stored counts."""
-        columns = {**self.KEY, **_LINE_COUNTS, "last_sent_at": "timestamp"}
-        return KeyedTable(self.spark, f"{self.folder}/sale_counts", columns, list(self.KEY))
+    COLUMNS = {
+        "annee_mois": "string",
+        "code_commune": "string",
+        "code_type_local": "int",
+        **_LINE_COUNTS,
+        "last_sent_at": "timestamp",
+    }
+    KEY = ["annee_mois", "code_commune", "code_type_local"]
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """Lines, priced lines and the latest sending time of each month, commune and type."""
@@ -47,32 +46,20 @@ class SaleCounts(UpdatingJob):
             )
         )
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the changed counts."""
-        self.table.upsert(changed, batch_id)
-
-    def read(self) -> DataFrame:
-        """The current counts."""
-        return self.table.read()
-
 
-class FilingDelay(UpdatingJob):
+class FilingDelay(RunningAggregate):
     """How many lines each department sends, and how late, in seven-day windows that slide daily."""
 
+    COLUMNS = {
+        "window_start": "date",
+        "code_departement": "string",
+        "n_lines": "bigint",
+        "n_overdue": "bigint",
+        "mean_delay_days": "double",
+        "max_delay_days": "int",
+    }
+    KEY = ["window_start", "code_departement"]
     OVERDUE_AFTER_DAYS = 30
-    KEY = {"window_start": "date", "code_departement": "string"}
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        """The stored windows."""
-        columns = {
-            **self.KEY,
-            "n_lines": "bigint",
-            "n_overdue": "bigint",
-            "mean_delay_days": "double",
-            "max_delay_days": "int",
-        }
-        return KeyedTable(self.spark, f"{self.folder}/filing_delay", columns, list(self.KEY))
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """Counts and delays of each window, from UTC midnight, and department."""
@@ -90,14 +77,6 @@ class FilingDelay(UpdatingJob):
             .withColumn("window_start", utc_date(F.col("window.start")))
         )
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the changed windows."""
-        self.table.upsert(changed, batch_id)
-
-    def read(self) -> DataFrame:
-        """All windows, those that are still open included."""
-        return self.table.read()
-
 
 class CorrectedCounts(UpdatingJob):
     """Monthly department counts of the loaded `lines`, kept right as corrections stream in.
@@ -128,12 +107,12 @@ class CorrectedCounts(UpdatingJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Take back the earlier shares of the corrected lines, and add their new ones."""
-        counts_now = F.col("counts") & (F.col("change_kind") == UPSERT)
-        columns = [*self.KEY, *_LINE_COUNTS]
-        new = materialize(self._shares(changed).select("line_id", *columns, counts_now.alias("counts")))
-        old = self.shares.read(before=batch_id).join(new, "line_id", "left_semi")
+        deleted = F.col("change_kind") == DELETE
+        new = self._shares(changed).withColumn("counts", F.col("counts") & ~deleted)
+        old = self.shares.read(before=batch_id).join(changed, "line_id", "left_semi")
+        added = new.where("counts").select(*self.KEY, *_LINE_COUNTS)
         taken_back = old.select(*self.KEY, *[-F.col(count) for count in _LINE_COUNTS])
-        steps = materialize(self._total(new.where("counts").select(*columns).union(taken_back)))
+        steps = materialize(self._total(added.union(taken_back)))
         earlier = self.counts.read(before=batch_id).join(steps, list(self.KEY), "left_semi")
         self.shares.upsert(new, batch_id, keep=F.col("counts"))
         self.counts.upsert(self._total(earlier.union(steps)), batch_id, keep=F.col("n_lines") > 0)

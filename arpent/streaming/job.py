@@ -1,12 +1,18 @@
 """What all streaming jobs share: starting, resuming from saved progress and reading the result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from arpent.operators.scratch import scratch_scope
+from arpent.operators.scratch import materialize, scratch_scope
 from arpent.rules import DEFAULT_RULES, Rules
+from arpent.sources.keyed_table import KeyedTable
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamingJob(ABC):
@@ -26,14 +32,14 @@ class StreamingJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the queries, with a trigger such as `processingTime="5 minutes"` if one is given."""
-        writers = self.writers(stream).items()
-        return [
-            (writer.trigger(**trigger) if trigger else writer)
-            .option("checkpointLocation", f"{self.folder}/progress/{name}")
-            .start()
-            for name, writer in writers
-        ]
+        """Start the queries, optionally with a trigger such as `processingTime="5 minutes"`."""
+        with _streaming_defaults(stream.sparkSession):
+            return [
+                (writer.trigger(**trigger) if trigger else writer)
+                .option("checkpointLocation", f"{self.folder}/progress/{name}")
+                .start()
+                for name, writer in self.writers(stream).items()
+            ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -60,9 +66,59 @@ class UpdatingJob(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """One query in update mode."""
         writer = self.aggregate(stream).writeStream.outputMode("update")
-        return {"updates": writer.foreachBatch(scratch_scope()(self.apply))}
+        return {"updates": writer.foreachBatch(self.run_batch)}
+
+    @scratch_scope()
+    def run_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Update the state once, and hand `apply` the changed rows as an ordinary stored table."""
+        self.apply(materialize(changed, self.spark), batch_id)
+
+
+class RunningAggregate(UpdatingJob):
+    """A job whose result is its aggregation, kept in a table of `COLUMNS` with the key `KEY`."""
+
+    COLUMNS: dict[str, str]
+    KEY: list[str]
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The stored aggregation."""
+        return KeyedTable(self.spark, f"{self.folder}/result", self.COLUMNS, self.KEY)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Upsert the changed rows."""
+        self.table.upsert(changed, batch_id)
+
+    def run_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """An upsert reads its rows once, so they need not be stored first."""
+        self.apply(changed, batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
 
 
 def once_each(lines: DataFrame) -> DataFrame:
     """Drop redelivered lines, however long after the first delivery they come."""
     return lines.dropDuplicates(["line_id"])
+
+
+@contextmanager
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for queries started in the block, the state settings that the session leaves open.
+
+    State is kept off the heap, in one partition per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

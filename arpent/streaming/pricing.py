@@ -14,7 +14,7 @@ from arpent.functions.conditions import first_match
 from arpent.functions.dates import period_label
 from arpent.jobs.corrections import ReportStore
 from arpent.operators.order_statistics import median, summarise
-from arpent.operators.scratch import materialize, scratch_scope
+from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
 from arpent.plans.calendar import for_each
 from arpent.plans.lines import has_reported_type, in_reported_period, is_reportable, sale_lines
@@ -61,7 +61,7 @@ class TallyingJob(UpdatingJob):
         keyed = sales.select("*", F.stack(F.lit(len(scopes)), *pairs).alias("scope", "key"))
         return tally_lines(
             keyed.where(F.col("key").isNotNull()),
-            ["key", "scope"],
+            ["scope", "key"],
             [column for column in PRICED_COLUMNS if column in sales.columns],
             **self.further_aggregates(),
         )
@@ -89,12 +89,8 @@ class PricedTransactions(TallyingJob):
         return KeyedTable(self.spark, f"{self.folder}/priced", PRICED_COLUMNS, TRANSACTION_KEY)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Reprice the transactions that the batch touched."""
-        self.reprice(materialize(changed), batch_id)
-
-    def reprice(self, tallies: DataFrame, batch_id: int) -> None:
         """Upsert the changed transactions, and delete those that are no longer priced."""
-        deeds = self.changed_transactions(tallies, batch_id)
+        deeds = self.changed_transactions(changed, batch_id)
         self.priced.upsert(deeds, batch_id, keep=F.col("prix_m2").isNotNull())
 
     def read(self) -> DataFrame:
@@ -124,12 +120,11 @@ class RunningReport(PricedTransactions):
         columns = {"key": "string", **_priced_columns(*self._PLACE), **counts}
         self.counts = KeyedTable(spark, f"{folder}/line_counts", columns, ["key"])
         self.report = ReportStore(spark, folder, rules)
-        if not self.counts.exists():
-            self._rebuild(rules.periods)
 
     def scopes(self) -> dict[str, Column]:
         """The scopes of pricing, and one that counts the lines of each place."""
-        return {**super().scopes(), "place": F.when(is_reportable(self.rules), F.struct(*self._PLACE))}
+        place = F.when(is_reportable(self.rules), F.struct(*self._PLACE))
+        return {**super().scopes(), "place": place}
 
     def further_aggregates(self) -> dict[str, Column]:
         """The priced lines, and a bit for each month that any line names."""
@@ -142,25 +137,26 @@ class RunningReport(PricedTransactions):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed tallies, then rebuild each month that they are in or may have left."""
-        tallies = materialize(changed)
-        self.reprice(tallies, batch_id)
-        self.counts.upsert(tallies.where(F.col("scope") == "place"), batch_id)
-        named = tallies.groupBy("source_year").agg(F.bit_or("months").alias("months"))
-        touched = for_each(named, sale_month=range(1, 13)).where(F.getbit("months", "sale_month") == 1)
-        periods = [row.annee_mois for row in touched.select(period_label()).collect()]
+        super().apply(changed, batch_id)
+        self.counts.upsert(changed.where(F.col("scope") == "place"), batch_id)
+        periods = self.rules.periods if batch_id == 0 else self._named_periods(changed)
         if periods:
-            self._rebuild(periods)
+            self.report.replace_periods(self._assemble(periods), periods)
 
     def read(self) -> DataFrame:
-        """The stored report."""
-        return self.report.read()
+        """The stored report, or before the first batch the nation's empty months."""
+        return self.report.read() if self.counts.exists() else self._assemble(self.rules.periods)
+
+    def _named_periods(self, tallies: DataFrame) -> list[str]:
+        years = tallies.groupBy("source_year").agg(F.bit_or("months").alias("months"))
+        months = for_each(years, sale_month=range(1, 13))
+        named = months.where(F.getbit("months", "sale_month") == 1)
+        return [row.annee_mois for row in named.select(period_label()).collect()]
 
-    @scratch_scope()
-    def _rebuild(self, periods: list[str]) -> None:
+    def _assemble(self, periods: list[str]) -> DataFrame:
         wanted = is_reportable(self.rules) & period_label().isin(periods)
         sales = materialize(self.priced.read().where(wanted).select(*self._PLACE, "prix_m2"))
-        report = assemble_report(self.counts.read(), sales, self.rules, periods)
-        self.report.replace_periods(report, periods)
+        return assemble_report(self.counts.read(), sales, self.rules, periods)
 
 
 class PriceAlerts(TallyingJob):
@@ -188,15 +184,19 @@ class PriceAlerts(TallyingJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", columns, TRANSACTION_KEY)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Raise or update the alerts of the changed transactions, and withdraw those now cleared."""
-        deeds = self.changed_transactions(materialize(changed), batch_id)
+        """Raise or update the changed transactions' alerts, and withdraw those now cleared."""
         price = F.when(has_reported_type(self.rules), F.col("prix_m2"))
-        benchmark = F.col("benchmark_prix_m2")
-        side = first_match(high=price > benchmark * self.FACTOR, low=price < benchmark / self.FACTOR)
-        judged = lookup_join(deeds, self.benchmarks, self._PEERS, "left").withColumn("side", side)
-        raised = self.alerts.read(before=batch_id).select(*TRANSACTION_KEY, F.lit(True).alias("was_open"))
+        usual = F.col("benchmark_prix_m2")
+        side = first_match(high=price > usual * self.FACTOR, low=price < usual / self.FACTOR)
         is_open = F.col("side").isNotNull()
-        news = judged.join(raised, TRANSACTION_KEY, "left").where(is_open | F.col("was_open"))
+        deeds = self.changed_transactions(changed, batch_id)
+        raised = self.alerts.read(before=batch_id).select(*TRANSACTION_KEY)
+        news = (
+            lookup_join(deeds, self.benchmarks, self._PEERS, "left")
+            .withColumn("side", side)
+            .join(raised.withColumn("was_open", F.lit(True)), TRANSACTION_KEY, "left")
+            .where(is_open | F.col("was_open"))
+        )
         self.alerts.upsert(news, batch_id, keep=is_open)
 
     def read(self) -> DataFrame:

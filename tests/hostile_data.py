@@ -157,8 +157,8 @@ class HostileData(random.Random):
             header = ",".join(columns)
             files.append({"file_name": name, "header_text": header})
             for line in self.lines(60, [year]):
-                fields = [self.mostly(csv_field(line[c], year), BROKEN_FIELDS, 0.02) for c in columns]
-                text = ",".join(fields)
+                fields = [csv_field(line[column], year) for column in columns]
+                text = ",".join(self.mostly(field, BROKEN_FIELDS, 0.02) for field in fields)
                 text = self.mostly(text, ["", "  ", "\t", header, text[:25], f"{text},"])
                 records.append({"file_name": name, "raw_text": text})
         ids = self.sample(range(10 * len(records)), len(records))

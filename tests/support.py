@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -82,3 +83,8 @@ def _matches(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return type(got) is type(wanted) and got == wanted
+
+
+def data_files(folder: Path) -> set[str]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
