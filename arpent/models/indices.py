@@ -16,6 +16,7 @@ from arpent.sources.tables import small_table
 
 PLAUSIBLE_PRIX_M2 = (100, 50_000)
 
+_RIDGE = 1
 _SIZE_TERM = "log_surface"
 
 
@@ -69,7 +70,7 @@ def _absorbed_by_communes(cells: DataFrame) -> DataFrame:
     communes = cells.groupBy("code_type_local", "code_commune").agg(
         F.array_append(F.collect_list(term), size).alias("terms"),
         F.sum("y").alias("y"),
-        (F.sum("n") + 1).alias("weight"),
+        (F.sum("n") + _RIDGE).alias("weight"),
     )
     share = F.col("row.total") / F.col("weight")
     return (
@@ -86,7 +87,7 @@ def _absorbed_by_communes(cells: DataFrame) -> DataFrame:
 def _solve_hedonic(totals: pd.DataFrame, absorbed: pd.DataFrame) -> np.ndarray:
     """The effect of each quarter of `totals`, followed by the slope on the log surface."""
     x = totals[["x"]].to_numpy()
-    left = np.block([[np.diag(totals["n"]), x], [x.T, totals["xx"].sum()]])
+    left = np.block([[np.diag(totals["n"]), x], [x.T, totals["xx"].sum() + _RIDGE]])
     right = np.append(totals["y"], totals["xy"].sum())
     place = {term: number for number, term in enumerate([*totals.index, _SIZE_TERM])}
     for entry in absorbed.itertuples():

@@ -43,3 +43,8 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory) -> str:
     return HostileData(1).write(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(params=["sample_dir", "hostile_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

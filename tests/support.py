@@ -7,10 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from arpent.queries import sql
 from arpent.sources.tables import TABLES
 
 
@@ -21,6 +23,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def expected_rows(relation: str, data_dir: str) -> pd.DataFrame:
+    """A step of the SQL statement of pricing, such as `sales` or `sale_lines`."""
+    statement = f"WITH {sql.statement('shared/loaded')} SELECT * FROM {relation}"
+    return run_sql(statement, data_dir).to_pandas()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}
