@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from arpent.functions.conditions import first_match
 from arpent.functions.dates import period_label
+from arpent.operators.order_statistics import median, summarise
+from arpent.operators.scratch import materialize
 from arpent.plans.areas import code_columns
 from arpent.plans.calendar import reported_months, reported_years
 from arpent.plans.lines import (
@@ -127,6 +129,40 @@ def unreported_areas(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def first_line_bias(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What the price statistics miss because a deed happens to list a cellar or a garden first.
+
+    A priced transaction is overlooked if its first line has no reported type although its other
+    lines have exactly one. For each year, department and type, the median of the reported sales
+    stands beside that of the overlooked ones and that of both together.
+    """
+    group = ["source_year", "code_departement", "code_type_local"]
+    reported_type = F.when(has_reported_type(rules), F.col("code_type_local"))
+    only_type = F.when(F.min(reported_type) == F.max(reported_type), F.min(reported_type))
+    first_line = [*group, "sale_month", "valeur_fonciere"]
+    prices = (
+        with_unit_price(transactions(sale_lines(lines, rules), first_line, rules, only=only_type))
+        .where(in_reported_period(rules))
+        .select(
+            *group[:2],
+            F.coalesce(reported_type, "only").alias("code_type_local"),
+            "prix_m2",
+            F.when(reported_type.isNotNull(), F.col("prix_m2")).alias("reported"),
+            F.when(reported_type.isNull(), F.col("prix_m2")).alias("overlooked"),
+        )
+        .dropna(subset=[*group, "prix_m2"])
+    )
+    return summarise(
+        materialize(prices),
+        group,
+        n_reported=F.count("reported"),
+        n_overlooked=F.count("overlooked"),
+        median_reported=median("reported"),
+        median_overlooked=median("overlooked"),
+        median_together=median("prix_m2"),
+    )
+
+
 def _reported_areas(lines: DataFrame, rules: Rules) -> DataFrame:
     """The periods and areas that have a row in the report, without computing its figures."""
     priced = priced_transactions(lines, rules, [*PERIOD, *code_columns(rules.levels), "type_local"])

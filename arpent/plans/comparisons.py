@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arpent.functions.dates import month_label, period_index, period_label
 from arpent.functions.geo import is_valid_position
 from arpent.operators.nearest import nearest_earlier
-from arpent.operators.order_statistics import median, summarise
+from arpent.operators.order_statistics import median, quantile, summarise
 from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
 from arpent.plans.transactions import is_single_home
@@ -51,6 +51,30 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
     ).where(F.col("previous_line_id").isNotNull())
 
 
+def resale_gains(pairs: DataFrame) -> DataFrame:
+    """Gains on the `pairs` of `repeat_sales`, by year of resale, type and whole years held.
+
+    A gain is the price change as a share of the purchase price. Large gains after a short time
+    point to renovation or speculation rather than to the market.
+    """
+    group = ["sale_year", "code_type_local", "years_held"]
+    gains = pairs.select(
+        F.year("sale_date").alias("sale_year"),
+        "code_type_local",
+        F.floor(F.col("days_held") / 365).cast("int").alias("years_held"),
+        (F.col("price_ratio") - 1).alias("gain"),
+    )
+    return summarise(
+        materialize(gains),
+        group,
+        n_resales=F.count("*"),
+        loss_share=F.count_if(F.col("gain") < 0) / F.count("*"),
+        q1_gain=quantile("gain", 0.25),
+        median_gain=median("gain"),
+        q3_gain=quantile("gain", 0.75),
+    )
+
+
 def comparable_sales(
     sales: DataFrame, k: int = 5, max_distance_m: int = 1000, max_age_days: int = 365
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arpent.functions.geo import PARCEL_ID_LENGTH, section_code
 from arpent.operators.graphs import connected_components, reachable
 from arpent.operators.scratch import materialize
-from arpent.operators.skew import salted_join
+from arpent.operators.skew import lookup_join, salted_join
 from arpent.plans.calendar import for_each
 from arpent.plans.lines import sale_lines
 from arpent.plans.transactions import identified
@@ -43,18 +43,17 @@ def section_turnover(
 def parcel_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per transaction and id_parcelle that it names, a null one included.
 
-    n_lines counts its lines on that parcel and n_parcels all its parcels. line_id, sale_date and
-    valeur_fonciere are those of the transaction's first line, wherever that lies.
+    n_lines counts its lines on that parcel. line_id, sale_date and valeur_fonciere are those of
+    the transaction's first line, wherever that lies.
     """
     first_line = ["line_id", "sale_date", "valeur_fonciere"]
     first = [F.min_by(column, "line_id").alias(column) for column in first_line]
     mentions = materialize(
         identified(sale_lines(lines, rules))
-        .groupBy(*TRANSACTION_KEY, "id_parcelle")
+        .groupBy("id_parcelle", *TRANSACTION_KEY)
         .agg(F.count("*").alias("n_lines"), *first)
     )
-    n_parcels = F.count("id_parcelle").alias("n_parcels")
-    deeds = mentions.groupBy(*TRANSACTION_KEY).agg(*first, n_parcels)
+    deeds = mentions.groupBy(*TRANSACTION_KEY).agg(*first)
     return salted_join(mentions.drop(*first_line), deeds, TRANSACTION_KEY)
 
 
@@ -79,41 +78,61 @@ def parcel_ancestor_sales(
     """For each parcel made from others: its ancestors, and the sales recorded under their ids."""
     child, parent = F.col("id_parcelle"), F.col("ancien_id_parcelle")
     edges = links.where(child != parent).select(child.alias("src"), parent.alias("dst"))
-    ancestry = reachable(edges).where(F.col("src") != F.col("dst"))
-
-    # A sale of several parcels may be reached through more than one ancestor, so it keeps its
-    # identity until each descendant has seen it. All others are summed per parcel beforehand.
-    shared_sale = F.when(F.col("n_parcels") > 1, F.col("line_id"))
-    sales = (
-        parcel_sales(lines, rules)
-        .groupBy(child.alias("dst"), shared_sale.alias("shared_sale"))
-        .agg(F.count("*").alias("n_sales"), F.max("sale_date").alias("sale_date"))
+    paths = reachable(edges).where(F.col("src") != F.col("dst"))
+    ancestry = paths.withColumnsRenamed({"src": "heir", "dst": "id_parcelle"})
+
+    sales = _sales_of_ancestors(lines, ancestry, rules)
+    is_main = F.col("id_parcelle") == F.col("main_parcel")
+    derived = edges.select(F.col("src").alias("id_parcelle"), F.lit(True).alias("has_parent"))
+    per_ancestor = (
+        sales.unionByName(derived, allowMissingColumns=True)
+        .groupBy("id_parcelle")
+        .agg(
+            F.count_if(is_main).alias("n_main"),
+            F.max("sale_date").alias("sale_date"),
+            F.max("has_parent").alias("has_parent"),
+        )
     )
-    derived = edges.select(F.col("src").alias("dst"), F.lit(True).alias("has_parent")).distinct()
-    facts = sales.unionByName(derived, allowMissingColumns=True)
-    inherited = (
-        salted_join(ancestry.drop("hops"), facts, ["dst"])
-        .groupBy("src")
+    return (
+        salted_join(ancestry, per_ancestor, ["id_parcelle"], "left")
+        .groupBy("heir")
         .agg(
-            F.count("has_parent").alias("n_derived"),
-            F.count_distinct("shared_sale").alias("n_shared"),
-            F.sum(F.when(F.col("shared_sale").isNull(), F.col("n_sales"))).alias("n_own"),
+            F.count("*").alias("n_ancestors"),
+            F.count_if(F.col("has_parent").isNull()).alias("n_roots"),
+            F.max("hops").alias("generations"),
+            F.sum("n_main").alias("n_transactions"),
             F.max("sale_date").alias("last_sale_date"),
         )
+        .join(_side_sales(ancestry, sales.where(~is_main)), "heir", "left")
+        .withColumn("n_transactions", F.zeroifnull("n_transactions") + F.zeroifnull("n_side"))
+        .withColumnRenamed("heir", "id_parcelle")
+        .drop("n_side")
     )
+
+
+def _sales_of_ancestors(lines: DataFrame, ancestry: DataFrame, rules: Rules) -> DataFrame:
+    """The `parcel_sales` of the parcels that have heirs, with each transaction's main_parcel.
+
+    A sale of several parcels must count once for an heir of more than one of them. It is booked
+    on the one with the most heirs, so that the busiest ancestors pass on a total, not their sales.
+    """
+    n_heirs = materialize(ancestry.groupBy("id_parcelle").agg(F.count("*").alias("n_heirs")))
+    sales = materialize(parcel_sales(lines, rules).select("id_parcelle", "line_id", "sale_date"))
+    sales = materialize(lookup_join(sales, n_heirs, ["id_parcelle"]))
+    main_parcel = F.max_by("id_parcelle", F.struct("n_heirs", "id_parcelle")).alias("main_parcel")
+    return salted_join(sales, sales.groupBy("line_id").agg(main_parcel), ["line_id"])
+
+
+def _side_sales(ancestry: DataFrame, mentions: DataFrame) -> DataFrame:
+    """n_side for each heir: the sales that name an ancestor but are booked on another parcel."""
+    booked_on_ancestor = ancestry.withColumnRenamed("id_parcelle", "main_parcel")
     return (
-        ancestry.groupBy("src")
-        .agg(F.count("*").alias("n_ancestors"), F.max("hops").alias("generations"))
-        .join(inherited, "src", "left")
-        .fillna(0, ["n_derived", "n_shared", "n_own"])
-        .select(
-            F.col("src").alias("id_parcelle"),
-            "n_ancestors",
-            (F.col("n_ancestors") - F.col("n_derived")).alias("n_roots"),
-            "generations",
-            (F.col("n_shared") + F.col("n_own")).alias("n_transactions"),
-            "last_sale_date",
-        )
+        salted_join(ancestry, mentions, ["id_parcelle"])
+        .groupBy("heir", "main_parcel")
+        .agg(F.count_distinct("line_id").alias("n"))
+        .join(booked_on_ancestor, ["heir", "main_parcel"], "left_anti")
+        .groupBy("heir")
+        .agg(F.sum("n").alias("n_side"))
     )
 
 

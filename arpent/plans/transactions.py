@@ -151,17 +151,20 @@ def priced_transactions(
 
 
 def reportable_sales(
-    lines: DataFrame, columns: Sequence[str] = tuple(PRICED_COLUMNS), rules: Rules = DEFAULT_RULES
+    lines: DataFrame,
+    columns: Sequence[str] = tuple(PRICED_COLUMNS),
+    rules: Rules = DEFAULT_RULES,
+    store: bool = True,
 ) -> DataFrame:
-    """The priced transactions that the statistics rest on, as a stored table.
+    """The priced transactions that the statistics rest on; the analyses take them as `sales`.
 
-    It always has the period, code_type_local and prix_m2, and `columns` besides. The price
-    analyses take it as their `sales`; build it once to run several of them.
+    They always have the period, code_type_local and prix_m2, and `columns` besides. Most analyses
+    read them more than once, so they are computed now and stored unless `store` is off.
     """
     columns = list(dict.fromkeys([*PERIOD, "code_type_local", "prix_m2", *columns]))
     in_years = lines.where(F.col("source_year").isin(*rules.years))
-    priced = priced_transactions(in_years, rules, columns)
-    return materialize(priced.where("reportable").select(*columns))
+    sales = priced_transactions(in_years, rules, columns).where("reportable").select(*columns)
+    return materialize(sales) if store else sales
 
 
 def is_single_home() -> Column:

@@ -38,7 +38,8 @@ def year_on_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonally_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's monthly number of priced sales, split into trend and season."""
-    return trends.seasonally_adjusted_counts(read_sales(spark, data_dir, "code_departement"))
+    sales = read_sales(spark, data_dir, "code_departement", store=False)
+    return trends.seasonally_adjusted_counts(sales)
 
 
 def mix_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def mix_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of prices in each commune, department and the nation, ready for charts."""
-    return distributions.price_histogram(read_sales(spark, data_dir, *_WIDE_CODES))
+    return distributions.price_histogram(read_sales(spark, data_dir, *_WIDE_CODES, store=False))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +75,13 @@ def median_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast approximate monthly medians and outer deciles at four levels."""
-    return sketches.approx_price_quantiles(read_sales(spark, data_dir, *_CODES))
+    return sketches.approx_price_quantiles(read_sales(spark, data_dir, *_CODES, store=False))
 
 
 def merged_price_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly and all-time medians, answered from a table of compact monthly summaries."""
     path = f"{scratch_folder(spark)}/price_summaries"
-    sales = read_sales(spark, data_dir, "code_departement")
+    sales = read_sales(spark, data_dir, "code_departement", store=False)
     sketches.monthly_price_summaries(sales).write.parquet(path)
     return sketches.medians_from_summaries(spark.read.parquet(path))
 
@@ -120,7 +121,13 @@ def land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of a home paired with its previous sale."""
-    return comparisons.repeat_sales(read_sales(spark, data_dir, *comparisons.REPEAT_SALE_COLUMNS))
+    sales = read_sales(spark, data_dir, *comparisons.REPEAT_SALE_COLUMNS, store=False)
+    return comparisons.repeat_sales(sales)
+
+
+def resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sellers of each year gained or lost, by how long they had owned their home."""
+    return comparisons.resale_gains(repeat_sales(spark, data_dir))
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def unreported_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.unreported_areas(read_lines(spark, data_dir))
 
 
+def first_line_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that go unpriced only because an outbuilding or land is listed first."""
+    return accounting.first_line_bias(read_lines(spark, data_dir))
+
+
 def type_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's label and column-name slug for every property type code."""
     return labels.type_dictionary(read_lines(spark, data_dir))

@@ -6,6 +6,6 @@ from arpent.plans.transactions import reportable_sales
 from arpent.sources.tables import read_lines
 
 
-def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_sales(spark: SparkSession, data_dir: str, *columns: str, store: bool = True) -> DataFrame:
     """The folder's `reportable_sales`, carrying only the columns that the caller needs."""
-    return reportable_sales(read_lines(spark, data_dir), columns)
+    return reportable_sales(read_lines(spark, data_dir), columns, store=store)

@@ -19,7 +19,7 @@ from arpent.sources.tables import read_lines, read_table
 
 def hedonic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarterly national index for houses and for flats that holds size and commune constant."""
-    sales = read_sales(spark, data_dir, "code_commune", "surface_totale_mutation")
+    sales = read_sales(spark, data_dir, "code_commune", "surface_totale_mutation", store=False)
     return indices.hedonic_price_index(sales)
 
 

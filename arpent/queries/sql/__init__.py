@@ -1,7 +1,7 @@
 """The meaning of each query with an exact result, restated as plain SQL for DuckDB.
 
 The statements make no attempt to scale. They are short enough to check by eye, and the tests hold
-the Spark jobs to them. `${name}` in a statement stands for the file `shared/name.sql`.
+the Spark jobs to them. `${path}` in a statement stands for the file `path.sql` of this folder.
 """
 
 import re
@@ -19,4 +19,4 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The complete SQL of a query, over views that are named like the tables."""
     text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda shared: statement(f"shared/{shared[1]}"), text)
+    return re.sub(r"\$\{([\w/]+)\}", lambda included: statement(included[1]), text)

@@ -1,2 +1,2 @@
-WITH ${loaded}, ${report}
+WITH ${shared/loaded}, ${shared/report}
 SELECT * FROM report WHERE echelle_geo <> 'nation'

@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 passes AS (
     SELECT
         source_year, code_departement, code_type_local,

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 medians AS (
     SELECT
         source_year, code_type_local, code_commune, communes.nom_commune, communes.code_departement,

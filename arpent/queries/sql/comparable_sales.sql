@@ -1,4 +1,4 @@
-WITH ${loaded}, ${positioned},
+WITH ${shared/loaded}, ${shared/positioned},
 homes AS (
     SELECT * FROM positioned
     WHERE code_type_local IN (1, 2) AND sale_date IS NOT NULL AND prix_m2 > 0

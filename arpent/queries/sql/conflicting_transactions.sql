@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     source_year, id_mutation,
     list_filter([

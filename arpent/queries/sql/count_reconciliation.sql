@@ -1,4 +1,4 @@
-WITH ${loaded}, ${report},
+WITH ${shared/loaded}, ${shared/report},
 fates AS (
     SELECT
         line.annee_mois, code_type_local,

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 calendar AS (
     SELECT
         code_departement, annee_mois, is_covered,

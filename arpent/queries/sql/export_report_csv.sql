@@ -1,4 +1,4 @@
-WITH ${loaded}, ${report}
+WITH ${shared/loaded}, ${shared/report}
 SELECT
     1::BIGINT AS line_no,
     'code_geo,nb_ventes_appartement,nb_ventes_local,nb_ventes_maison,moy_prix_m2_appartement,'

@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 grid AS (
     SELECT
         code_commune, source_year, code_type_local,

@@ -1,2 +1,2 @@
-WITH ${loaded}
-SELECT ${sale_line_columns} FROM sale_lines
+WITH ${shared/loaded}
+SELECT ${shared/sale_line_columns} FROM sale_lines

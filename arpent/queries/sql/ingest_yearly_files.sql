@@ -1,2 +1,2 @@
-WITH ${records}
+WITH ${shared/records}
 SELECT *, left(id_parcelle, 10) AS code_section FROM accepted

@@ -1,4 +1,4 @@
-WITH ${labels}
+WITH ${shared/labels}
 SELECT
     line_id, source_year, code_type_local, type_local, usual_label, dictionary_label,
     CASE

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 land_lines AS (
     SELECT * FROM prepared
     WHERE (has_sale_nature OR nature_mutation = 'Vente terrain à bâtir')

@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     source_year, code_departement,
     (row_number() OVER (market ORDER BY valeur_fonciere DESC, line_id))::INT AS rank_no,

@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 mentions AS (
     SELECT DISTINCT deeds.line_id, line.id_parcelle AS parcel
     FROM deed_lines AS line JOIN deeds USING (source_year, id_mutation)

@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     period_label, echelle_geo, code_geo, code_type_local,
     count(*) AS n_priced,

@@ -1,2 +1,2 @@
-WITH ${corrected}
+WITH ${shared/corrected}
 SELECT * FROM lines

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 usable AS (
     SELECT * FROM sales
     WHERE prix_m2 > 0 AND code_departement IS NOT NULL AND code_commune IS NOT NULL

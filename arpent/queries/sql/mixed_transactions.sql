@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     source_year, id_mutation,
     nullif(count(*) FILTER (line.code_type_local = 1), 0) AS n_maison,

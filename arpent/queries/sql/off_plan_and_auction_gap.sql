@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 benchmarks AS (
     SELECT source_year, code_type_local, code_commune, median(prix_m2) AS benchmark
     FROM sales

@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 parents AS (
     SELECT DISTINCT id_parcelle AS child, ancien_id_parcelle AS parent
     FROM parcel_links

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 entries AS (
     SELECT
         line.id_parcelle, source_year, id_mutation, deeds.sale_date, deeds.valeur_fonciere,

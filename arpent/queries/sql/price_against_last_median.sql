@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 benchmarks AS (
     SELECT code_commune, code_type_local, annee_mois, median(prix_m2) AS benchmark_prix_m2
     FROM sales

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 bins AS (
     SELECT
         echelle_geo, code_geo, code_type_local,

@@ -1,4 +1,4 @@
-WITH ${loaded}, ${positioned}
+WITH ${shared/loaded}, ${shared/positioned}
 SELECT
     zoom,
     floor(2 ^ zoom * (longitude + 180) / 360)::INT AS tile_x,

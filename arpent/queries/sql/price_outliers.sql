@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     source_year, id_mutation, code_departement, code_type_local, prix_m2,
     quantile_cont(prix_m2, 0.25) OVER peers AS q1,

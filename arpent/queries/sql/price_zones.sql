@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 houses AS (
     SELECT * FROM sales WHERE code_type_local = 1 AND prix_m2 > 0 AND code_commune IS NOT NULL
 ),

@@ -1,2 +1,2 @@
-WITH ${loaded}
-SELECT ${priced_columns}, reportable FROM priced
+WITH ${shared/loaded}
+SELECT ${shared/priced_columns}, reportable FROM priced

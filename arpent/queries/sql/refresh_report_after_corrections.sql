@@ -1,2 +1,2 @@
-WITH ${corrected}, ${default_rules}, ${pricing}, ${report}
+WITH ${shared/corrected}, ${shared/default_rules}, ${shared/pricing}, ${shared/report}
 SELECT * FROM report

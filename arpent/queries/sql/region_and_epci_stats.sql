@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 placed AS (
     SELECT
         sales.*,

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 daily AS (
     SELECT DISTINCT ON (id_parcelle, code_type_local, lot1_numero, surface_reelle_bati, sale_date) *
     FROM sales

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 marked AS (
     SELECT *,
         coalesce(surface_reelle_bati > 0, false) AND 1 < row_number() OVER (

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 parcel_sets AS (
     SELECT source_year, id_mutation, list_sort(list(DISTINCT id_parcelle)) AS parcel_set
     FROM deed_lines

@@ -1,4 +1,4 @@
-WITH ${loaded}
+WITH ${shared/loaded}
 SELECT
     line_id, source_year, id_mutation, date_mutation,
     CASE

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 series AS (SELECT DISTINCT code_departement FROM sales WHERE code_departement IS NOT NULL),
 monthly AS (
     SELECT annee_mois, code_departement, count(prix_m2) AS n_priced

@@ -1,11 +1,11 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 sections AS (
     SELECT left(id_parcelle, 10) AS code_section, min(code_commune) AS code_commune
     FROM parcels
     GROUP BY ALL
 ),
 choices AS (
-    SELECT code_section, source_year, code_type_local, ${levels}
+    SELECT code_section, source_year, code_type_local, ${shared/levels}
     FROM sections LEFT JOIN communes USING (code_commune), years, types
 ),
 medians AS (

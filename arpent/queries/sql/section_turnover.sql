@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 sold AS (SELECT DISTINCT source_year, id_parcelle, true AS is_sold FROM sale_lines)
 SELECT
     left(id_parcelle, 10) AS code_section, source_year,

@@ -1,3 +1,3 @@
 lines AS (SELECT * FROM mutation_lines),
-${default_rules},
-${pricing}
+${shared/default_rules},
+${shared/pricing}

@@ -48,9 +48,11 @@ deeds AS (
 ),
 priced AS (SELECT * FROM deeds WHERE NOT is_mixed AND isfinite(prix_m2)),
 sales AS (SELECT * FROM priced WHERE reportable),
-sales_by_level AS (SELECT * FROM (SELECT *, ${levels} FROM sales) WHERE code_geo IS NOT NULL),
+sales_by_level AS (
+    SELECT * FROM (SELECT *, ${shared/levels} FROM sales) WHERE code_geo IS NOT NULL
+),
 lines_by_level AS (
-    SELECT * FROM (SELECT *, ${levels} FROM sale_lines WHERE reportable)
+    SELECT * FROM (SELECT *, ${shared/levels} FROM sale_lines WHERE reportable)
     WHERE code_geo IS NOT NULL AND (type_local IS NOT NULL OR echelle_geo = 'nation')
 ),
 years AS (SELECT unnest(range(first_year, last_year + 1))::INT AS source_year FROM rules),

@@ -1,4 +1,4 @@
-${cells},
+${shared/cells},
 figures AS (
     SELECT
         annee_mois, echelle_geo, code_geo, code_type_local AS code, n_priced,

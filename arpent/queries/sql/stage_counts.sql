@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 stages AS (
     SELECT source_year, 'all_sales' AS stage FROM sale_lines
     UNION ALL

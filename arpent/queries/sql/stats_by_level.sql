@@ -1,2 +1,2 @@
-WITH ${loaded}, ${cells}
+WITH ${shared/loaded}, ${shared/cells}
 SELECT * FROM cells

@@ -1,4 +1,4 @@
-WITH RECURSIVE ${loaded},
+WITH RECURSIVE ${shared/loaded},
 successors AS (
     SELECT DISTINCT ON (ancien_code_commune)
         ancien_code_commune AS code, nouveau_code_commune AS successor

@@ -1,4 +1,4 @@
-WITH ${corrected}, ${default_rules}, ${pricing}
+WITH ${shared/corrected}, ${shared/default_rules}, ${shared/pricing}
 SELECT
     annee_mois, code_departement, code_type_local,
     count(*) AS n_lines,

@@ -1,4 +1,4 @@
-WITH ${feed},
+WITH ${shared/feed},
 sent AS (
     SELECT *, make_timestamp(epoch_us(sent_at))::DATE AS sent_on, sent_on - sale_date AS delay
     FROM prepared

@@ -1,2 +1,2 @@
-WITH ${feed}, ${report}
+WITH ${shared/feed}, ${shared/report}
 SELECT * FROM report

@@ -1,12 +1,12 @@
 WITH benchmarks AS (
-    WITH ${loaded}
+    WITH ${shared/loaded}
     SELECT code_departement, code_type_local, median(prix_m2) AS benchmark_prix_m2
     FROM sales
     WHERE source_year = 2022
     GROUP BY ALL
     HAVING count(*) >= 5 AND benchmark_prix_m2 > 0
 ),
-incoming AS (WITH ${feed} SELECT * FROM priced)
+incoming AS (WITH ${shared/feed} SELECT * FROM priced)
 SELECT
     source_year, id_mutation, code_departement, code_type_local, prix_m2, benchmark_prix_m2,
     if(prix_m2 > benchmark_prix_m2, 'high', 'low') AS side

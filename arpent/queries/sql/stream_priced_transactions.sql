@@ -1,2 +1,2 @@
-WITH ${feed}
-SELECT ${priced_columns} FROM priced
+WITH ${shared/feed}
+SELECT ${shared/priced_columns} FROM priced

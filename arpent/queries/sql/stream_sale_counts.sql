@@ -1,4 +1,4 @@
-WITH ${feed}
+WITH ${shared/feed}
 SELECT
     annee_mois, code_commune, code_type_local,
     count(*) AS n_lines,

@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 spread AS (
     SELECT
         source_year, id_mutation,

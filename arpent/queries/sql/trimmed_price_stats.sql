@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 ranked AS (
     SELECT *,
         count(*) OVER cell AS n,

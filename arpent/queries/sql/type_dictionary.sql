@@ -1,4 +1,4 @@
-WITH ${labels}
+WITH ${shared/labels}
 SELECT
     source_year, code_type_local,
     dictionary_label AS type_local,

@@ -1,4 +1,4 @@
-WITH ${loaded}, ${report}
+WITH ${shared/loaded}, ${shared/report}
 SELECT
     annee_mois, echelle_geo, code_geo,
     count(*) AS n_lines,

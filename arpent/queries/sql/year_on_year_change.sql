@@ -1,4 +1,4 @@
-WITH ${loaded},
+WITH ${shared/loaded},
 series AS (
     SELECT DISTINCT code_departement, code_type_local FROM sales WHERE code_departement IS NOT NULL
 ),

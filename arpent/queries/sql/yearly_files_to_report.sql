@@ -1,4 +1,4 @@
-WITH ${records},
+WITH ${shared/records},
 lines AS (SELECT *, row_number() OVER (ORDER BY source_year, line_no) AS line_id FROM accepted),
-${default_rules}, ${pricing}, ${report}
+${shared/default_rules}, ${shared/pricing}, ${shared/report}
 SELECT * FROM report

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.schema import ddl
-from arpent.sources.storage import Location
+from arpent.sources.storage import Location, OwnFolder
 from arpent.sources.tables import empty_table
 
 
@@ -24,7 +24,6 @@ class PartitionedTable:
         self.partition = partition
         self._folder = Location(spark, path)
         self._journal = self._folder / "_pending.json"
-        self._staged = f"{path}/_pending/rows"
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if it was never written."""
@@ -52,17 +51,17 @@ class PartitionedTable:
         A stop between removing a partition and moving its successor in would lose the only copy
         of its rows. They are therefore staged first, and `recover` can finish from there.
         """
-        rows.select(*self.columns).write.parquet(self._staged, mode="overwrite")
-        self._journal.write_text(json.dumps(list(values)))
+        staged = OwnFolder(self._folder / "_staged", "rows", durable=True)
+        rows.select(*self.columns).write.parquet(str(staged.location), mode="append")
+        self._journal.write_text(json.dumps({"rows": staged.location.name, "values": [*values]}))
         self.recover()
+        staged.remove()
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was stopped, if there is one."""
-        values = json.loads(self._journal.first_line()) if self._journal.exists() else []
-        if values:
-            self.write(self._scan(self._staged), values)
-            self._journal.write_text(json.dumps([]))
-            empty_table(self.spark, self.columns).write.parquet(self._staged, mode="overwrite")
+        """Finish a `rewrite` that was stopped, if there is one. Its copy stays in `_staged`."""
+        if self._journal.exists() and (pending := json.loads(self._journal.first_line())):
+            self.write(self._scan(f"{self.path}/_staged/{pending['rows']}"), pending["values"])
+            self._journal.write_text("{}")
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)

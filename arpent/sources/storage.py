@@ -107,17 +107,23 @@ class Location:
 class OwnFolder:
     """A working folder made by this run, and therefore the only kind that it may remove.
 
-    It goes when Spark exits or, if it is used as a context manager, on leaving the block.
+    As a context manager it is removed on leaving the block. Unless it is `durable`, it also goes
+    when Spark exits.
     """
 
-    def __init__(self, parent: Location, prefix: str):
+    def __init__(self, parent: Location, prefix: str, durable: bool = False):
         self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
         self.location.mkdir()
-        self.location._fs.deleteOnExit(self.location._path)
+        if not durable:
+            self.location._fs.deleteOnExit(self.location._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that is in it."""
+        self.location._fs.delete(self.location._path, True)
+        self.location._fs.cancelDeleteOnExit(self.location._path)
 
     def __enter__(self) -> Location:
         return self.location
 
     def __exit__(self, *error) -> None:
-        self.location._fs.delete(self.location._path, True)
-        self.location._fs.cancelDeleteOnExit(self.location._path)
+        self.remove()

@@ -8,7 +8,12 @@ from arpent import Rules, market_report, priced_transactions
 from arpent.errors import InputError, UnreadableMonthError
 from arpent.jobs.reporting import report_from_lines
 from arpent.jobs.screening import line_quarantine_path
-from arpent.plans.accounting import count_reconciliation, pricing_funnel, stage_counts
+from arpent.plans.accounting import (
+    count_reconciliation,
+    first_line_bias,
+    pricing_funnel,
+    stage_counts,
+)
 from arpent.plans.labels import type_dictionary
 from arpent.plans.report import period_report
 from tests.examples import example_lines, example_report, lines_of
@@ -175,6 +180,11 @@ def test_reconciliation_explains_the_missing_commercial_sales(spark):
     assert_same_rows(january, [("2020-01", 4, 2, 0, 0, 1, 1, 0)])
 
 
+def test_the_flat_behind_an_outbuilding_shows_as_overlooked(spark):
+    bias = first_line_bias(lines_of(spark, example_lines())).where("n_overlooked > 0")
+    assert_same_rows(bias, [(2020, "01", 2, 0, 1, None, 5000.0, 5000.0)])
+
+
 def test_the_dictionary_shows_the_rarest_label(spark):
     dictionary = type_dictionary(lines_of(spark, changed("F", type_local="Villa à étage")))
     houses = dictionary.where("code_type_local = 1")
