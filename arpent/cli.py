@@ -30,8 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Write the monthly report of the yearly CSV files as one CSV file."""
-    yearly_files_to_report(build_session(), args.input, args.output, _rules(args), args.strict)
+    """Write the monthly report of the yearly CSV files as CSV."""
+    rules = _rules(args)
+    yearly_files_to_report(build_session(), args.input, args.output, rules, args.strict, args.parts)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -93,9 +94,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add_command("report", _report, paths, rules).add_argument(
-        "--strict", action="store_true", help="stop at a sale whose month cannot be read"
-    )
+    report = add_command("report", _report, paths, rules)
+    report.add_argument("--strict", action="store_true", help="stop at a sale without a month")
+    report.add_argument("--parts", action="store_true", help="write a new folder, not one file")
     add_command("ingest", _ingest, paths, years)
     add_command("validate", _validate, paths, years)
     add_command("build", _build, paths, rules)

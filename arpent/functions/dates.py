@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECOND_FIELD = r"\A[^-]*+-([0-9]{1,9})(?:-|\z)"
+_USUAL_MONTHS = "map({})".format(", ".join(f"'-{n:02d}-', {n}" for n in range(1, 13)))
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -15,7 +16,9 @@ def sale_month(text: Column) -> Column:
 
     The rest of the date is not looked at, and the number may lie outside 1-12.
     """
-    return F.regexp_extract(text, _SECOND_FIELD, 1).try_cast("int")
+    # Looking up the twelve usual spellings spares nearly all lines the regular expression.
+    usual = F.try_element_at(F.expr(_USUAL_MONTHS), F.substring(text, F.instr(text, "-"), 4))
+    return F.coalesce(usual, F.regexp_extract(text, _SECOND_FIELD, 1).try_cast("int"))
 
 
 def sale_date(text: Column) -> Column:

@@ -11,7 +11,7 @@ from arpent.operators.scratch import scratch_scope
 from arpent.plans.accounting import stage_counts
 from arpent.plans.report import market_report
 from arpent.rules import DEFAULT_RULES, Rules
-from arpent.sources.report_csv import write_report_csv
+from arpent.sources.report_csv import write_report_csv, write_report_parts
 from arpent.sources.storage import Location
 from arpent.sources.yearly_files import accepted_lines, read_yearly_files
 
@@ -41,10 +41,12 @@ def yearly_files_to_report(
     output_path: str,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    in_parts: bool = False,
 ) -> RunSummary:
     """Read the files of `rules.years` and write the report as the CSV file `output_path`.
 
-    Rejected records and undatable sales go to a `quarantine` folder beside the report.
+    With `in_parts`, `output_path` is a new folder of CSV files instead. Rejected records and
+    undatable sales go to a `quarantine` folder beside the report.
 
     Raises:
         InputError: before any output is written, if a file or a core column is missing or, with
@@ -62,5 +64,6 @@ def yearly_files_to_report(
     for year, counts in stages.items():
         log.info("%d: %s", year, counts)
 
-    write_report_csv(report, output_path)
+    write = write_report_parts if in_parts else write_report_csv
+    write(report, output_path)
     return RunSummary(files, stages)

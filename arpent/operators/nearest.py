@@ -22,7 +22,7 @@ _BLOCK = ["kind", "cell", "season"]
 _RADIUS_STEP = 4
 _SEASON_DAYS = 128
 # The search starts at the widest radius at which a point shares its block with this few others.
-_UNCROWDED = 64
+_UNCROWDED = 16
 # More questions than this from one cell on one day are matched by that day, not by its season.
 _BUSY_DAY = 64
 

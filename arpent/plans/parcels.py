@@ -58,7 +58,10 @@ def parcel_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def parcel_histories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per parcel with all its transactions in order of date, undated ones last."""
+    """One row per parcel with all its transactions in order of date, undated ones last.
+
+    A history is a single value and must fit in a task; `parcel_sales` has the same entries as rows.
+    """
     fields = [*TRANSACTION_KEY, "sale_date", "valeur_fonciere", "n_lines"]
     sortable = F.struct(F.isnull("sale_date"), "sale_date", F.struct(*fields).alias("entry"))
     return (

@@ -23,12 +23,23 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     write_text_files(lines, report_order(), target.parent, {target.name: ",".join(report.columns)})
 
 
+def write_report_parts(report: DataFrame, path: str) -> None:
+    """Write the report as a new folder of ordered CSV files, for when one would be too large."""
+    report.orderBy(*report_order()).write.csv(
+        path,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def read_report_csv(
     spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, multiline: bool = False
 ) -> DataFrame:
-    """Read a published report back.
+    """Read a published report back from its file or its folder of parts.
 
-    Set `multiline` if area codes may hold line breaks; the file is then read by one task.
+    Set `multiline` if area codes may hold line breaks; each file is then read by one task.
     """
     return spark.read.csv(
         path,

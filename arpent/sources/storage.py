@@ -54,7 +54,7 @@ class Location:
         java_io = self._spark._jvm.java.io
         stream = java_io.InputStreamReader(self._fs.open(self._path), "UTF-8")
         with closing(java_io.BufferedReader(stream)) as reader:
-            return (reader.readLine() or "").removeprefix("﻿")
+            return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file; readers see either the earlier content or all of the new."""

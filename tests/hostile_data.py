@@ -34,7 +34,8 @@ ODD_NUMBERS = [None, 0.0, 1.0, -35.0, math.nan, math.inf, -math.inf]
 ODD_CODES = [None, "", " 01", "1", "2a", "all", "NA", "a,b", 'a"b', "a\nb", "a\r\nb", "é", "😀"]
 ODD_DATES = ["05/01/2020", "2020-13-01", "2020-1-5", "2020-02-30", "x-7", "2020-03-04 10:00", ""]
 ODD_DATES += [None, "2020-??-??", "2020-٠٣-01", "2020-03\n", "2020-0000000003-01", "2020-00-00"]
-STREETS = ["RUE DE L'ÉTÉ", "rue de l'été", " Rue de  l'ete , Bât. 2", "QUAI EST"]
+ODD_DATES += ["0202-03-04", "1582-10-10", "9999-12-31"]
+STREETS = ["RUE DE L'ÉTÉ", "rue de l'e\u0301te\u0301", " Rue\u00a0de  l'ete , Bât. 2", "QUAI EST"]
 # Town centres, one of them on the date line in the far north.
 CENTRES = [(2.35, 48.85), (179.999, 84.9), (-0.001, 0.002)]
 BROKEN_FIELDS = ['"open', 'a"b', '"a"b', "12,5", "85 m²", "1.5", "1e999", " 4 ", "1e0", "NaN", " "]

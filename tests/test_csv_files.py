@@ -10,7 +10,7 @@ from arpent import Rules, market_report
 from arpent.errors import MissingInputError
 from arpent.jobs.ingest import FileCounts, ingest_yearly_files, loaded_lines, record_quarantine
 from arpent.jobs.reporting import yearly_files_to_report
-from arpent.sources.report_csv import read_report_csv, write_report_csv
+from arpent.sources.report_csv import read_report_csv, write_report_csv, write_report_parts
 from arpent.sources.storage import Location
 from arpent.sources.text_files import read_csv_records, write_text_files
 from arpent.sources.yearly_files import accepted_lines, read_yearly_files
@@ -116,6 +116,8 @@ def test_awkward_codes_survive_publishing(spark, tmp_path):
     path = tmp_path / "report.csv"
     write_report_csv(report, str(path))
     assert_same_rows(read_report_csv(spark, str(path), multiline=True), report)
+    write_report_parts(report, str(tmp_path / "parts"))
+    assert_same_rows(read_report_csv(spark, str(tmp_path / "parts"), multiline=True), report)
 
     with tiny_splits(spark, 16):
         records = sorted(read_csv_records(spark, str(path)).collect())
