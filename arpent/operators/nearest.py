@@ -8,13 +8,14 @@ where it has few. Points that share a position ask once a day and offer at most
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.geo import EARTH_RADIUS_M, great_circle_m, unit_vector
 from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join, salted_join
+from arpent.operators.skew import lookup_join, max_group_rows, salted_join
 
 _SITE = ["kind", "longitude", "latitude"]
 _BLOCK = ["kind", "cell", "season"]
@@ -25,6 +26,16 @@ _SEASON_DAYS = 128
 _UNCROWDED = 16
 # More questions than this from one cell on one day are matched by that day, not by its season.
 _BUSY_DAY = 64
+# Blocks of up to this many points need no such care.
+_HARMLESS_BLOCK = 1000
+
+
+class _Step(NamedTuple):
+    """A search radius, and how many points share a block (a cell and season) of its grid."""
+
+    radius: int
+    usual_block: float
+    largest_block: float
 
 
 def nearest_earlier(points: DataFrame, k: int, max_distance_m: int, max_age_days: int) -> DataFrame:
@@ -41,14 +52,14 @@ def nearest_earlier(points: DataFrame, k: int, max_distance_m: int, max_age_days
     """
     offers = materialize(_offers(points, k, max_age_days))
     questions = materialize(points.groupBy(*_SITE, "day").agg(F.min("id").alias("question")))
-    *inner_radii, _ = _search_radii(questions, max_distance_m)
+    *inner_steps, last_step = _search_steps(questions, max_distance_m)
 
     answers, pending = [], questions
-    for radius in inner_radii:
-        found = _nearest_within(pending, offers, radius, k)
+    for step in inner_steps:
+        found = _nearest_within(pending, offers, step, k)
         answers.append(materialize(found.where(F.size("neighbours") == k)))
         pending = materialize(pending.join(answers[-1], "question", "left_anti"))
-    answers.append(_nearest_within(pending, offers, max_distance_m, k))
+    answers.append(_nearest_within(pending, offers, last_step, k))
 
     answered = questions.join(reduce(DataFrame.unionByName, answers), "question")
     asking = points.select("id", *_SITE, "day")
@@ -73,7 +84,7 @@ def _offers(points: DataFrame, k: int, max_age_days: int) -> DataFrame:
     )
 
 
-def _search_radii(questions: DataFrame, max_distance_m: int) -> list[int]:
+def _search_steps(questions: DataFrame, max_distance_m: int) -> list[_Step]:
     """Rising radii that end at the full distance and start as wide as the crowding allows."""
     radii = [max_distance_m]
     while radii[0] > 0:
@@ -84,13 +95,16 @@ def _search_radii(questions: DataFrame, max_distance_m: int) -> list[int]:
         .groupBy("step", *_BLOCK)
         .agg(F.count("*").cast("double").alias("n"))
         .groupBy("step")
-        .agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("company"))
+        .agg(F.sum(F.col("n") * F.col("n")) / F.sum("n"), F.max("n"))
     )
-    return radii[max((step for step, n in crowding.collect() if n <= _UNCROWDED), default=0) :]
+    steps = [_Step(radii[number], *sizes) for number, *sizes in sorted(crowding.collect())]
+    start = max((n for n, step in enumerate(steps) if step.usual_block <= _UNCROWDED), default=0)
+    return steps[start:] or [_Step(max_distance_m, 0, 0)]
 
 
-def _nearest_within(questions: DataFrame, offers: DataFrame, radius: int, k: int) -> DataFrame:
-    """The array of up to k best `neighbours` within `radius` of each `question` that has any."""
+def _nearest_within(questions: DataFrame, offers: DataFrame, step: _Step, k: int) -> DataFrame:
+    """The array of up to k best `neighbours` within the radius of each `question` that has any."""
+    radius = step.radius
     vector = unit_vector(F.col("longitude"), F.col("latitude"))
     near_cells = [_cell(radius, east, north) for east in (-0.5, 0.5) for north in (-0.5, 0.5)]
     asking = questions.withColumns({**vector, "season": _season(F.col("day"))}).select(
@@ -102,14 +116,14 @@ def _nearest_within(questions: DataFrame, offers: DataFrame, radius: int, k: int
         .drop("longitude", "latitude")
         .withColumn("season", F.explode(seasons))
     )
-    steps = [F.col(axis) - F.col(f"to_{axis}") for axis in vector]
-    squared_chord = sum(step * step for step in steps)
+    gaps = [F.col(axis) - F.col(f"to_{axis}") for axis in vector]
+    squared_chord = sum(gap * gap for gap in gaps)
     best_first = Window.partitionBy("question").orderBy(
         "distance_m", F.desc("neighbour_day"), "neighbour_id"
     )
     neighbour = F.struct("rank_no", "neighbour_id", "distance_m", "value")
     return (
-        _join_in_time(asking, offered)
+        _join_in_time(asking, offered, step)
         .where(squared_chord < (2 * math.sin((radius + 0.5) / (2 * EARTH_RADIUS_M))) ** 2)
         .withColumn("distance_m", F.rint(great_circle_m(squared_chord)).cast("int"))
         .withColumn("rank_no", F.row_number().over(best_first))
@@ -119,13 +133,16 @@ def _nearest_within(questions: DataFrame, offers: DataFrame, radius: int, k: int
     )
 
 
-def _join_in_time(asking: DataFrame, offered: DataFrame) -> DataFrame:
+def _join_in_time(asking: DataFrame, offered: DataFrame, step: _Step) -> DataFrame:
     """Pair each question with the offers of its block that stand on its day.
 
     Points of the same day never answer each other, so a crowd of them stays in the search to the
     end. Joined by season they would all be compared; busy days are therefore joined on their own.
     """
     stands = (F.col("neighbour_day") < F.col("day")) & (F.col("day") <= F.col("last_day"))
+    if step.largest_block <= min(_HARMLESS_BLOCK, max_group_rows(asking.sparkSession)):
+        return offered.join(asking, _BLOCK).where(stands)
+
     block_day = [*_BLOCK, "day"]
     counts = asking.groupBy(*block_day).count()
     busy = materialize(counts.where(F.col("count") > _BUSY_DAY).drop("count"))

@@ -15,6 +15,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from arpent.functions.numbers import clamp
 from arpent.operators.scratch import materialize
@@ -61,26 +62,46 @@ def median(column: str) -> OrderStatistic:
     return quantile(column, 0.5)
 
 
+def pack(rows: DataFrame, keys: Sequence[str], column: str, **aggregates: Column) -> DataFrame:
+    """A stored table in which `column` holds arrays of the values that share all `keys`.
+
+    When each value is to count in many groups, repeating its pack is far cheaper than repeating
+    its row. The values of a hot key stay in separate packs, one for each task that read some.
+    """
+    hot = hot_keys(rows, keys)
+    rows, shard = rows.withColumn("_key_hash", key_hash(keys)), []
+    if hot is not None:
+        task = F.when(F.col("_n_shards").isNotNull(), F.spark_partition_id())
+        rows, shard = rows.join(hot, "_key_hash", "left").withColumn("_task", task), ["_task"]
+    packs = rows.groupBy("_key_hash", *keys, *shard).agg(
+        F.collect_list(column).alias(column), *[a.alias(name) for name, a in aggregates.items()]
+    )
+    return materialize(packs.drop("_key_hash", *shard))
+
+
 def summarise(
     rows: DataFrame, keys: Sequence[str], **measures: Column | OrderStatistic
 ) -> DataFrame:
     """Like `rows.groupBy(keys).agg(...)`, with exact order statistics among the measures.
 
-    `rows` is read more than once: pass a stored table or a narrow transformation of one.
+    `rows` is read more than once: pass a stored table or a narrow transformation of one. If all
+    statistics are of one column, that may hold the arrays of `pack`.
     """
     statistics = {name: m for name, m in measures.items() if isinstance(m, OrderStatistic)}
     aggregates = [m.alias(name) for name, m in measures.items() if name not in statistics]
-    hot = hot_keys(rows, keys)
+    packed = next((c for c in _value_columns(statistics) if _is_packed(rows, c)), None)
+    hot = hot_keys(rows, keys, weight=F.size(packed) if packed else 1)
     rows = rows.withColumn("_key_hash", key_hash(keys))
     if hot is None:
         return _sort_in_groups(rows, keys, aggregates, statistics).select(*keys, *measures)
 
     small = _sort_in_groups(rows.join(hot, "_key_hash", "left_anti"), keys, aggregates, statistics)
     hot_rows = rows.join(hot, "_key_hash", "left_semi").withColumn("_group", F.struct(*keys))
+    hot_values = hot_rows.withColumn(packed, F.explode(packed)) if packed else hot_rows
     large = (
         hot_rows.groupBy(*keys)
         .agg(F.struct(*keys).alias("_group"), *aggregates)
-        .join(_select_by_counting(hot_rows, statistics), "_group", "left")
+        .join(_select_by_counting(hot_values, statistics), "_group", "left")
     )
     return small.select(*keys, *measures).unionByName(large.select(*keys, *measures))
 
@@ -89,6 +110,10 @@ def _value_columns(statistics: Mapping[str, OrderStatistic]) -> list[str]:
     return sorted({statistic.column for statistic in statistics.values()})
 
 
+def _is_packed(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, ArrayType)
+
+
 def _sort_in_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -96,15 +121,16 @@ def _sort_in_groups(
     statistics: Mapping[str, OrderStatistic],
 ) -> DataFrame:
     """The aggregates and order statistics of groups that are known to fit a task."""
-    sorted_values = [
-        F.sort_array(F.collect_list(column)).alias(f"_sorted_{column}")
-        for column in _value_columns(statistics)
-    ]
+
+    def sort(column: str) -> Column:
+        values = F.collect_list(column)
+        return F.sort_array(F.flatten(values) if _is_packed(rows, column) else values)
 
     def read_off(statistic: OrderStatistic) -> Column:
         values = F.col(f"_sorted_{statistic.column}")
         return statistic.evaluate(F.size(values), lambda at: F.get(values, at.cast("int")))
 
+    sorted_values = [sort(c).alias(f"_sorted_{c}") for c in _value_columns(statistics)]
     # Spark sorts rows by their group to collect them, which is fastest with a hash in front.
     groups = rows.groupBy("_key_hash", *keys).agg(*sorted_values, *aggregates)
     return groups.withColumns({name: read_off(s) for name, s in statistics.items()})

@@ -31,13 +31,16 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `_key_hash` and the `_n_shards` of each oversized key, or None if there is none."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame | None:
+    """The `_key_hash` and the `_n_shards` of each oversized key, or None if there is none.
+
+    `weight` is the number of rows that a row stands for.
+    """
     spark = rows.sparkSession
     limit = max_group_rows(spark)
     largest = (
         rows.groupBy(key_hash(keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / limit).alias("_n_shards"))
+        .agg(F.ceil(F.sum(F.lit(weight)) / limit).alias("_n_shards"))
         .where(F.col("_n_shards") > 1)
         .orderBy(F.desc("_n_shards"))
         .limit(_MAX_HOT_KEYS)

@@ -43,13 +43,15 @@ def transaction_summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "code_type_local",
         "valeur_fonciere",
     ]
-    spread = {
-        "n_parcels": F.count_distinct("id_parcelle"),
-        "n_communes": F.count_distinct("code_commune"),
-    }
-    return transactions(sale_lines(lines, rules), first_line, rules, **spread).select(
-        *TRANSACTION_KEY, *first_line, "surface_totale_mutation", "n_lines", *spread, "is_mixed"
+    sales = identified(sale_lines(lines, rules))
+    # Distinct counts multiply the rows that they are given, so they get narrow rows of their own.
+    spread = sales.groupBy("id_mutation", "source_year").agg(
+        F.count_distinct("id_parcelle").alias("n_parcels"),
+        F.count_distinct("code_commune").alias("n_communes"),
     )
+    sizes = ["surface_totale_mutation", "n_lines", "n_parcels", "n_communes"]
+    deeds = transactions(sales, first_line, rules).join(spread, TRANSACTION_KEY)
+    return deeds.select(*TRANSACTION_KEY, *first_line, *sizes, "is_mixed")
 
 
 def mixed_transactions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

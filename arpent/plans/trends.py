@@ -4,22 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.dates import month_label, period_index, quarter_label
-from arpent.operators.order_statistics import median, quantile, summarise
-from arpent.plans.areas import WIDE_LEVELS, by_level
+from arpent.operators.order_statistics import median, pack, quantile, summarise
+from arpent.plans.areas import WIDE_LEVELS, by_level, code_columns
 from arpent.plans.calendar import fill_months
 from arpent.rules import ALL, DEFAULT_RULES, Rules
-from arpent.schema import AREA
+from arpent.schema import AREA, PERIOD
 
 
 def longer_period_stats(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Means and exact quartiles by quarter, by year and over all years, at each level."""
-    labels = F.array(quarter_label(period_index()), F.col("source_year").cast("string"), F.lit(ALL))
+    labels = F.array("quarter", F.col("source_year").cast("string"), F.lit(ALL))
+    packs = pack(
+        sales.withColumn("quarter", quarter_label(period_index())),
+        ["quarter", "source_year", *code_columns(rules.levels), "code_type_local"],
+        "prix_m2",
+        total=F.sum("prix_m2"),
+        value=F.sum("valeur_fonciere"),
+        surface=F.sum("surface_totale_mutation"),
+    )
     return summarise(
-        by_level(sales.withColumn("period_label", F.explode(labels)), rules.levels),
+        by_level(packs.withColumn("period_label", F.explode(labels)), rules.levels),
         ["period_label", *AREA, "code_type_local"],
-        n_priced=F.count("*"),
-        mean_prix_m2=F.avg("prix_m2"),
-        pooled_prix_m2=F.try_divide(F.sum("valeur_fonciere"), F.sum("surface_totale_mutation")),
+        **_count_and_mean_of_packs(),
+        pooled_prix_m2=F.try_divide(F.sum("value"), F.sum("surface")),
         q1_prix_m2=quantile("prix_m2", 0.25),
         median_prix_m2=median("prix_m2"),
         q3_prix_m2=quantile("prix_m2", 0.75),
@@ -30,16 +37,22 @@ def rolling_year_median(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """Mean and exact median over the sales of each month and the eleven before it."""
     last_period = F.lit(12 * max(rules.years) + 11)
     windows = F.sequence(period_index(), F.least(period_index() + 11, last_period))
+    cell = [*PERIOD, *code_columns(WIDE_LEVELS), "code_type_local"]
+    packs = pack(sales, cell, "prix_m2", total=F.sum("prix_m2"))
     stats = summarise(
-        by_level(sales, WIDE_LEVELS).withColumn("period", F.explode(windows)),
+        by_level(packs, WIDE_LEVELS).withColumn("period", F.explode(windows)),
         ["period", *AREA, "code_type_local"],
-        n_priced=F.count("*"),
-        mean_prix_m2=F.avg("prix_m2"),
+        **_count_and_mean_of_packs(),
         median_prix_m2=median("prix_m2"),
     )
     return stats.select(month_label(F.col("period")).alias("annee_mois"), "*").drop("period")
 
 
+def _count_and_mean_of_packs() -> dict[str, Column]:
+    n_priced = F.sum(F.size("prix_m2"))
+    return {"n_priced": n_priced, "mean_prix_m2": F.sum("total") / n_priced}
+
+
 def year_on_year_change(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each department's monthly count and median beside those of twelve months earlier."""
     series = ["code_departement", "code_type_local"]

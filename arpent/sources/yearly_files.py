@@ -126,14 +126,13 @@ def unpack_delivery(
 
 def _core_fields(lines: DataFrame, files: Sequence[YearlyFile]) -> DataFrame:
     """Cut the core columns out of each line, as text, by the layout of its own file."""
+    file_no = F.array_position(F.lit([file.name for file in files]), F.col("file_name"))
 
     def of_file(values: list) -> Column:
         return F.element_at(F.lit(values), F.col("file_no"))
 
-    def field(name: str) -> Column:
-        return F.get("fields", of_file([file.columns.index(name) for file in files]))
-
-    file_no = F.array_position(F.lit([file.name for file in files]), F.col("file_name"))
+    positions = of_file([[file.columns.index(name) for name in CORE_COLUMNS] for file in files])
+    picked = F.transform(positions, lambda position: F.get("fields", position))
     return (
         lines.withColumns({"file_no": file_no.cast("int"), "fields": split_fields(F.col("text"))})
         .withColumns(
@@ -141,11 +140,10 @@ def _core_fields(lines: DataFrame, files: Sequence[YearlyFile]) -> DataFrame:
                 "source_year": of_file([file.year for file in files]),
                 "is_header": F.col("text") == of_file([file.header for file in files]),
                 "is_too_wide": F.size("fields") > of_file([len(file.columns) for file in files]),
-                **{name: field(name) for name in CORE_COLUMNS},
+                "core": F.transform(F.transform(picked, unquote), missing_to_null),
             }
         )
-        .withColumns({name: unquote(F.col(name)) for name in CORE_COLUMNS})
-        .withColumns({name: missing_to_null(F.col(name)) for name in CORE_COLUMNS})
+        .withColumns({name: F.col("core")[number] for number, name in enumerate(CORE_COLUMNS)})
     )
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.operators.order_statistics import OrderStatistic, median, quantile, summarise
+from arpent.operators.order_statistics import OrderStatistic, median, pack, quantile, summarise
 from arpent.sources.tables import small_table
 from tests.support import as_if_huge, assert_same_rows
 
@@ -52,6 +52,19 @@ def test_statistics_are_exact_whichever_groups_are_hot(spark, max_group_rows):
     assert {row.key: row.third for row in result} == {row[0]: row[4] for row in expected}
 
 
+@pytest.mark.parametrize("max_group_rows", [100, 10_000])
+def test_packed_values_give_the_same_statistics(spark, max_group_rows):
+    n = F.col("id")
+    cell = F.when(n % 2 == 0, 0).otherwise(n % 50)
+    rows = spark.range(1000, numPartitions=8).withColumns({"cell": cell, "x": n * 1.0})
+    with as_if_huge(spark, max_group_rows):
+        packs = pack(rows, ["cell"], "x")
+        assert packs.agg(F.max(F.size("x"))).first()[0] <= max_group_rows
+        regrouped = packs.withColumn("is_first", F.col("cell") == 1)
+        result = summarise(regrouped, ["is_first"], middle=median("x"))
+        assert_same_rows(result, [(True, 476.0), (False, 499.5)])
+
+
 def test_a_group_beyond_the_default_limit(spark):
     n = 600_001
     values = spark.range(n).select(F.lit("all").alias("key"), (F.col("id") * 0.5).alias("x"))
