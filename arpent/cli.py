@@ -5,16 +5,29 @@ import logging
 from collections.abc import Sequence
 
 from arpent.errors import InputError
+from arpent.jobs.corrections import LineStore, ReportStore
 from arpent.jobs.ingest import ingest_yearly_files, validate_yearly_files
 from arpent.jobs.reporting import yearly_files_to_report
 from arpent.jobs.yearly_build import YearlyReportBuild
 from arpent.queries import catalog
 from arpent.rules import DEFAULT_RULES, LEVELS, Rules
 from arpent.session import build_session
-from arpent.sources.tables import read_lines
+from arpent.sources.tables import read_lines, read_table
+from arpent.streaming.counts import FilingDelay, SaleCounts
+from arpent.streaming.feed import read_feed
+from arpent.streaming.landing import LineLanding
+from arpent.streaming.pricing import PricedTransactions, RunningReport
 
 log = logging.getLogger("arpent")
 
+_FEED_JOBS = {
+    "lines": LineLanding,
+    "counts": SaleCounts,
+    "delays": FilingDelay,
+    "transactions": PricedTransactions,
+    "report": RunningReport,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
@@ -51,6 +64,27 @@ def _build(args: argparse.Namespace) -> None:
     YearlyReportBuild(spark, args.output, _rules(args)).run(read_lines(spark, args.input))
 
 
+def _store(args: argparse.Namespace) -> None:
+    """Store the lines of a data folder and their report, ready to take corrections."""
+    spark = build_session()
+    lines = LineStore(spark, args.output)
+    lines.load(read_lines(spark, args.input))
+    ReportStore(spark, args.output, _rules(args)).build(lines.read())
+
+
+def _correct(args: argparse.Namespace) -> None:
+    """Merge the corrections of a data folder into the stored lines and their report."""
+    spark = build_session()
+    report = ReportStore(spark, args.output, _rules(args))
+    LineStore(spark, args.output).merge(read_table(spark, args.input, "line_corrections"), report)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Bring a streaming job up to date with the folder that the feed is delivered to."""
+    spark = build_session()
+    _FEED_JOBS[args.job](spark, args.output, _rules(args)).catch_up(read_feed(spark, args.input))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder and write its result to a new Parquet folder."""
     catalog()[args.name](build_session(), args.input).write.parquet(args.output)
@@ -100,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     add_command("ingest", _ingest, paths, years)
     add_command("validate", _validate, paths, years)
     add_command("build", _build, paths, rules)
+    add_command("store", _store, paths, rules)
+    add_command("correct", _correct, paths, rules)
+    add_command("stream", _stream, paths, rules).add_argument("job", choices=_FEED_JOBS)
     add_command("query", _query, paths).add_argument("name", choices=catalog(), metavar="NAME")
     add_command("list", _list)
     return parser

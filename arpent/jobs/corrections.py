@@ -41,14 +41,17 @@ class LineStore:
         self.table.write(lines.withColumn("correction_id", F.lit(None).cast("bigint")))
 
     @scratch_scope()
-    def merge(self, corrections: DataFrame) -> list[int]:
+    def merge(self, corrections: DataFrame, report: "ReportStore | None" = None) -> list[int]:
         """Apply a batch of corrections and return the years that were rewritten for it.
 
-        After a stop at any point, call it again with the same batch.
+        The `report` of these lines, if given, is refreshed along with them. After a stop at any
+        point, call this again with the same batch.
         """
         self.table.recover()
         winners = materialize(self._log_and_resolve(corrections))
         stored = self.table.read()
+        if report is not None:
+            report.refresh(stored, winners)
         old_years = stored.join(winners, "line_id", "left_semi").select("source_year")
         touched = old_years.union(upserted_lines(winners).select("source_year")).distinct()
         years = sorted(row.source_year for row in touched.collect())
@@ -87,7 +90,7 @@ class ReportStore:
     def refresh(self, lines: DataFrame, corrections: DataFrame) -> list[str]:
         """Rebuild the periods that the corrections touch, and return them.
 
-        `lines` are the lines before the corrections: refresh first, then merge into a `LineStore`.
+        `lines` are those that the stored report describes, before the corrections.
         """
         winners = materialize(winning_corrections(corrections))
         periods = touched_periods(lines, winners, self.rules)

@@ -98,7 +98,7 @@ class CorrectedCounts(UpdatingJob):
             spark, f"{folder}/line_shares", {"line_id": "bigint", **columns}, ["line_id"]
         )
         if not self.counts.exists():
-            self.shares.upsert(self._shares(lines), self._BEFORE_FIRST_BATCH, F.col("counts"))
+            self.shares.upsert(self._shares(lines), self._BEFORE_FIRST_BATCH, F.col("is_counted"))
             self.counts.upsert(self._total(self.shares.read()), self._BEFORE_FIRST_BATCH)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -108,13 +108,13 @@ class CorrectedCounts(UpdatingJob):
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Take back the earlier shares of the corrected lines, and add their new ones."""
         deleted = F.col("change_kind") == DELETE
-        new = self._shares(changed).withColumn("counts", F.col("counts") & ~deleted)
+        new = self._shares(changed).withColumn("is_counted", F.col("is_counted") & ~deleted)
         old = self.shares.read(before=batch_id).join(changed, "line_id", "left_semi")
-        added = new.where("counts").select(*self.KEY, *_LINE_COUNTS)
+        added = new.where("is_counted").select(*self.KEY, *_LINE_COUNTS)
         taken_back = old.select(*self.KEY, *[-F.col(count) for count in _LINE_COUNTS])
         steps = materialize(self._total(added.union(taken_back)))
         earlier = self.counts.read(before=batch_id).join(steps, list(self.KEY), "left_semi")
-        self.shares.upsert(new, batch_id, keep=F.col("counts"))
+        self.shares.upsert(new, batch_id, keep=F.col("is_counted"))
         self.counts.upsert(self._total(earlier.union(steps)), batch_id, keep=F.col("n_lines") > 0)
 
     def read(self) -> DataFrame:
@@ -122,11 +122,11 @@ class CorrectedCounts(UpdatingJob):
         return self.counts.read()
 
     def _shares(self, lines: DataFrame) -> DataFrame:
-        """Whether each line `counts`, and if so where and for how much."""
+        """Whether each line `is_counted`, and if so where and for how much."""
         has_place = is_reportable(self.rules) & F.col("code_departement").isNotNull()
         return prepare_lines(lines).withColumns(
             {
-                "counts": has_sale_nature(self.rules) & has_place,
+                "is_counted": has_sale_nature(self.rules) & has_place,
                 "annee_mois": period_label(),
                 "n_lines": F.lit(1),
                 "n_with_price": F.col("valeur_fonciere").isNotNull().cast("int"),

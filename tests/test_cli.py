@@ -1,6 +1,9 @@
 from arpent.cli import main
 from arpent.queries import catalog
-from tests.examples import REPORT_FILE, YEARLY_FILE
+from arpent.sources.tables import TABLES
+from arpent.streaming.counts import SaleCounts
+from tests.examples import REPORT_FILE, YEARLY_FILE, correction, numbered, table
+from tests.hostile_data import write_tables
 
 
 def test_report_with_chosen_years_and_levels(spark, tmp_path):
@@ -23,6 +26,21 @@ def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     assert spark.read.parquet(output).count() == 18
 
 
+def test_stored_lines_and_report_take_corrections(spark, tmp_path):
+    dearer = correction(1, day=1, line_id=1, valeur_fonciere=300_000.0)
+    data_dir = write_tables(tmp_path, mutation_lines=numbered([{}]), line_corrections=[dearer])
+    options = ["--input", data_dir, "--output", data_dir, "--levels", "commune"]
+    assert main(["store", *options]) == main(["correct", *options]) == 0
+    assert spark.read.parquet(f"{data_dir}/monthly_report").first().med_prix_m2_maison == 3000
+
+
+def test_a_stream_catches_up_on_its_inbox(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "live")
+    table(spark, TABLES["line_feed"], numbered([{}, {}])).write.parquet(inbox)
+    assert main(["stream", "counts", "--input", inbox, "--output", output]) == 0
+    assert SaleCounts(spark, output).read().first().n_lines == 2
+
+
 def test_every_query_is_listed_on_one_line(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

@@ -41,10 +41,13 @@ def test_merging_replaces_adds_deletes_and_moves_lines(spark, store, tmp_path):
     assert data_files(tmp_path / "current_lines" / "source_year=2018") == untouched
 
 
-def test_a_late_older_correction_does_not_bring_back_a_deleted_line(spark, store):
-    store.merge(corrections_of(spark, correction(2, day=9, line_id=3, kind="delete")))
-    store.merge(corrections_of(spark, correction(1, day=1, line_id=3)))
+def test_a_late_older_correction_does_not_bring_back_a_deleted_line(spark, store, tmp_path):
+    report = ReportStore(spark, str(tmp_path), YEAR_2020)
+    report.build(store.read())
+    store.merge(corrections_of(spark, correction(2, day=9, line_id=3, kind="delete")), report)
+    store.merge(corrections_of(spark, correction(1, day=1, line_id=3)), report)
     assert_same_rows(places(store), [(1, 2018, None), (2, 2019, None), (4, 2020, None)])
+    assert_same_rows(report.read(), market_report(store.read(), YEAR_2020))
 
 
 def test_refreshing_rewrites_only_the_periods_of_corrected_transactions(spark, tmp_path):
