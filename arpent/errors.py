@@ -11,3 +11,7 @@ class MissingInputError(InputError):
 
 class UnreadableMonthError(InputError):
     """A strict run met a sale whose month cannot be read."""
+
+
+class CapacityError(RuntimeError):
+    """A size limit of the session is too low for this input; the message names the setting."""

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from arpent.errors import CapacityError
+from arpent.operators.scratch import materialize
+
 MAX_GROUP_ROWS = "spark.arpent.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.arpent.maxBroadcastBytes"
-
-# The list of hot keys is broadcast, at two longs a key. Should there be more than this, the
-# largest are listed, and each of the others holds at most this fraction of the rows.
-_MAX_HOT_KEYS = 1_000_000
+MAX_HOT_KEYS = "spark.arpent.maxHotKeys"
 
 _FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampType)
 _WORD_BYTES = 8
@@ -26,37 +26,54 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest table that every executor is given a copy of."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(keys: Sequence[str | Column]) -> Column:
     """A hash of the key columns. It routes rows; it never stands in for the key."""
     return F.xxhash64(*keys)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame | None:
-    """The `_key_hash` and the `_n_shards` of each oversized key, or None if there is none.
+    """The `_key_hash` and the `_n_shards` of every oversized key, or None if there is none.
 
     `weight` is the number of rows that a row stands for.
     """
-    spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    largest = (
+    limit = max_group_rows(rows.sparkSession)
+    return _hot_key_list(
         rows.groupBy(key_hash(keys).alias("_key_hash"))
         .agg(F.ceil(F.sum(F.lit(weight)) / limit).alias("_n_shards"))
         .where(F.col("_n_shards") > 1)
-        .orderBy(F.desc("_n_shards"))
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
+
+
+def _hot_key_list(hot: DataFrame) -> DataFrame | None:
+    """Store and measure a list of hot keys, then broadcast it whole or refuse it."""
+    limit = int(hot.sparkSession.conf.get(MAX_HOT_KEYS, "4000000"))
+    stored = materialize(hot)
+    n_keys = stored.count()
+    if n_keys > limit:
+        raise CapacityError(
+            f"{n_keys} keys are too large for one task, but only {limit} may be listed:"
+            f" raise {MAX_GROUP_ROWS} or {MAX_HOT_KEYS}"
+        )
+    return F.broadcast(stored) if n_keys else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy of it."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
     row_bytes = F.lit(_WORD_BYTES * (len(table.columns) + 1))
     for field in table.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH_TYPES):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
 def salted_join(
@@ -65,8 +82,7 @@ def salted_join(
     """Shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
     The matching rows of `other` are repeated for each of those tasks, so `how` must be one that
-    keeps no unmatched row of `other`. Rows are spread by a hash of their content, which sends them
-    the same way again when a task is retried.
+    keeps no unmatched row of `other`. Use `grid_join` if `other` may have hot keys too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -74,17 +90,50 @@ def salted_join(
     if hot is None:
         return rows.join(other, list(keys), how)
 
-    # Equal numbers of different types hash differently, so both sides use the types of `rows`.
-    hashed = key_hash([F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+    hashed = _hash_as_typed_in(rows, keys)
+    spread = _flag(rows, hashed, hot).select(
+        *rows.columns, _one_shard(rows, "_n_shards").alias("_shard")
+    )
+    repeated = _flag(other, hashed, hot).select(
+        *other.columns, _every_shard("_n_shards").alias("_shard")
+    )
+    return spread.join(repeated, [*keys, "_shard"], how).drop("_shard")
 
-    def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        flagged = side.withColumn("_key_hash", hashed).join(hot, "_key_hash", "left")
-        return flagged.select(*side.columns, shard.alias("_shard"))
 
-    n_shards = F.coalesce("_n_shards", F.lit(1))
-    spread = with_shard(rows, F.pmod(F.xxhash64(*rows.columns), n_shards))
-    repeated = with_shard(other, F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return spread.join(repeated, [*keys, "_shard"], how).drop("_shard")
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Many-to-many inner join in which a key may be hot on either side, or only in its pairs.
+
+    The pairs of such a key are cut into a grid of about `max_group_rows` pairs a cell. A left row
+    goes to every cell of one grid row, and a right row to every cell of one grid column.
+    """
+    limit = max_group_rows(left.sparkSession)
+    hashed = _hash_as_typed_in(left, keys)
+    sides = left.select(hashed.alias("_key_hash"), F.lit(True).alias("is_left")).union(
+        right.select(hashed, F.lit(False))
+    )
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+
+    def n_shards(n_own: Column, n_other: Column) -> Column:
+        return F.ceil(n_own * F.least(n_other, F.lit(limit**0.5)) / limit)
+
+    hot = _hot_key_list(
+        sides.groupBy("_key_hash")
+        .agg(n_shards(n_left, n_right).alias("_n_rows"), n_shards(n_right, n_left).alias("_n_cols"))
+        .where(F.greatest("_n_rows", "_n_cols") > 1)
+    )
+    if hot is None:
+        return left.join(right, list(keys))
+    across = _flag(left, hashed, hot).select(
+        *left.columns,
+        _one_shard(left, "_n_rows").alias("_row"),
+        _every_shard("_n_cols").alias("_col"),
+    )
+    down = _flag(right, hashed, hot).select(
+        *right.columns,
+        _every_shard("_n_rows").alias("_row"),
+        _one_shard(right, "_n_cols").alias("_col"),
+    )
+    return across.join(down, [*keys, "_row", "_col"]).drop("_row", "_col")
 
 
 def lookup_join(
@@ -94,3 +143,23 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
+
+
+def _hash_as_typed_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so both sides use the types of one."""
+    return key_hash([F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+
+
+def _flag(side: DataFrame, hashed: Column, hot: DataFrame) -> DataFrame:
+    return side.withColumn("_key_hash", hashed).join(hot, "_key_hash", "left")
+
+
+def _one_shard(side: DataFrame, n_shards: str) -> Column:
+    """A shard picked by the row's content, so that a retried task sends it the same way again."""
+    # Spark does not hash maps.
+    content = [F.col(name).cast("string") if "map<" in kind else name for name, kind in side.dtypes]
+    return F.when(F.col(n_shards).isNull(), 0).otherwise(F.pmod(F.xxhash64(*content), n_shards))
+
+
+def _every_shard(n_shards: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(n_shards, F.lit(1)) - 1))
