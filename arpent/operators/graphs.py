@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -10,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join, salted_join
+from arpent.operators.skew import lookup_join, max_group_rows, salted_join
 
-# Arrow batches that a task merges at a time: two million edges at Spark's default batch size.
-_BATCHES_PER_MERGE = 200
+# A task merges its edges whenever it has gathered more than this.
+_EDGES_PER_MERGE = 2_000_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -22,13 +21,20 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(src != dst).select(F.stack(F.lit(2), src, dst, dst, src).alias("src", "dst"))
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that has an edge to another, named after any one member.
 
     Each task merges the edges that it happens to hold into local components. Those that share a
     node form a smaller graph, which is solved in the same way. Roots are picked by hash, so the
-    graph shrinks by a constant factor at each step however its nodes are numbered.
+    graph shrinks by a constant factor at each step however its nodes are numbered, until one task
+    can finish it.
     """
+    return _components_of_stored(materialize(edges.where(F.col("src") != F.col("dst"))), seed=0)
+
+
+def _components_of_stored(edges: DataFrame, seed: int) -> DataFrame:
+    if edges.count() <= min(max_group_rows(edges.sparkSession), _EDGES_PER_MERGE):
+        return materialize(_merge_within_tasks(edges.coalesce(1), seed).toDF("node", "component"))
     # Rebalancing keeps a node's edges together, except that it splits those of a hub.
     local = materialize(_merge_within_tasks(both_ways(edges).hint("rebalance", "src"), seed))
     labels = materialize(local.groupBy("node").agg(F.min("root").alias("component")))
@@ -38,19 +44,27 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         .select(F.col("root").alias("src"), F.col("component").alias("dst"))
         .distinct()
     )
-    if bridges.isEmpty():
-        return labels
-    merged = materialize(connected_components(bridges, seed + 1).toDF("component", "merged"))
-    return lookup_join(labels, merged, ["component"], "left").select(
-        "node", F.coalesce("merged", "component").alias("component")
+    merged = _components_of_stored(bridges, seed + 1).toDF("component", "merged")
+    return materialize(
+        lookup_join(labels, merged, ["component"], "left").select(
+            "node", F.coalesce("merged", "component").alias("component")
+        )
     )
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """A `root` for each `node` and each chunk of edges that it appears in, by union-find."""
 
+    def gather(batches: Iterator[pd.DataFrame]) -> list[pd.DataFrame]:
+        chunk, n_edges = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            if (n_edges := n_edges + len(batch)) > _EDGES_PER_MERGE:
+                break
+        return chunk
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
+        while chunk := gather(batches):
             pairs = pd.concat(chunk)
             ends, nodes = pd.factorize(np.concatenate([pairs["src"], pairs["dst"]]))
             by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))

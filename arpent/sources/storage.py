@@ -31,6 +31,11 @@ class Location:
         """The last component of the path."""
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> "Location":
         """The folder that holds this location."""
