@@ -88,8 +88,9 @@ def find_sites(hosts: DataFrame, folder: str) -> DataFrame:
 
 
 def _escape(key: Column) -> Column:
-    escaped = F.url_encode(F.make_valid_utf8(key))
-    for character in ",)/?=&:":
+    """Percent signs stay, so a URL has the same key before and after an archive has encoded it."""
+    escaped = F.replace(F.url_encode(F.make_valid_utf8(key)), F.lit("+"), F.lit("%20"))
+    for character in ",)/?=&:%":
         escaped = F.replace(escaped, F.lit(f"%{ord(character):02X}"), F.lit(character))
     return escaped
 
