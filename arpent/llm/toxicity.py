@@ -1,16 +1,17 @@
 """Score toxicity by how much likelier a toxic language model finds a text than an ordinary one.
 
 Both are Kneser-Ney bigram models with shared backoff counts (see `kneser_ney`), counted by Spark
-over all labelled documents. Their vocabulary holds the commonest words and every word whose spread
-over the two classes is not chance. All other words are one symbol: which of them is used is taken
-to be alike in both classes, so it cancels out of the comparison.
+over all labelled documents. Their vocabulary holds the words, and the beginnings of words, whose
+spread over the two classes is not chance; a rare word is known by its beginning. All other words
+are one symbol: which of them is used is taken to be alike in both classes, so it cancels out.
 
 The difference in log-likelihood per word is turned into a probability by an isotonic fit on
 labelled documents that the counts have not seen. Scoring is one pass without a shuffle.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from arpent.llm.frames import annotate, map_slices
 from arpent.llm.kneser_ney import KneserNey, estimate
 from arpent.llm.labels import agreed_labels
-from arpent.llm.text import fold
+from arpent.llm.text import fold, sorted_distinct
 from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
 
 _CLASSES = ["ordinary", "toxic"]
 _COUNT_COLUMNS = dict.fromkeys(_CLASSES, "bigint")
 _OTHER_WORD, _START_OF_TEXT, _N_RESERVED = 0, 1, 2
+_STEM_CHARS = 6
 # One labelled document in this many calibrates the score.
 _CALIBRATION_FOLDS = 4
 # Log-likelihood ratios are binned on a scale that is linear up to this value and then logarithmic.
@@ -38,28 +40,25 @@ _RATIO_SCALE, _BINS_PER_UNIT = 0.001, 16
 class Smoothing:
     """What the language models keep apart. Only the model's size is bounded, never its counts.
 
-    A word is in the vocabulary if it is among the `common_words` most widespread, or if a G-test
-    of its document counts in the two classes reaches `min_evidence` (by default a chance of one in
-    a thousand) and it is among the `max_telling_words` with the most evidence.
+    A term is in the vocabulary if giving it a rate for each class explains its document counts
+    better, by the Bayesian information criterion, and it is among the `max_terms` that do so most.
     """
 
     discount: float = 0.75
-    common_words: int = 64
-    min_evidence: float = 10.83
-    max_telling_words: int = 100_000
+    max_terms: int = 100_000
     max_bigrams: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The symbol of each word in the vocabulary, and the models of both classes."""
+    """The terms that have a symbol of their own, and the models of both classes."""
 
-    symbols: dict[str, int]
+    vocabulary: pa.Array
     bigrams: KneserNey
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word of each text; NaN if it has no words."""
-        row, previous, symbol = _bigrams(texts, self.symbols)
+        row, previous, symbol = _bigrams(texts, self.vocabulary)
         ordinary, toxic = self.bigrams.probabilities(previous, symbol).T
         sums = np.bincount(row, np.log(toxic / ordinary), len(texts))
         n_words = np.bincount(row, minlength=len(texts))
@@ -75,6 +74,15 @@ class ToxicityModel:
     chances: np.ndarray
 
 
+class _Pool(NamedTuple):
+    """Examples with neighbouring log-ratios."""
+
+    lowest: float
+    highest: float
+    toxic_share: float
+    size: int
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()
 ) -> ToxicityModel:
@@ -90,7 +98,7 @@ def train_toxicity_model(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     curve = _calibrate(_count(examples.where(~calibrates), smoothing), examples.where(calibrates))
     languages = _count(examples, smoothing)
-    if len(curve) < 2:
+    if len({chance for _, chance in curve}) < 2:
         # Too few examples were set aside to tell the classes apart.
         curve = _calibrate(languages, examples) or [(0.0, 0.0)]
     return ToxicityModel(languages, *np.array(curve).T)
@@ -111,11 +119,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, ["text"], score, {"score": "double", "log_ratio": "double"})
 
 
-def _bigrams(texts: pa.Array, symbols: dict[str, int]) -> tuple[np.ndarray, ...]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the number of every word, and the words by number. A stutter counts once."""
+    split = pc.split_pattern(pa.array([text or None for text in fold(texts)], pa.string()), " ")
+    coded = split.flatten().dictionary_encode()
+    row, word = pc.list_parent_indices(split).to_numpy(), coded.indices.to_numpy()
+    is_new = (np.diff(row, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0)
+    return row[is_new], word[is_new], coded.dictionary
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """The beginning of each long word, marked with a hyphen; short words stay as they are."""
+    cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS), "-", "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), _STEM_CHARS), cut, words)
+
+
+def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     """The row, the previous symbol and the symbol of every word of the texts."""
-    words = [text.split() for text in fold(texts)]
-    row = np.repeat(np.arange(len(words)), list(map(len, words)))
-    symbol = np.fromiter(map(symbols.get, chain(*words), repeat(_OTHER_WORD)), np.int64, len(row))
+    row, word, distinct = _words(texts)
+    term = pc.coalesce(*(pc.index_in(form, vocabulary) for form in (distinct, _stems(distinct))))
+    symbol = pc.add(term, _N_RESERVED).fill_null(_OTHER_WORD).to_numpy().astype(np.int64)[word]
     return row, np.where(np.diff(row, prepend=-1) > 0, _START_OF_TEXT, np.roll(symbol, 1)), symbol
 
 
@@ -129,51 +152,44 @@ def _class_counts(group: np.ndarray, labels: np.ndarray, n_groups: int) -> np.nd
 
 def _count(examples: DataFrame, smoothing: Smoothing) -> LanguageModels:
     """Choose a vocabulary for rows of `text` and `label`, and count their bigrams."""
-    words = _vocabulary(examples, smoothing)
-    symbols = {word: symbol for symbol, word in enumerate(words, _N_RESERVED)}
-    n_symbols = _N_RESERVED + len(words)
+    vocabulary = _vocabulary(examples, smoothing.max_terms)
+    n_symbols = _N_RESERVED + len(vocabulary)
 
     def count_bigrams(texts: pa.Array, labels: pa.Array) -> tuple:
-        row, previous, symbol = _bigrams(texts, symbols)
+        row, previous, symbol = _bigrams(texts, vocabulary)
         keys, group = np.unique(previous * n_symbols + symbol, return_inverse=True)
         return *np.divmod(keys, n_symbols), *_class_counts(group, labels.to_numpy()[row], len(keys))
 
     columns = {"previous": "bigint", "symbol": "bigint", **_COUNT_COLUMNS}
     bigrams = _sum_counts(map_slices(examples, count_bigrams, columns), "previous", "symbol")
-    return LanguageModels(
-        symbols, estimate(bigrams, _CLASSES, n_symbols, smoothing.discount, smoothing.max_bigrams)
-    )
+    models = estimate(bigrams, _CLASSES, n_symbols, smoothing.discount, smoothing.max_bigrams)
+    return LanguageModels(vocabulary, models)
 
 
-def _vocabulary(examples: DataFrame, smoothing: Smoothing) -> list[str]:
+def _vocabulary(examples: DataFrame, max_terms: int) -> pa.Array:
     def count_documents(texts: pa.Array, labels: pa.Array) -> tuple:
-        words = [set(text.split()) for text in fold(texts)]
-        coded = pc.dictionary_encode(pa.array(list(chain(*words)), pa.string()))
-        of_word = np.repeat(labels.to_numpy(), list(map(len, words)))
-        distinct = coded.dictionary
-        return distinct, *_class_counts(coded.indices.to_numpy(), of_word, len(distinct))
-
-    columns = {"word": "string", **_COUNT_COLUMNS}
-    counts = _sum_counts(map_slices(examples, count_documents, columns), "word")
+        row, word, distinct = _words(texts)
+        coded = pa.concat_arrays([distinct, _stems(distinct)]).dictionary_encode()
+        n_terms, terms = len(coded.dictionary), coded.indices.to_numpy().reshape(2, -1)[:, word]
+        row, term = np.divmod(sorted_distinct((row * n_terms + terms).ravel()), n_terms)
+        return coded.dictionary, *_class_counts(term, labels.to_numpy()[row], n_terms)
+
+    columns = {"term": "string", **_COUNT_COLUMNS}
+    counts = _sum_counts(map_slices(examples, count_documents, columns), "term")
     totals = counts.agg(*(F.zeroifnull(F.sum(name)) for name in _CLASSES)).first()
-    n_documents = sum(map(F.col, _CLASSES))
+    n_observed = max(sum(totals), 1)
 
     def surprise(name: str, total: int) -> Column:
-        expected = n_documents * (total / max(sum(totals), 1))
+        expected = sum(map(F.col, _CLASSES)) * (total / n_observed)
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
 
     evidence = 2 * sum(map(surprise, _CLASSES, totals))
-    common = counts.orderBy(F.desc(n_documents), "word").limit(smoothing.common_words)
-    telling = (
-        counts.where(evidence >= smoothing.min_evidence)
-        .orderBy(F.desc(evidence), "word")
-        .limit(smoothing.max_telling_words)
-    )
-    return sorted({row.word for row in common.union(telling).select("word").collect()})
+    telling = counts.where(evidence > math.log(n_observed)).orderBy(F.desc(evidence), "term")
+    return pa.array([row.term for row in telling.limit(max_terms).collect()], pa.string())
 
 
 def _calibrate(languages: LanguageModels, examples: DataFrame) -> list[tuple[float, float]]:
-    """Rising points of (mean log-ratio, share of toxic examples), by pooling adjacent violators."""
+    """Rising points of (log-ratio, share of toxic examples), by pooling adjacent violators."""
 
     def ratios(texts: pa.Array, labels: pa.Array) -> tuple:
         return languages.log_ratios(texts), labels
@@ -181,14 +197,16 @@ def _calibrate(languages: LanguageModels, examples: DataFrame) -> list[tuple[flo
     histogram = (
         map_slices(examples, ratios, {"ratio": "double", "label": "int"})
         .dropna()
-        .groupBy(F.round(F.asinh(F.col("ratio") / _RATIO_SCALE) * _BINS_PER_UNIT).alias("bin"))
-        .agg(F.sum("label"), F.count("*"))
+        .groupBy(F.round(F.asinh(F.col("ratio") / _RATIO_SCALE) * _BINS_PER_UNIT))
+        .agg(F.min("ratio"), F.max("ratio"), F.avg("label"), F.count("*"))
     )
-    pools: list[np.ndarray] = []
-    for number, n_toxic, n_examples in sorted(histogram.collect()):
-        ratio = np.sinh(number / _BINS_PER_UNIT) * _RATIO_SCALE
-        pool = np.array([ratio * n_examples, n_toxic, n_examples])
-        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
-            pool += pools.pop()
+    pools: list[_Pool] = []
+    for _, *figures in sorted(histogram.collect()):
+        pool = _Pool(*figures)
+        while pools and pools[-1].toxic_share >= pool.toxic_share:
+            lower = pools.pop()
+            size = lower.size + pool.size
+            n_toxic = lower.toxic_share * lower.size + pool.toxic_share * pool.size
+            pool = _Pool(lower.lowest, pool.highest, n_toxic / size, size)
         pools.append(pool)
-    return [(ratio_sum / size, n_toxic / size) for ratio_sum, n_toxic, size in pools]
+    return [(end, pool.toxic_share) for pool in pools for end in (pool.lowest, pool.highest)]
