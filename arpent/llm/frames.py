@@ -1,4 +1,9 @@
-"""Moving rows between DataFrames and the NumPy code of tasks, in pieces of bounded size."""
+"""Moving rows between DataFrames and the NumPy code of tasks, in pieces of bounded size.
+
+Unless the session sets `spark.sql.execution.arrow.maxBytesPerBatch`, these functions set it to
+2 MB. At Spark's default of 64 MB, batches of text leave the JVM and the Python workers holding
+several hundred megabytes outside the heap.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -17,8 +22,9 @@ from arpent.schema import ddl
 
 # Text that a task works on at a time. A longer document is taken whole.
 _SLICE_BYTES = 1 << 20
-# A task hands its output back whenever it has this many rows or bytes.
-_OUTPUT_ROWS, _OUTPUT_BYTES = 8192, 8 << 20
+# The size of the Arrow batches that go to a task's Python worker and back.
+_BATCH_ROWS, _BATCH_BYTES = 8192, 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def annotate(
@@ -47,7 +53,7 @@ def annotate(
     call = F.arrow_udf(run, DataType.fromDDL(ddl(outputs))).asNondeterministic()(*inputs)
     packed = "_" * (max(map(len, rows.columns)) + 1)
     unpacked = {name: F.col(packed)[name] for name in outputs}
-    return rows.withColumn(packed, call).withColumns(unpacked).drop(packed)
+    return _in_small_batches(rows).withColumn(packed, call).withColumns(unpacked).drop(packed)
 
 
 def attach(
@@ -94,13 +100,13 @@ def map_rows(
         for row in transform(incoming):
             pending.append(row)
             n_bytes += sum(len(value) for value in row if isinstance(value, bytes | str))
-            if len(pending) >= _OUTPUT_ROWS or n_bytes >= _OUTPUT_BYTES:
+            if len(pending) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                 yield pa.record_batch(list(map(list, zip(*pending))), schema=schema)
                 pending, n_bytes = [], 0
         if pending:
             yield pa.record_batch(list(map(list, zip(*pending))), schema=schema)
 
-    return rows.mapInArrow(run, ddl(outputs))
+    return _in_small_batches(rows).mapInArrow(run, ddl(outputs))
 
 
 def map_slices(
@@ -119,7 +125,7 @@ def map_slices(
                 arrays = [pa.array(values, kind) for values, kind in zip(results, schema.types)]
                 yield pa.record_batch(arrays, schema=schema)
 
-    return rows.mapInArrow(run, ddl(outputs))
+    return _in_small_batches(rows).mapInArrow(run, ddl(outputs))
 
 
 def deal_out(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str] = ()) -> DataFrame:
@@ -154,3 +160,10 @@ def text_slices(texts: pa.Array) -> list[slice]:
 def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
     """The Arrow form of a mapping of column names to Spark types."""
     return to_arrow_schema(DataType.fromDDL(ddl(columns)))
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """The setting stays, because Spark reads it only when the rows are computed."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return rows
