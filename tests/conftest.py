@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from arpent import build_session
-from tests.hostile_data import HostileData
+from arpent.queries import catalog
+from tests.examples import numbered
+from tests.hostile_data import HostileData, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,3 +52,14 @@ def hostile_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "hostile_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def query(spark, tmp_path):
+    """Run a ready-made query on lines, filled in by `numbered`, and on any other tables."""
+
+    def run(name: str, lines: list[dict], **tables: list[dict]):
+        folder = write_tables(tmp_path, mutation_lines=numbered(lines), **tables)
+        return catalog()[name](spark, folder)
+
+    return run

@@ -122,3 +122,34 @@ def correction(number: int, day: int, line_id: int, kind: str = "upsert", **cont
 
 def corrections_of(spark: SparkSession, *corrections: dict) -> DataFrame:
     return table(spark, TABLES["line_corrections"], list(corrections))
+
+
+_SHORT_NAMES = {
+    "deed": "id_mutation",
+    "year": "source_year",
+    "day": "date_mutation",
+    "departement": "code_departement",
+    "commune": "code_commune",
+    "parcel": "id_parcelle",
+    "nature": "nature_mutation",
+    "type": "code_type_local",
+    "label": "type_local",
+    "price": "valeur_fonciere",
+    "area": "surface_reelle_bati",
+}
+
+
+def line(**values) -> dict:
+    """What sets a line apart from `HOUSE_SALE`, with short names for the core columns."""
+    return {_SHORT_NAMES.get(name, name): value for name, value in values.items()}
+
+
+def sold_at(*unit_prices: float, month: str = "2020-01", **values) -> list[dict]:
+    """A sale of 100 square metres at each of these prices per square metre."""
+    period = {"year": int(month[:4]), "day": f"{month}-15"}
+    return [line(price=100.0 * price, **period | values) for price in unit_prices]
+
+
+def listed(columns: str, *rows: tuple) -> list[dict]:
+    """Rows of another table, given for the columns named."""
+    return [dict(zip(columns.split(), row)) for row in rows]

@@ -96,3 +96,19 @@ def _matches(got, wanted) -> bool:
 def data_files(folder: Path) -> set[str]:
     """The Parquet files below a folder. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
+def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gets the arguments of every call of a function, which still does its work."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
