@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join, max_group_rows, salted_join
+from arpent.operators.scratch import materialize, materialize_counted
+from arpent.operators.skew import grid_join, lookup_join, max_group_rows
 
 # A task merges its edges whenever it has gathered more than this.
 _EDGES_PER_MERGE = 2_000_000
@@ -21,7 +21,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(src != dst).select(F.stack(F.lit(2), src, dst, dst, src).alias("src", "dst"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """The `component` of each `node` that has an edge to another, named after any one member.
 
     Each task merges the edges that it happens to hold into local components. Those that share a
@@ -29,22 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks by a constant factor at each step however its nodes are numbered, until one task
     can finish it.
     """
-    return _components_of_stored(materialize(edges.where(F.col("src") != F.col("dst"))), seed=0)
-
-
-def _components_of_stored(edges: DataFrame, seed: int) -> DataFrame:
-    if edges.count() <= min(max_group_rows(edges.sparkSession), _EDGES_PER_MERGE):
+    edges, n_edges = materialize_counted(edges.where(F.col("src") != F.col("dst")))
+    if n_edges <= min(max_group_rows(edges.sparkSession), _EDGES_PER_MERGE):
         return materialize(_merge_within_tasks(edges.coalesce(1), seed).toDF("node", "component"))
     # Rebalancing keeps a node's edges together, except that it splits those of a hub.
     local = materialize(_merge_within_tasks(both_ways(edges).hint("rebalance", "src"), seed))
     labels = materialize(local.groupBy("node").agg(F.min("root").alias("component")))
-    bridges = materialize(
-        local.join(labels, "node")
-        .where(F.col("root") != F.col("component"))
-        .select(F.col("root").alias("src"), F.col("component").alias("dst"))
-        .distinct()
-    )
-    merged = _components_of_stored(bridges, seed + 1).toDF("component", "merged")
+    bridges = local.join(labels, "node").select("root", "component").toDF("src", "dst").distinct()
+    merged = connected_components(bridges, seed + 1).toDF("component", "merged")
     return materialize(
         lookup_join(labels, merged, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
@@ -85,19 +77,19 @@ def reachable(edges: DataFrame) -> DataFrame:
     """Each `dst` that a `src` leads to, with the fewest `hops`; a node on a cycle leads to itself.
 
     Every step doubles the length of the paths that are known, so a chain of a thousand edges
-    takes ten.
+    takes ten. A step stores only the paths that it adds.
     """
-    paths = materialize(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
+    steps = [materialize(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))]
     known = 1
-    while not (longest := paths.where(F.col("hops") == known)).isEmpty():
+    while not (longest := steps[-1].where(F.col("hops") == known)).isEmpty():
+        paths = reduce(DataFrame.unionByName, steps)
         starts = longest.select("src", F.col("dst").alias("via"))
         ends = paths.select(F.col("src").alias("via"), "dst", (F.col("hops") + known).alias("hops"))
-        longer = salted_join(starts, ends, ["via"]).drop("via")
-        paths = materialize(
-            paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        )
+        longer = grid_join(starts, ends, ["via"]).drop("via")
+        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        steps.append(materialize(shortest.where(F.col("hops") > known)))
         known *= 2
-    return paths
+    return reduce(DataFrame.unionByName, steps)
 
 
 def spread_by_rings(seeds: DataFrame, edges: DataFrame, layers: Sequence[str]) -> DataFrame:

@@ -10,8 +10,10 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from arpent.session import is_local
 from arpent.sources.storage import Location, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
 
@@ -45,6 +47,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("n_rows")))
+    return stored, written.get["n_rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block on leaving it.

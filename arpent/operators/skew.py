@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from arpent.errors import CapacityError
-from arpent.operators.scratch import materialize
+from arpent.operators.scratch import materialize_counted
 
 MAX_GROUP_ROWS = "spark.arpent.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.arpent.maxBroadcastBytes"
@@ -57,8 +57,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) ->
 def _hot_key_list(hot: DataFrame) -> DataFrame | None:
     """Store and measure a list of hot keys, then broadcast it whole or refuse it."""
     limit = int(hot.sparkSession.conf.get(MAX_HOT_KEYS, "4000000"))
-    stored = materialize(hot)
-    n_keys = stored.count()
+    stored, n_keys = materialize_counted(hot)
     if n_keys > limit:
         raise CapacityError(
             f"{n_keys} keys are too large for one task, but only {limit} may be listed:"
@@ -111,7 +110,9 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     sides = left.select(hashed.alias("_key_hash"), F.lit(True).alias("is_left")).union(
         right.select(hashed, F.lit(False))
     )
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    # A side without rows counts as one, so that the other side is still spread out.
+    n_left = F.greatest(F.count_if("is_left"), F.lit(1))
+    n_right = F.greatest(F.count_if(~F.col("is_left")), F.lit(1))
 
     def n_shards(n_own: Column, n_other: Column) -> Column:
         return F.ceil(n_own * F.least(n_other, F.lit(limit**0.5)) / limit)

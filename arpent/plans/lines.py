@@ -7,6 +7,7 @@ written: nothing is trimmed, case-folded or normalised.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent.errors import UnreadableMonthError
 from arpent.functions.dates import sale_date, sale_month
 from arpent.functions.geo import section_code
 from arpent.functions.numbers import nan_to_null
@@ -36,9 +37,14 @@ def has_reported_type(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("code_type_local").isin(*rules.types)
 
 
+def in_reported_year(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a row comes from the file of a reported year."""
+    return F.col("source_year").isin(*rules.years)
+
+
 def in_reported_period(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a row falls in a real month of one of the reported years."""
-    return F.col("source_year").isin(*rules.years) & F.col("sale_month").between(1, 12)
+    return in_reported_year(rules) & F.col("sale_month").between(1, 12)
 
 
 def is_reportable(rules: Rules = DEFAULT_RULES) -> Column:
@@ -51,6 +57,20 @@ def sale_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return prepare_lines(lines).where(has_sale_nature(rules) & F.col("sale_month").isNotNull())
 
 
+def is_undatable_sale(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a line has a sale nature but no readable month."""
+    return has_sale_nature(rules) & sale_month(F.col("date_mutation")).isNull()
+
+
 def unreadable_sale_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lines, unchanged, that would be sale lines if their month could be read."""
-    return lines.where(has_sale_nature(rules) & sale_month(F.col("date_mutation")).isNull())
+    return lines.where(is_undatable_sale(rules))
+
+
+def require_readable_months(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Raise `UnreadableMonthError`, naming the first transaction, if a sale cannot be dated."""
+    if line := unreadable_sale_lines(lines, rules).orderBy("source_year", "line_id").first():
+        raise UnreadableMonthError(
+            f"transaction {line.id_mutation} of {line.source_year} (line {line.line_id}) "
+            f"has no readable month in its date {line.date_mutation!r}"
+        )

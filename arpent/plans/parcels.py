@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from arpent.functions.geo import PARCEL_ID_LENGTH, section_code
 from arpent.operators.graphs import connected_components, reachable
 from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join, salted_join
+from arpent.operators.skew import grid_join, lookup_join, salted_join
 from arpent.plans.calendar import for_each
 from arpent.plans.lines import sale_lines
-from arpent.plans.transactions import identified
+from arpent.plans.transactions import identified, lines_of_transactions
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.schema import TRANSACTION_KEY
 
@@ -120,7 +120,10 @@ def _sales_of_ancestors(lines: DataFrame, ancestry: DataFrame, rules: Rules) ->
     on the one with the most heirs, so that the busiest ancestors pass on a total, not their sales.
     """
     n_heirs = materialize(ancestry.groupBy("id_parcelle").agg(F.count("*").alias("n_heirs")))
-    sales = materialize(parcel_sales(lines, rules).select("id_parcelle", "line_id", "sale_date"))
+    named = sale_lines(lines, rules).select(*TRANSACTION_KEY, "line_id", "id_parcelle")
+    on_ancestors = lookup_join(named, n_heirs, ["id_parcelle"], "left_semi")
+    sales = parcel_sales(lines_of_transactions(lines, on_ancestors), rules)
+    sales = sales.select("id_parcelle", "line_id", "sale_date")
     sales = materialize(lookup_join(sales, n_heirs, ["id_parcelle"]))
     main_parcel = F.max_by("id_parcelle", F.struct("n_heirs", "id_parcelle")).alias("main_parcel")
     return salted_join(sales, sales.groupBy("line_id").agg(main_parcel), ["line_id"])
@@ -130,7 +133,7 @@ def _side_sales(ancestry: DataFrame, mentions: DataFrame) -> DataFrame:
     """n_side for each heir: the sales that name an ancestor but are booked on another parcel."""
     booked_on_ancestor = ancestry.withColumnRenamed("id_parcelle", "main_parcel")
     return (
-        salted_join(ancestry, mentions, ["id_parcelle"])
+        grid_join(ancestry, mentions, ["id_parcelle"])
         .groupBy("heir", "main_parcel")
         .agg(F.count_distinct("line_id").alias("n"))
         .join(booked_on_ancestor, ["heir", "main_parcel"], "left_anti")

@@ -14,12 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.conditions import count_true
+from arpent.functions.dates import sale_month
 from arpent.functions.numbers import unit_price
 from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
-from arpent.plans.lines import is_reportable, sale_lines
+from arpent.plans.lines import (
+    has_sale_nature,
+    in_reported_year,
+    is_reportable,
+    require_readable_months,
+    sale_lines,
+)
 from arpent.rules import DEFAULT_RULES, HOMES, PREMISES, TYPE_SLUGS, Rules
-from arpent.schema import PERIOD, TRANSACTION_KEY
+from arpent.schema import LINE_COLUMNS, PERIOD, TRANSACTION_KEY
 
 # The columns of a priced transaction.
 PRICED_COLUMNS = {
@@ -50,6 +57,18 @@ def has_unlisted_type() -> Column:
     return ~F.col("code_type_local").isin(*TYPE_SLUGS)
 
 
+def irregular_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The few lines of a sale nature with an unreadable month or an unofficial type code."""
+    is_irregular = sale_month(F.col("date_mutation")).isNull() | has_unlisted_type()
+    return lines.where(has_sale_nature(rules) & is_irregular).select(*LINE_COLUMNS)
+
+
+def lines_of_transactions(lines: DataFrame, named: DataFrame) -> DataFrame:
+    """All lines, with their core columns, of the transactions that a row of `named` belongs to."""
+    keys = materialize(identified(named).select(*TRANSACTION_KEY).distinct())
+    return lookup_join(lines.select(*LINE_COLUMNS), keys, TRANSACTION_KEY, "left_semi")
+
+
 def tally_lines(
     sales: DataFrame, keys: Sequence[str], first_line: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -108,14 +127,17 @@ def transactions(
     sales: DataFrame,
     first_line: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
+    irregular: DataFrame | None = None,
     **aggregates: Column,
 ) -> DataFrame:
     """Every transaction of the sale lines, with the columns of `tally_lines` and `flag_mixed`.
 
-    Counts that the caller does not select are pruned from the plan and cost nothing.
+    Counts that the caller does not select are pruned from the plan and cost nothing. The stored
+    `irregular_lines`, if they are at hand, spare a second scan for unofficial type codes.
     """
     tallies = tally_lines(identified(sales), TRANSACTION_KEY, first_line, **aggregates)
-    return flag_mixed(tallies, lines_per_type(sales.where(has_unlisted_type())), rules)
+    searched = sales if irregular is None else sale_lines(irregular, rules)
+    return flag_mixed(tallies, lines_per_type(searched.where(has_unlisted_type())), rules)
 
 
 def without_mixed(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -134,15 +156,24 @@ def with_unit_price(deeds: DataFrame) -> DataFrame:
 
 
 def priced_transactions(
-    lines: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = tuple(PRICED_COLUMNS)
+    lines: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    columns: Sequence[str] = tuple(PRICED_COLUMNS),
+    strict: bool = False,
+    irregular: DataFrame | None = None,
 ) -> DataFrame:
     """The transactions that have a price per square metre, and whether each is reportable.
 
-    `columns` may name any column of the lines, taken from the first one, or of `transactions`.
+    `columns` may name any column of the lines, taken from the first one, or of `transactions`,
+    which also explains `irregular`. A sale whose month cannot be read is left out, or with
+    `strict` raises `UnreadableMonthError`.
     """
+    if strict:
+        require_readable_months(lines, rules)
     sales = sale_lines(lines, rules)
     needed = [*columns, "sale_month", "code_type_local", "valeur_fonciere"]
-    deeds = transactions(sales, [column for column in needed if column in sales.columns], rules)
+    first_line = [column for column in needed if column in sales.columns]
+    deeds = transactions(sales, first_line, rules, irregular)
     return (
         with_unit_price(deeds)
         .where(F.col("prix_m2").isNotNull())
@@ -155,6 +186,7 @@ def reportable_sales(
     columns: Sequence[str] = tuple(PRICED_COLUMNS),
     rules: Rules = DEFAULT_RULES,
     store: bool = True,
+    irregular: DataFrame | None = None,
 ) -> DataFrame:
     """The priced transactions that the statistics rest on; the analyses take them as `sales`.
 
@@ -162,8 +194,9 @@ def reportable_sales(
     read them more than once, so they are computed now and stored unless `store` is off.
     """
     columns = list(dict.fromkeys([*PERIOD, "code_type_local", "prix_m2", *columns]))
-    in_years = lines.where(F.col("source_year").isin(*rules.years))
-    sales = priced_transactions(in_years, rules, columns).where("reportable").select(*columns)
+    in_years = lines.where(in_reported_year(rules))
+    priced = priced_transactions(in_years, rules, columns, irregular=irregular)
+    sales = priced.where("reportable").select(*columns)
     return materialize(sales) if store else sales
 
 

@@ -21,3 +21,8 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,9 +3,12 @@ from collections import defaultdict
 
 import pytest
 
+from arpent.operators import graphs
 from arpent.operators.graphs import connected_components, reachable, spread_by_rings
+from arpent.plans.parcels import parcel_ancestor_sales
 from arpent.sources.tables import small_table
-from tests.support import as_if_huge, assert_same_rows, settings
+from tests.examples import lines_of
+from tests.support import as_if_huge, assert_same_rows, record_calls, settings
 
 
 def edges_of(spark, pairs, kind="bigint"):
@@ -24,7 +27,8 @@ def hops_from(start, pairs) -> dict:
 
 
 @pytest.mark.parametrize(("kind", "name"), [("bigint", lambda n: 2**60 + n), ("string", str)])
-def test_components_of_chains_hubs_and_tangles(spark, kind, name):
+def test_components_of_chains_hubs_and_tangles(spark, monkeypatch, kind, name):
+    monkeypatch.setattr(graphs, "_EDGES_PER_MERGE", 200)
     rng = random.Random(0)
     chain = [(n, n + 1) for n in range(400)]
     hub = [(1000, 1001 + n) for n in range(400)]
@@ -58,3 +62,17 @@ def test_rings_average_the_ring_before_and_keep_layers_apart(spark):
         spread_by_rings(seeds, edges, ["layer"]).where("ring > 0"),
         [("a", 3, 20.0, 1), ("a", 5, 30.0, 1), ("a", 4, 20.0, 2), ("b", 8, 7.0, 1)],
     )
+
+
+def test_a_chain_of_a_thousand_parcels_with_a_much_sold_ancestor(spark, monkeypatch):
+    links = edges_of(spark, [(f"P{n + 1}", f"P{n}") for n in range(999)], "string")
+    sold = [*range(1000), *[10] * 500]
+    lines = lines_of(spark, [{"id_parcelle": f"P{n}"} for n in sold])
+    stored = record_calls(monkeypatch, graphs, "materialize")
+    with as_if_huge(spark, max_group_rows=400):
+        result = parcel_ancestor_sales(lines, links.toDF("id_parcelle", "ancien_id_parcelle"))
+        assert_same_rows(
+            result.drop("last_sale_date"),
+            [(f"P{n}", n, 1, n, n + 500 * (n > 10)) for n in range(1, 1000)],
+        )
+    assert sum(paths.count() for (paths,) in stored) == 999 * 1000 // 2

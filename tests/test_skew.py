@@ -1,9 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from arpent.errors import CapacityError
 from arpent.operators.skew import (
     MAX_BROADCAST_BYTES,
+    MAX_HOT_KEYS,
     fits_broadcast,
+    grid_join,
     hot_keys,
     lookup_join,
     salted_join,
@@ -56,3 +59,20 @@ def test_long_text_counts_against_a_broadcast(spark):
     with settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(short)
         assert not fits_broadcast(long)
+
+
+def test_too_many_hot_keys_are_refused_and_not_cut_off(spark, skewed):
+    with as_if_huge(spark, max_group_rows=50), settings(spark, {MAX_HOT_KEYS: "1"}):
+        with pytest.raises(CapacityError, match="2 keys .* spark.arpent.maxGroupRows"):
+            hot_keys(skewed, ["key"])
+
+
+@pytest.mark.parametrize("hot_side", ["left", "right", "both"])
+def test_a_key_that_is_hot_on_either_side_is_split(spark, skewed, names, hot_side):
+    left = names if hot_side == "right" else skewed
+    right = names if hot_side == "left" else skewed.withColumnRenamed("id", "other")
+    with as_if_huge(spark, max_group_rows=100):
+        joined = grid_join(left, right, ["key"])
+        assert_same_rows(joined, left.join(right, "key"))
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+        assert tasks.distinct().count() > 2
