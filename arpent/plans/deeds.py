@@ -1,5 +1,7 @@
 """Descriptions and checks of single transactions, whether or not they can be priced."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from arpent.plans.transactions import identified, priced_transactions, transacti
 from arpent.rules import DEFAULT_RULES, TYPE_SLUGS, Rules
 from arpent.schema import TRANSACTION_KEY
 
+# What two publications of one deed have in common, and the key of the first.
+_SIGNATURE = ["sale_date", "valeur_fonciere", "n_parcels", "parcel_digest"]
+_ORIGINAL = ["original_year", "original_id"]
+
 # Attributes that the report takes from a transaction's first line.
 _SHARED_ATTRIBUTES = (
     "code_commune",
@@ -120,46 +126,69 @@ def repeated_line_impact(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def republished_deeds(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The transactions that repeat the date, price and parcels of one in an earlier file."""
-    deed = ["sale_date", "valeur_fonciere", "n_parcels", "parcel_set"]
-    signed = materialize(_deed_signatures(sale_lines(lines, rules)))
-    originals = (
-        signed.groupBy(*deed)
-        .agg(
-            F.min("source_year").alias("original_year"),
-            F.min_by("id_mutation", F.struct("source_year", "line_id")).alias("original_id"),
-            F.max("source_year").alias("last_year"),
-        )
-        .where(F.col("last_year") > F.col("original_year"))
+    """The transactions that repeat the date, price and parcels of one in an earlier file.
+
+    A digest of the parcels only finds candidates. Each is compared, parcel by parcel, with the
+    earliest that has its digest; those that differ are then compared among themselves.
+    """
+    first = F.min(F.struct("line_id", "sale_date", "valeur_fonciere")).alias("first")
+    parcels = materialize(
+        identified(sale_lines(lines, rules)).groupBy(*TRANSACTION_KEY, "id_parcelle").agg(first)
     )
+    rounds = [materialize(_compare_with_earliest(materialize(_deed_signatures(parcels)), parcels))]
+    while not (differing := rounds[-1].where(~F.col("is_same"))).isEmpty():
+        unmatched = differing.select(*TRANSACTION_KEY, "line_id", *_SIGNATURE)
+        rounds.append(materialize(_compare_with_earliest(unmatched, parcels)))
     return (
-        lookup_join(signed, materialize(originals), deed)
-        .where(F.col("source_year") > F.col("original_year"))
-        .select(*TRANSACTION_KEY, "original_year", "original_id", *deed)
-        .drop("parcel_set")
+        reduce(DataFrame.unionByName, rounds)
+        .where(F.col("is_same") & (F.col("source_year") > F.col("original_year")))
+        .select(*TRANSACTION_KEY, *_ORIGINAL, *_SIGNATURE)
+        .drop("parcel_digest")
     )
 
 
-def _deed_signatures(sales: DataFrame) -> DataFrame:
-    """Date, price and a fixed-size digest of the set of parcels, for transactions with all three.
+def _parcel_digest() -> Column:
+    """An aggregate of fixed size, so the parcels of an estate are neither gathered nor sorted."""
+    return F.bit_xor(F.when(F.col("id_parcelle").isNotNull(), F.xxhash64("id_parcelle")))
 
-    The digest is the exclusive-or of 180 bits of each parcel's SHA-256, so the parcels of an
-    estate need neither be gathered nor sorted.
-    """
-    first = F.struct("line_id", "sale_date", "valeur_fonciere")
-    words = [F.conv(F.substring("digest", at, 15), 16, 10).cast("bigint") for at in (1, 16, 31)]
+
+def _deed_signatures(parcels: DataFrame) -> DataFrame:
+    """The first line_id and the signature of the transactions with a date, a price and a parcel."""
     return (
-        identified(sales)
-        .groupBy(*TRANSACTION_KEY, "id_parcelle")
-        .agg(F.min(first).alias("first"))
-        .withColumn("digest", F.sha2("id_parcelle", 256))
-        .groupBy(*TRANSACTION_KEY)
+        parcels.groupBy(*TRANSACTION_KEY)
         .agg(
             F.min("first").alias("first"),
             F.count("id_parcelle").alias("n_parcels"),
-            F.array(*map(F.bit_xor, words)).alias("parcel_set"),
+            _parcel_digest().alias("parcel_digest"),
         )
-        .select(*TRANSACTION_KEY, "first.*", "n_parcels", "parcel_set")
+        .select(*TRANSACTION_KEY, "first.*", "n_parcels", "parcel_digest")
         .where(F.col("n_parcels") > 0)
         .dropna(subset=["sale_date", "valeur_fonciere"])
     )
+
+
+def _compare_with_earliest(signed: DataFrame, parcels: DataFrame) -> DataFrame:
+    """For signatures that span several years: each deed's original, and whether it `is_same`."""
+    originals = (
+        signed.groupBy(*_SIGNATURE)
+        .agg(
+            F.min("source_year").alias("original_year"),
+            F.min_by("id_mutation", F.struct("source_year", "line_id")).alias("original_id"),
+            F.max("source_year").alias("last_year"),
+        )
+        .where(F.col("last_year") > F.col("original_year"))
+    )
+    candidates = materialize(lookup_join(signed, materialize(originals), _SIGNATURE))
+    claimed = materialize(
+        lookup_join(
+            parcels.drop("first"), candidates.select(*TRANSACTION_KEY, *_ORIGINAL), TRANSACTION_KEY
+        )
+    )
+    as_original = claimed.select(*TRANSACTION_KEY, "id_parcelle").toDF(*_ORIGINAL, "id_parcelle")
+    n_shared = (
+        lookup_join(claimed, as_original, as_original.columns, "left_semi")
+        .groupBy(*TRANSACTION_KEY)
+        .count()
+    )
+    is_same = F.col("count").eqNullSafe(F.col("n_parcels"))
+    return candidates.join(n_shared, TRANSACTION_KEY, "left").withColumn("is_same", is_same)
