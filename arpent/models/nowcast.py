@@ -8,12 +8,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.functions.dates import period_label, sale_date, utc_date
+from arpent.functions.dates import period_label, utc_date
 from arpent.models.forecast import seasonal_profile
 from arpent.operators.order_statistics import median, summarise
 from arpent.operators.scratch import materialize
 from arpent.plans.areas import by_level
 from arpent.plans.calendar import for_each
+from arpent.plans.lines import sale_lines
 from arpent.plans.transactions import reportable_sales
 from arpent.rules import DEFAULT_RULES, DEPARTEMENT, NATION, Rules
 from arpent.schema import AREA
@@ -21,6 +22,8 @@ from arpent.schema import AREA
 _LEVELS = (DEPARTEMENT, NATION)
 _SERIES = [*AREA, "code_type_local"]
 
+# The share of the rows that counts as nearly all of them.
+_BULK = 0.99
 # Last year's level counts as much as this many complete months of the running year.
 _PRIOR_MONTHS = 2
 # The year's median so far counts as much as this many of the month's own sales.
@@ -34,11 +37,12 @@ def nowcast_recent_months(
     as_of: date | None = None,
     n_months: int = 3,
 ) -> DataFrame:
-    """Final counts and medians of the last `n_months` of the running year, as seen on `as_of`.
+    """Final counts and medians of the last `n_months` of deeds, and of earlier incomplete months.
 
-    Only lines sent by then are used. `as_of` defaults to the day of the latest deed, which on a
-    live feed is about today. Whatever the feed holds beyond it shows in n_latest and
-    median_latest, so a stored feed gives a test of the estimates.
+    Every line received is used. The months end where the bulk of the sale dates does, and delays
+    are reckoned up to where the bulk of the sending dates does, so stray dates move neither. For a
+    back-test, `as_of` sets both and leaves out the lines sent later; they then still show in
+    n_latest and median_latest.
 
     The delays seen so far give each month's `completeness`. The missing part is filled from the
     series' level and the seasons of the loaded `lines` (the Bornhuetter-Ferguson method), which
@@ -46,28 +50,31 @@ def nowcast_recent_months(
     """
     sent = feed.withColumn("sent_on", utc_date(F.col("sent_at")))
     distinct = materialize(sent.dropDuplicates(["line_id"]))
-    as_of = as_of or _latest_deed(distinct) or date(max(rules.years) + 1, 1, 1)
-    running = replace(rules, years=(as_of.year,))
-    columns = ["code_departement", "sale_date", "sent_on"]
-    received = reportable_sales(distinct.where(F.col("sent_on") <= as_of), columns, running)
-    latest = reportable_sales(distinct, ["code_departement"], running)
-    earlier = lines.where(F.col("source_year") < as_of.year)
+    in_hand = distinct.where(F.col("sent_on") <= as_of) if as_of else distinct
+    last_deed, as_of = (as_of, as_of) if as_of else _ends_of_bulk(distinct, rules)
+    running = replace(rules, years=(last_deed.year,))
+    received = reportable_sales(in_hand, ["code_departement", "sale_date", "sent_on"], running)
+    latest = received
+    if in_hand is not distinct:
+        latest = reportable_sales(distinct, ["code_departement"], running)
+    earlier = lines.where(F.col("source_year") < last_deed.year)
     history = reportable_sales(earlier, ["code_departement"], rules)
-    last_year = history.where(F.col("source_year") == min(max(rules.years), as_of.year - 1))
+    last_year = history.where(F.col("source_year") == min(max(rules.years), last_deed.year - 1))
 
     series = _measure(received, "so_far").join(_measure(last_year, "last_year"), _SERIES, "full")
     monthly = [*_SERIES, "sale_month"]
     grid = (
-        for_each(series, source_year=[as_of.year], sale_month=range(1, as_of.month + 1))
+        for_each(series, source_year=[last_deed.year], sale_month=range(1, last_deed.month + 1))
         .join(_measure(received, "received", "sale_month"), monthly, "left")
         .join(_measure(latest, "latest", "sale_month"), monthly, "left")
         .fillna(0, ["n_received", "n_latest", "n_last_year"])
-        .withColumn("completeness", _of_month(month_completeness(received, as_of)))
+        .withColumn("completeness", _of_month(month_completeness(received, last_deed.year, as_of)))
         .withColumn("season", _of_month(seasonal_profile(history)))
     )
+    is_recent = F.col("sale_month") > last_deed.month - n_months
     return (
         _with_estimates(grid)
-        .where(F.col("sale_month") > as_of.month - n_months)
+        .where(is_recent | (F.col("completeness") < _BULK))
         .select(
             F.lit(as_of).alias("as_of"),
             period_label(),
@@ -78,16 +85,17 @@ def nowcast_recent_months(
     )
 
 
-def month_completeness(received: DataFrame, as_of: date) -> list[float]:
+def month_completeness(received: DataFrame, year: int, as_of: date) -> list[float]:
     """For each month of the year, the expected share of its deeds that were sent by `as_of`.
 
     Long delays can only be seen on old deeds. The reverse-time hazard estimator (Lawless, 1994)
     corrects for that: each delay is weighed among the deeds old enough to show it.
     """
-    days = pd.date_range(date(as_of.year, 1, 1), date(as_of.year, 12, 31))
-    dated = received.where(F.col("sale_date").between(days[0].date(), F.col("sent_on")))
-    spans = F.array(F.datediff("sent_on", "sale_date"), F.datediff(F.lit(as_of), "sale_date"))
-    counts = np.zeros((2, len(days)))
+    days = pd.date_range(date(year, 1, 1), date(year, 12, 31))
+    sent_on = F.least("sent_on", F.lit(as_of))
+    dated = received.where(F.col("sale_date").between(days[0].date(), sent_on))
+    spans = F.array(F.datediff(sent_on, "sale_date"), F.datediff(F.lit(as_of), "sale_date"))
+    counts = np.zeros((2, len(days) + (as_of - days[0].date()).days))
     for kind, span, n in dated.select(F.posexplode(spans)).groupBy("pos", "col").count().collect():
         counts[kind, span] = n
 
@@ -102,9 +110,17 @@ def month_completeness(received: DataFrame, as_of: date) -> list[float]:
     return share.groupby(days.month).mean().tolist()
 
 
-def _latest_deed(lines: DataFrame) -> date | None:
-    signed_on = sale_date(F.col("date_mutation"))
-    return lines.where(signed_on <= F.col("sent_on")).agg(F.max(signed_on)).first()[0]
+def _ends_of_bulk(lines: DataFrame, rules: Rules) -> tuple[date, date]:
+    """The days by which nearly all sales had been signed, and sent."""
+
+    def end_of(day: str) -> Column:
+        # The aggregate keeps a count for each distinct day, not the rows.
+        number = F.expr(f"percentile_disc({_BULK}) WITHIN GROUP (ORDER BY unix_date({day}))")
+        without_sales = F.lit(date(max(rules.years) + 1, 1, 1))
+        return F.coalesce(F.date_from_unix_date(number.cast("int")), without_sales)
+
+    sales = sale_lines(lines, rules).where(F.col("sale_date") <= F.col("sent_on"))
+    return tuple(sales.agg(end_of("sale_date"), end_of("sent_on")).first())
 
 
 def _measure(sales: DataFrame, name: str, *keys: str) -> DataFrame:

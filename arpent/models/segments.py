@@ -1,7 +1,6 @@
 """Clustering communes into kinds of housing market."""
 
-from itertools import count
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from arpent.rules import FLAT, HOMES
 # any cluster; there is one point per commune, however many sales there are.
 _POINT_PARTITIONS = 4
 _MAX_ITERATIONS = 300
+_AT_REST = 1e-4
 
 
 def commune_segments(sales: DataFrame, n_segments: int = 5, min_sales: int = 5) -> DataFrame:
@@ -33,21 +33,44 @@ def commune_segments(sales: DataFrame, n_segments: int = 5, min_sales: int = 5)
     if k < 2:
         return markets.withColumn("segment", F.lit(1))
 
-    points = (
-        markets.withColumn("features", array_to_vector(_standardised(markets, axes)))
-        .repartition(_POINT_PARTITIONS, "code_commune")
-        .sortWithinPartitions("code_commune")
+    points = markets.withColumn("point", _standardised(markets, axes))
+    laid_out = points.repartition(_POINT_PARTITIONS, "code_commune")
+    model = KMeans(k=k, seed=0, maxIter=_MAX_ITERATIONS, initSteps=3).fit(
+        laid_out.sortWithinPartitions("code_commune").withColumn(
+            "features", array_to_vector(F.col("point"))
+        )
     )
-    # Now and then a start ends with an empty cluster; the next seed is tried then.
-    for seed in count():
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, initSteps=3).fit(points)
-        clustered = model.transform(points)
-        prices = clustered.groupBy("prediction").agg(F.avg(axes[0]).alias("price")).collect()
-        if len(prices) == k:
+    centres = settle_centres(points, [centre.tolist() for centre in model.clusterCenters()], k)
+    # The first axis is the price, so sorting the centres numbers them from the cheapest.
+    return points.select(*markets.columns, _nearest(sorted(centres))["number"].alias("segment"))
+
+
+def settle_centres(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
+    """Move the centres to the means of their `point`s until they rest and `k` have points.
+
+    A centre without points is reseeded at the point that lies farthest from all others. There must
+    be at least `k` distinct points.
+    """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0]))))
+    for _ in range(_MAX_ITERATIONS):
+        clusters = points.groupBy(_nearest(centres)["number"]).agg(mean).collect()
+        earlier, centres = centres, [centre for _, centre in sorted(clusters)]
+        if len(centres) < k:
+            remoteness = F.struct(_nearest(centres)["distance"], "point")
+            centres.append(points.agg(F.max(remoteness)["point"]).first()[0])
+        elif np.allclose(centres, earlier, rtol=0, atol=_AT_REST):
             break
-    cheapest_first = [cluster for _, cluster in sorted((r.price, r.prediction) for r in prices)]
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return clustered.select(*markets.columns, segment.alias("segment"))
+    return centres
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` from a row's point to the nearest centre, and its `number` from 1."""
+
+    def option(number: int, centre: list[float]) -> Column:
+        squared = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        return F.struct(squared.alias("distance"), F.lit(number).alias("number"))
+
+    return F.array_min(F.array(*(option(*pair) for pair in enumerate(centres, start=1))))
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> Column:

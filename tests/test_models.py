@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from arpent import reportable_sales
+from arpent import Rules, reportable_sales
 from arpent.models.forecast import sale_count_forecast
 from arpent.models.imputation import impute_built_area
 from arpent.models.indices import repeat_sales_index
 from arpent.models.nowcast import nowcast_recent_months
-from arpent.models.segments import commune_segments
+from arpent.models.segments import commune_segments, settle_centres
 from arpent.models.suspect_prices import non_market_sale_scores
 from arpent.models.valuation import VALUATION_COLUMNS, value_latest_year
 from arpent.queries import models, sql
@@ -211,7 +211,27 @@ def test_nowcast_recovers_a_steady_market_with_known_delays(spark):
 
 
 def test_nowcast_is_closer_to_the_outcome_than_what_had_arrived(spark, sample_dir):
-    rows = models.nowcast_recent_months(spark, sample_dir).toPandas()
+    feed, lines = read_table(spark, sample_dir, "line_feed"), read_lines(spark, sample_dir)
+    rows = nowcast_recent_months(feed, lines, as_of=date(2023, 9, 30)).toPandas()
     totals = rows.query("echelle_geo == 'nation'").filter(like="n_").sum()
     missing = totals["n_latest"] - totals["n_received"]
     assert abs(totals["n_estimated"] - totals["n_latest"]) < missing / 2
+
+
+def test_nowcast_uses_every_line_and_a_stray_date_moves_no_month(spark, sample_dir):
+    feed, lines = read_table(spark, sample_dir, "line_feed"), read_lines(spark, sample_dir)
+    sent_at = datetime(2031, 1, 1, tzinfo=UTC)
+    stray = {"line_id": -1, "source_year": 2023, "date_mutation": "2023-12-29", "sent_at": sent_at}
+    feed = feed.union(table(spark, TABLES["line_feed"], numbered([stray])))
+    rows = nowcast_recent_months(feed, lines).toPandas()
+    assert rows["annee_mois"].max() == "2023-09" and rows["as_of"].max().year == 2023
+    assert (rows["n_estimated"] >= rows["n_received"]).all()
+    in_hand = reportable_sales(feed.dropDuplicates(["line_id"]), [], Rules(years=(2023,)))
+    september = rows.query("echelle_geo == 'nation' and annee_mois == '2023-09'")
+    assert september["n_received"].sum() == in_hand.where("sale_month = 9").count()
+
+
+def test_an_empty_cluster_is_reseeded_at_the_farthest_point(spark):
+    values = [0.0, 1.0, 10.0, 11.0, 30.0]
+    points = small_table(spark, {"point": "array<double>"}, [([value],) for value in values])
+    assert sorted(settle_centres(points, [[0.5], [17.0], [99.0]], 3)) == [[0.5], [10.5], [30.0]]
