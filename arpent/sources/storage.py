@@ -45,6 +45,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this, which must exist, is a folder."""
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def glob(self, pattern: str) -> list["Location"]:
         """The entries below this folder that match a pattern."""
         matches = self._fs.globStatus((self / pattern)._path) or []
@@ -84,7 +88,8 @@ class Location:
                     self._hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
 
     def move_to(self, target: "Location") -> None:
-        """Rename this to `target`, taking the place of a file of that name."""
+        """Rename this to `target`, creating its folder or replacing a file of that name."""
+        target.parent.mkdir()
         rename = getattr(self._hadoop.fs, "Options$Rename")
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._path, target._path, self._array(rename, [rename.OVERWRITE]))

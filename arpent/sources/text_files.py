@@ -1,4 +1,8 @@
-"""Text files in which the order of lines matters, read and written in parallel."""
+"""Text files in which the order of lines matters, read and written in parallel.
+
+Such a file is either a plain file or a folder of parts, each of whole lines. Parts go in the order
+of their names, shorter names first, so that `part-9` comes before `part-10`.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,18 +13,29 @@ from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
 from arpent.sources.storage import Location, OwnFolder
 
-# A split is the stretch of a file that one task reads.
-_SPLIT = ["file_name", "split_start"]
+# A split is the stretch of a file, or of one of its parts, that one task reads.
+_SPLIT = ["file_name", "part", "split_start"]
 LINE_PLACE = [*_SPLIT, "read_order"]
 
 
+def first_line(location: Location) -> str:
+    """The first line of a text file in either layout; empty if there is none."""
+    parts = _parts_in_order(location) if location.is_folder() else [location]
+    return parts[0].first_line() if parts else ""
+
+
 def scan_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
     """The `text` of every line, with the `LINE_PLACE` columns that `number_lines` needs.
 
     Unless `line_end` says otherwise, lines end in a carriage return, a line feed or both.
     """
+    part, uri = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    is_whole_file = part.isin([Location(spark, path).name for path in paths])
     return spark.read.text(list(paths), lineSep=line_end).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.when(is_whole_file, part).otherwise(folder).alias("file_name"),
+        part.alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("text"),
@@ -64,13 +79,12 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_text_files(
+def write_text_folders(
     lines: DataFrame, order: Sequence[Column], folder: Location, headers: Mapping[str, str]
 ) -> None:
-    """Write one file for each entry of `headers`: the header, then its lines in `order`.
+    """Write a new folder of parts for each entry of `headers`: the header, then its lines in order.
 
-    `lines` has the columns file_name and text. They are sorted and written as parts in parallel.
-    The parts are then joined, and a finished file takes the place of an earlier one in one step.
+    `lines` has the columns file_name and text. They are sorted and written in parallel.
     """
     file_no = F.array_position(F.lit(list(headers)), F.col("file_name"))
     ordered = lines.withColumn("file_no", file_no).where("file_no > 0").orderBy("file_no", *order)
@@ -78,15 +92,32 @@ def write_text_files(
         writer = ordered.select("file_no", "text").write.mode("append").partitionBy("file_no")
         writer.text(str(staging), compression="none")
         for number, (name, header) in enumerate(headers.items(), start=1):
-            head, whole = staging / f"header-{number}", staging / f"file-{number}"
-            head.write_text(f"{header}\n")
-            parts = staging.glob(f"file_no={number}/part-*")
-            whole.write_parts([head, *sorted(parts, key=lambda p: int(p.name.split("-")[1]))])
+            parts = staging / f"file_no={number}"
+            (parts / "header").write_text(f"{header}\n")
+            parts.move_to(folder / name)
+
+
+def write_text_files(
+    lines: DataFrame, order: Sequence[Column], folder: Location, headers: Mapping[str, str]
+) -> None:
+    """Like `write_text_folders`, but the parts are joined, for outputs that must be one file each.
+
+    A finished file takes the place of an earlier one in one step.
+    """
+    with OwnFolder(folder, "_whole") as staging:
+        write_text_folders(lines, order, staging / "parts", headers)
+        for name in headers:
+            whole = staging / "joined"
+            whole.write_parts(_parts_in_order(staging / "parts" / name))
             whole.move_to(folder / name)
 
 
+def _parts_in_order(folder: Location) -> list[Location]:
+    return sorted(folder.glob("[!_.]*"), key=lambda part: (len(part.name), part.name))
+
+
 def _in_earlier_splits(total: str) -> Column:
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "split_start")
     return F.sum(total).over(in_file) - F.col(total)
 
 

@@ -2,6 +2,7 @@
 
 One physical line is one record, so a quote left open spoils its own record and no other, and
 files can be split anywhere for reading. Columns go by header name and may move from year to year.
+A year's file may also be a folder of ordered parts, the first of which starts with the header.
 """
 
 import csv
@@ -23,7 +24,13 @@ from arpent.functions.csv import (
 from arpent.functions.geo import section_code
 from arpent.schema import CORE_COLUMNS
 from arpent.sources.storage import Location
-from arpent.sources.text_files import LINE_PLACE, number_lines, scan_lines, write_text_files
+from arpent.sources.text_files import (
+    LINE_PLACE,
+    first_line,
+    number_lines,
+    scan_lines,
+    write_text_folders,
+)
 
 ACCEPTED, BLANK, REJECTED = "accepted", "blank", "rejected"
 
@@ -76,7 +83,7 @@ def find_yearly_files(spark: SparkSession, folder: str, years: Sequence[int]) ->
         if not location.exists():
             faults.append(f"{location} does not exist")
             continue
-        file = YearlyFile(year, str(location), location.first_line())
+        file = YearlyFile(year, str(location), first_line(location))
         if missing := [name for name in CORE_COLUMNS if name not in file.columns]:
             faults.append(f"{location} lacks the columns {', '.join(missing)}")
         files.append(file)
@@ -112,7 +119,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def unpack_delivery(
     files: DataFrame, records: DataFrame, folder: str, years: Sequence[int]
 ) -> None:
-    """Restore the yearly files from a delivery that came as tables of headers and raw records."""
+    """Restore the yearly files, as folders of parts, from tables of headers and raw records."""
 
     def on_one_line(column: str) -> Column:
         return F.translate(column, "\r\n", "  ").alias("text")
@@ -121,7 +128,8 @@ def unpack_delivery(
     headers = dict(wanted.select("file_name", on_one_line("header_text")).collect())
     if headers:
         lines = records.select("file_name", "record_id", on_one_line("raw_text"))
-        write_text_files(lines, [F.col("record_id")], Location(files.sparkSession, folder), headers)
+        target = Location(files.sparkSession, folder)
+        write_text_folders(lines, [F.col("record_id")], target, headers)
 
 
 def _core_fields(lines: DataFrame, files: Sequence[YearlyFile]) -> DataFrame:

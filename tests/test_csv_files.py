@@ -12,8 +12,9 @@ from arpent.jobs.ingest import FileCounts, ingest_yearly_files, loaded_lines, re
 from arpent.jobs.reporting import yearly_files_to_report
 from arpent.sources.report_csv import read_report_csv, write_report_csv, write_report_parts
 from arpent.sources.storage import Location
+from arpent.sources.tables import TABLES, small_table
 from arpent.sources.text_files import read_csv_records, write_text_files
-from arpent.sources.yearly_files import accepted_lines, read_yearly_files
+from arpent.sources.yearly_files import accepted_lines, read_yearly_files, unpack_delivery
 from tests.examples import REPORT_FILE, YEARLY_FILE, lines_of
 from tests.support import as_if_huge, assert_same_rows, data_files, settings
 
@@ -61,6 +62,33 @@ def test_line_numbers_follow_file_order_across_many_splits(spark, tmp_path):
     assert_same_rows(lines.select("source_year", "line_no", "id_mutation"), expected)
 
 
+def test_a_folder_of_parts_is_numbered_like_one_file(spark, tmp_path):
+    records = [f"{n},{'x' * (n % 37)}" if n % 50 else "" for n in range(2, 600)]
+    write_year(tmp_path, 2019, *records)
+    (folder := tmp_path / "full_2020.csv").mkdir()
+    (folder / "_SUCCESS").touch()
+    for number in range(12):
+        part = [HEADER, *records][50 * number : 50 * (number + 1)]
+        (folder / f"part-{number}").write_text("".join(f"{line}\n" for line in part))
+    with tiny_splits(spark, 512):
+        lines = accepted_lines(read_yearly_files(spark, str(tmp_path), [2019, 2020]))
+    expected = [(year, n, str(n)) for year in (2019, 2020) for n in range(2, 600) if n % 50]
+    assert_same_rows(lines.select("source_year", "line_no", "id_mutation"), expected)
+
+
+def test_a_delivery_is_unpacked_without_joining_its_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "write_parts")
+    headers = [(f"full_{year}.csv", HEADER) for year in (2019, 2020)]
+    records = [(10 * n, "full_2020.csv", f"{n},x") for n in range(499, 1, -1)]
+    tables = [("csv_files", headers), ("csv_records", records)]
+    with as_if_huge(spark):
+        delivery = [small_table(spark, TABLES[name], rows) for name, rows in tables]
+        unpack_delivery(*delivery, str(tmp_path), [2019, 2020])
+    assert len(list(tmp_path.glob("full_2020.csv/part-*"))) > 1
+    lines = accepted_lines(read_yearly_files(spark, str(tmp_path), [2019, 2020]))
+    assert_same_rows(lines.select("line_no", "id_mutation"), [(n, str(n)) for n in range(2, 500)])
+
+
 def test_each_bad_record_gets_its_first_reason_and_spares_its_neighbours(spark, tmp_path):
     bad = {
         HEADER: "repeated_header",
