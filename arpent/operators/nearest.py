@@ -2,8 +2,12 @@
 
 Joining each point to everything within the full distance would be quadratic in a city. Instead
 the search starts at a radius that suits the densest places and widens step by step, and a point
-leaves it as soon as it has enough neighbours. A point thus only meets many others at a radius
-where it has few. Points that share a position ask once a day and offer at most k at a time.
+leaves it as soon as it has enough neighbours. Points that share a position ask once a day and offer
+at most k at a time.
+
+Many points may still reach a whole crowd at once. The crowd is then cut into ever smaller boxes,
+each of which shows only its few latest points, and a box is opened only if it could hide a better
+neighbour than those found so far.
 """
 
 import math
@@ -14,20 +18,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.geo import EARTH_RADIUS_M, great_circle_m, unit_vector
-from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join, max_group_rows, salted_join
+from arpent.operators.scratch import materialize, materialize_counted
+from arpent.operators.skew import grid_join, lookup_join, max_group_rows, salted_join
 
 _SITE = ["kind", "longitude", "latitude"]
 _BLOCK = ["kind", "cell", "season"]
+_BOX = ["kind", "box"]
+_AXES = ["x", "y", "z"]
+_OFFER = ["neighbour_day", "neighbour_id", "value"]
 
 _RADIUS_STEP = 4
 _SEASON_DAYS = 128
 # The search starts at the widest radius at which a point shares its block with this few others.
 _UNCROWDED = 16
-# More questions than this from one cell on one day are matched by that day, not by its season.
-_BUSY_DAY = 64
-# Blocks of up to this many points need no such care.
-_HARMLESS_BLOCK = 1000
+# Any number of questions may simply be compared with a block of up to this many offers.
+_FEW_OFFERS = 256
 
 
 class _Step(NamedTuple):
@@ -50,38 +55,34 @@ def nearest_earlier(points: DataFrame, k: int, max_distance_m: int, max_age_days
         id, rank_no, neighbour_id, distance_m (rounded to whole metres) and the neighbour's value.
         Neighbours rank by distance_m, then by latest day, then by lowest id.
     """
-    offers = materialize(_offers(points, k, max_age_days))
+    offers = points.withColumnsRenamed({"id": "neighbour_id", "day": "neighbour_day"})
+    offers = materialize(_latest(offers, _SITE, k, max_age_days))
     questions = materialize(points.groupBy(*_SITE, "day").agg(F.min("id").alias("question")))
     *inner_steps, last_step = _search_steps(questions, max_distance_m)
 
     answers, pending = [], questions
     for step in inner_steps:
-        found = _nearest_within(pending, offers, step, k)
+        found = _nearest_within(pending, offers, step, k, max_age_days)
         answers.append(materialize(found.where(F.size("neighbours") == k)))
         pending = materialize(pending.join(answers[-1], "question", "left_anti"))
-    answers.append(_nearest_within(pending, offers, last_step, k))
+    answers.append(_nearest_within(pending, offers, last_step, k, max_age_days))
 
     answered = questions.join(reduce(DataFrame.unionByName, answers), "question")
     asking = points.select("id", *_SITE, "day")
     return salted_join(asking, answered, [*_SITE, "day"]).select("id", F.inline("neighbours"))
 
 
-def _offers(points: DataFrame, k: int, max_age_days: int) -> DataFrame:
-    """Points with the last day on which they can be a neighbour.
+def _latest(offers: DataFrame, keys: list[str], k: int, max_age_days: int) -> DataFrame:
+    """The offers that are ever among the `k` latest of their key, with the `last_day` of that.
 
-    That is when they grow too old or, if sooner, when k better ones stand at the same position.
+    That is when they grow too old or, if sooner, when `k` better ones have come.
     """
-    same_day = Window.partitionBy(*_SITE, "day").orderBy("id")
-    worst_first = Window.partitionBy(*_SITE).orderBy("day", F.desc("id"))
-    last_day = F.least(F.col("day") + max_age_days, F.lead("day", k).over(worst_first))
-    best = points.withColumn("place", F.row_number().over(same_day)).where(F.col("place") <= k)
-    return best.select(
-        *_SITE,
-        F.col("id").alias("neighbour_id"),
-        F.col("day").alias("neighbour_day"),
-        last_day.alias("last_day"),
-        "value",
-    )
+    same_day = Window.partitionBy(*keys, "neighbour_day").orderBy("neighbour_id")
+    worst_first = Window.partitionBy(*keys).orderBy("neighbour_day", F.desc("neighbour_id"))
+    displaced = F.lead("neighbour_day", k).over(worst_first)
+    best = offers.withColumn("place", F.row_number().over(same_day)).where(F.col("place") <= k)
+    last_day = F.least(F.col("neighbour_day") + max_age_days, displaced)
+    return best.withColumn("last_day", last_day).drop("place")
 
 
 def _search_steps(questions: DataFrame, max_distance_m: int) -> list[_Step]:
@@ -102,7 +103,9 @@ def _search_steps(questions: DataFrame, max_distance_m: int) -> list[_Step]:
     return steps[start:] or [_Step(max_distance_m, 0, 0)]
 
 
-def _nearest_within(questions: DataFrame, offers: DataFrame, step: _Step, k: int) -> DataFrame:
+def _nearest_within(
+    questions: DataFrame, offers: DataFrame, step: _Step, k: int, max_age_days: int
+) -> DataFrame:
     """The array of up to k best `neighbours` within the radius of each `question` that has any."""
     radius = step.radius
     vector = unit_vector(F.col("longitude"), F.col("latitude"))
@@ -116,42 +119,125 @@ def _nearest_within(questions: DataFrame, offers: DataFrame, step: _Step, k: int
         .drop("longitude", "latitude")
         .withColumn("season", F.explode(seasons))
     )
-    gaps = [F.col(axis) - F.col(f"to_{axis}") for axis in vector]
-    squared_chord = sum(gap * gap for gap in gaps)
-    best_first = Window.partitionBy("question").orderBy(
-        "distance_m", F.desc("neighbour_day"), "neighbour_id"
-    )
+    if step.largest_block**2 <= max_group_rows(asking.sparkSession):
+        pairs = _within(offered.join(asking, _BLOCK).where(_stands()), radius)
+    else:
+        pairs = _pairs_among_crowds(asking, offered, radius, k, max_age_days)
     neighbour = F.struct("rank_no", "neighbour_id", "distance_m", "value")
+    return _best(pairs, k).groupBy("question").agg(F.collect_list(neighbour).alias("neighbours"))
+
+
+def _pairs_among_crowds(
+    asking: DataFrame, offered: DataFrame, radius: int, k: int, max_age_days: int
+) -> DataFrame:
+    """All pairs of the blocks that have few, and only the best pairs of the others."""
+    n_offers = offered.groupBy(*_BLOCK).agg(F.count("*").alias("n_offers"))
+    n_pairs = F.col("count").cast("double") * F.col("n_offers")
+    crowded, n_crowded = materialize_counted(
+        n_offers.where(F.col("n_offers") > _FEW_OFFERS)
+        .join(asking.groupBy(*_BLOCK).count(), _BLOCK)
+        .where(n_pairs > max_group_rows(asking.sparkSession))
+        .select(*_BLOCK, F.xxhash64(*_BLOCK).alias("box"))
+    )
+    quiet = lookup_join(asking, crowded, _BLOCK, "left_anti") if n_crowded else asking
+    pairs = _within(grid_join(quiet, offered, _BLOCK).where(_stands()), radius)
+    if not n_crowded:
+        return pairs
+    in_crowds = (lookup_join(side, crowded, _BLOCK) for side in (asking, offered))
+    return pairs.union(_search_boxes(*in_crowds, radius, k, max_age_days))
+
+
+def _search_boxes(
+    asking: DataFrame, offered: DataFrame, radius: int, k: int, max_age_days: int
+) -> DataFrame:
+    """The `k` best pairs of each question with the offers of its `box`, by branch and bound."""
+    # A question's `reach` is the distance of its k-th neighbour so far.
+    columns, side, found = ["question", "day", "reach", *_AXES, *_BOX], 2.0 * radius + 1, []
+    gaps = (
+        F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0))
+        for a in _AXES
+    )
+    to_part = _metres(list(gaps))
+    frontier = asking.withColumn("reach", F.lit(radius))
+    while True:
+        frontier, n_open = materialize_counted(frontier.select(*columns))
+        if not n_open:
+            return found[0]
+        side /= _RADIUS_STEP
+        corner = [F.rint(F.col(f"to_{axis}") * (EARTH_RADIUS_M / side)) for axis in _AXES]
+        asked = materialize(frontier.select(*_BOX, "day").distinct())
+        inside = lookup_join(offered, asked, _BOX, "left_semi")
+        offered = materialize(inside.withColumn("part", F.xxhash64("box", *corner)))
+        parts = materialize(_parts_by_day(offered, asked, k + 1, max_age_days))
+        met = lookup_join(frontier, parts, [*_BOX, "day"]).where(to_part <= F.col("reach"))
+        shown = _within(met.select("question", *_AXES, F.inline("shown")), radius)
+        best = materialize(_best(reduce(DataFrame.union, found, shown), k).distinct())
+
+        # What a part hides is no nearer than its bounds, and ranks after all that it shows.
+        to_beat = best.where(F.col("rank_no") == k).select(
+            "question", _ranking(F.col("distance_m"), _tie_break()).alias("to_beat")
+        )
+        is_promising = _ranking(to_part, F.col("last_shown")) < F.col("to_beat")
+        frontier = (
+            met.where(F.size("shown") > k)
+            .join(to_beat, "question", "left")
+            .where(F.col("to_beat").isNull() | is_promising)
+            .withColumns({"box": F.col("part"), "reach": F.least("reach", "to_beat.distance")})
+        )
+        offered, found = offered.withColumn("box", F.col("part")), [best.drop("rank_no")]
+
+
+def _parts_by_day(
+    offered: DataFrame, asked: DataFrame, n_shown: int, max_age_days: int
+) -> DataFrame:
+    """For each `part` of a box and day asked: its bounds, and the latest offers that it shows."""
+    keys, position = [*_BOX, "part"], [f"to_{axis}" for axis in _AXES]
+    bounds = offered.groupBy(*keys).agg(
+        *[F.min(f"to_{axis}").alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(f"to_{axis}").alias(f"high_{axis}") for axis in _AXES],
+    )
     return (
-        _join_in_time(asking, offered, step)
-        .where(squared_chord < (2 * math.sin((radius + 0.5) / (2 * EARTH_RADIUS_M))) ** 2)
-        .withColumn("distance_m", F.rint(great_circle_m(squared_chord)).cast("int"))
-        .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= k)
-        .groupBy("question")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
+        _latest(offered, keys, n_shown, max_age_days)
+        .join(asked, _BOX)
+        .where(_stands())
+        .groupBy(*keys, "day")
+        .agg(
+            F.collect_list(F.struct(*_OFFER, *position)).alias("shown"),
+            F.max(_tie_break()).alias("last_shown"),
+        )
+        .join(bounds, keys)
     )
 
 
-def _join_in_time(asking: DataFrame, offered: DataFrame, step: _Step) -> DataFrame:
-    """Pair each question with the offers of its block that stand on its day.
+def _stands() -> Column:
+    return (F.col("neighbour_day") < F.col("day")) & (F.col("day") <= F.col("last_day"))
 
-    Points of the same day never answer each other, so a crowd of them stays in the search to the
-    end. Joined by season they would all be compared; busy days are therefore joined on their own.
-    """
-    stands = (F.col("neighbour_day") < F.col("day")) & (F.col("day") <= F.col("last_day"))
-    if step.largest_block <= min(_HARMLESS_BLOCK, max_group_rows(asking.sparkSession)):
-        return offered.join(asking, _BLOCK).where(stands)
-
-    block_day = [*_BLOCK, "day"]
-    counts = asking.groupBy(*block_day).count()
-    busy = materialize(counts.where(F.col("count") > _BUSY_DAY).drop("count"))
-    if busy.isEmpty():
-        return salted_join(offered, asking, _BLOCK).where(stands)
-    quiet = lookup_join(asking, busy, block_day, "left_anti")
-    offered_by_day = lookup_join(offered, busy, _BLOCK).where(stands)
-    by_season = salted_join(offered, quiet, _BLOCK).where(stands)
-    return by_season.unionByName(salted_join(offered_by_day, asking, block_day))
+
+def _metres(gaps: list[Column]) -> Column:
+    return F.rint(great_circle_m(sum(gap * gap for gap in gaps))).cast("int")
+
+
+def _within(pairs: DataFrame, radius: int) -> DataFrame:
+    """The `question`, the offer and the `distance_m` of the pairs that are near enough."""
+    distance = _metres([F.col(axis) - F.col(f"to_{axis}") for axis in _AXES])
+    measured = pairs.select("question", *_OFFER, distance.alias("distance_m"))
+    return measured.where(F.col("distance_m") <= radius)
+
+
+def _tie_break() -> Column:
+    return F.struct((-F.col("neighbour_day")).alias("age"), "neighbour_id")
+
+
+def _ranking(distance: Column, tie_break: Column) -> Column:
+    return F.struct(distance.alias("distance"), tie_break.alias("tie_break"))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """The `k` best pairs of each question with their `rank_no`, which repeated pairs share."""
+    best_first = Window.partitionBy("question").orderBy(
+        "distance_m", F.desc("neighbour_day"), "neighbour_id"
+    )
+    return pairs.withColumn("rank_no", F.dense_rank().over(best_first)).where(F.col("rank_no") <= k)
 
 
 def _season(day: Column) -> Column:

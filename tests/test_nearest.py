@@ -2,9 +2,10 @@ import math
 import random
 from collections import namedtuple
 
+from arpent.operators import nearest
 from arpent.operators.nearest import nearest_earlier
 from arpent.sources.tables import small_table
-from tests.support import as_if_huge, assert_same_rows
+from tests.support import as_if_huge, assert_same_rows, record_calls
 
 COLUMNS = {
     "id": "bigint",
@@ -69,3 +70,17 @@ def test_crowds_at_one_position_in_one_street_and_on_one_day(spark):
     )
     with as_if_huge(spark, max_group_rows=100):
         check(spark, points)
+
+
+def test_two_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared = record_calls(monkeypatch, nearest, "_within")
+
+    def n_pairs(n_each: int) -> int:
+        compared.clear()
+        crowds = (n_each, 2.35, 48.85, 0.0003, [500]), (n_each, 2.358, 48.85, 0.0003, [501])
+        check(spark, [point._replace(kind=1) for point in scatter(*crowds)])
+        return sum(pairs.count() for pairs, _ in compared)
+
+    fewer, more = n_pairs(1000), n_pairs(2000)
+    assert more < 2.7 * fewer
+    assert more < 2000**2 / 8
