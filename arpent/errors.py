@@ -1,4 +1,4 @@
-"""Faults in the input that stop a job before it writes anything."""
+"""Faults that stop a job rather than let it give a wrong or partial result."""
 
 
 class InputError(ValueError):
@@ -13,5 +13,13 @@ class UnreadableMonthError(InputError):
     """A strict run met a sale whose month cannot be read."""
 
 
+class RulesMismatchError(InputError):
+    """A stored table was made under other rules than those of this run."""
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A change to a stored table was stopped, and must be finished before the table is read."""
+
+
 class CapacityError(RuntimeError):
     """A size limit of the session is too low for this input; the message names the setting."""

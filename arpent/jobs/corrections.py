@@ -18,6 +18,7 @@ from arpent.plans.report import market_report, period_report
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.schema import ddl, report_columns
 from arpent.sources.partitioned_table import PartitionedTable
+from arpent.sources.saved_rules import SavedRules
 from arpent.sources.tables import TABLES
 
 log = logging.getLogger(__name__)
@@ -42,23 +43,23 @@ class LineStore:
 
     @scratch_scope()
     def merge(self, corrections: DataFrame, report: "ReportStore | None" = None) -> list[int]:
-        """Apply a batch of corrections and return the years that were rewritten for it.
+        """Apply a batch of corrections and return the years that it changed.
 
-        The `report` of these lines, if given, is refreshed along with them. After a stop at any
-        point, call this again with the same batch.
+        Only the files that hold a corrected line are rewritten. The `report` of these lines, if
+        given, is refreshed along with them. After a stop, call this again with the same batch.
         """
         self.table.recover()
         winners = materialize(self._log_and_resolve(corrections))
         stored = self.table.read()
         if report is not None:
             report.refresh(stored, winners)
-        old_years = stored.join(winners, "line_id", "left_semi").select("source_year")
-        touched = old_years.union(upserted_lines(winners).select("source_year")).distinct()
-        years = sorted(row.source_year for row in touched.collect())
+        files = self.table.files_with(winners.select("line_id"))
+        new_years = upserted_lines(winners).select("source_year").distinct().collect()
+        years = sorted({year for year, *_ in (*files, *new_years)})
         if years:
-            affected = stored.where(F.col("source_year").isin(years))
-            self.table.rewrite(apply_corrections(affected, winners), years)
-        log.info("corrections rewrote the lines of %s", years)
+            corrected = apply_corrections(self.table.read_files(files), winners)
+            self.table.replace_files(files, corrected)
+        log.info("corrections rewrote %d files of %s", len(files), years)
         return years
 
     def read(self) -> DataFrame:
@@ -74,12 +75,16 @@ class LineStore:
 
 
 class ReportStore:
-    """The market report, partitioned by month so that single periods can be rebuilt."""
+    """The market report, partitioned by month so that single periods can be rebuilt.
+
+    It keeps the rules that it was built with, and refuses to be opened with others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.rules = rules
         path = f"{folder}/monthly_report"
         self.table = PartitionedTable(spark, path, report_columns(rules), "annee_mois")
+        self._saved_rules = SavedRules(spark, path, rules)
 
     @scratch_scope()
     def build(self, lines: DataFrame) -> None:
@@ -101,6 +106,7 @@ class ReportStore:
 
     def replace_periods(self, report: DataFrame, periods: Sequence[str]) -> None:
         """Make `report` the whole content of these periods; the others are not written."""
+        self._saved_rules.save()
         self.table.write(report.hint("rebalance", "annee_mois"), periods)
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The choices that define the statistics: which deeds, years, property types and areas count."""
 
+import re
 from dataclasses import dataclass
 
 from arpent.errors import InputError
@@ -35,6 +36,8 @@ class Rules:
         levels: geographic levels to report on.
         min_lines_per_type: a transaction is mixed, and gets no price per square metre, when two
             or more property types each have this many lines. 1 prices single-type sales only.
+        slugs: pairs of a type code and the name that its report columns take instead of the
+            usual one. `type_dictionary` derives such names from the labels in the data.
     """
 
     years: tuple[int, ...] = (2017, 2018, 2019, 2020, 2021, 2022)
@@ -42,6 +45,7 @@ class Rules:
     types: tuple[int, ...] = PREMISES
     levels: tuple[str, ...] = LEVELS
     min_lines_per_type: int = 2
+    slugs: tuple[tuple[int, str], ...] = ()
 
     def __post_init__(self) -> None:
         for name in ("years", "natures", "types", "levels"):
@@ -52,6 +56,9 @@ class Rules:
             raise InputError(f"unknown levels {sorted(unknown)}; choose from {LEVELS}")
         if self.min_lines_per_type < 1:
             raise InputError("min_lines_per_type must be at least 1")
+        names = list(self.type_slugs.values())
+        if len(set(names)) < len(names) or not all(re.fullmatch("[a-z0-9_-]+", n) for n in names):
+            raise InputError(f"types need distinct slugs of a-z, 0-9, - and _, got {names}")
 
     @property
     def periods(self) -> list[str]:
@@ -61,7 +68,8 @@ class Rules:
     @property
     def type_slugs(self) -> dict[int, str]:
         """Column-name slug of each reported type, in the alphabetical order of the columns."""
-        slugs = {code: TYPE_SLUGS.get(code, f"type_{code}") for code in self.types}
+        known = TYPE_SLUGS | dict(self.slugs)
+        slugs = {code: known.get(code, f"type_{code}") for code in self.types}
         return dict(sorted(slugs.items(), key=lambda item: item[1]))
 
 

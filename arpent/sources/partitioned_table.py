@@ -1,4 +1,4 @@
-"""A plain partitioned Parquet table whose partitions are replaced one by one."""
+"""A plain partitioned Parquet table whose partitions or files are replaced one by one."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -6,10 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.errors import UnfinishedWriteError
 from arpent.schema import ddl
 from arpent.sources.storage import Location, OwnFolder
 from arpent.sources.tables import empty_table
 
+# A data file: the value of its partition, and its name.
+DataFile = tuple[int | str, str]
+
 
 class PartitionedTable:
     """The folder `path`, with a subfolder for each value of the column `partition`.
@@ -26,13 +30,20 @@ class PartitionedTable:
         self._journal = self._folder / "_pending.json"
 
     def read(self) -> DataFrame:
-        """The table as it is now; empty if it was never written."""
+        """The table as it is now; empty if it was never written.
+
+        Raises:
+            UnfinishedWriteError: if `replace_files` was stopped and `recover` has not run since.
+        """
+        if self._pending():
+            raise UnfinishedWriteError(f"a change to {self.path} was stopped; run it again")
         if not self._folder.exists():
             return empty_table(self.spark, self.columns)
         return self._scan(self.path)
 
     def write(self, rows: DataFrame, values: Sequence[int | str] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty any others among `values`."""
+        self.recover()
         written = Observation()
         observed = rows.observe(written, F.collect_set(self.partition).alias("values"))
         (
@@ -45,23 +56,52 @@ class PartitionedTable:
             if (stale := self._folder / f"{self.partition}={value}").exists():
                 nothing.write.parquet(str(stale), mode="overwrite")
 
-    def rewrite(self, rows: DataFrame, values: Sequence[int | str]) -> None:
-        """`write` for rows that are computed from this very table.
+    def files_with(self, keys: DataFrame) -> list[DataFile]:
+        """The files with a row that agrees with a row of `keys` in all the columns of that."""
+        if not self._folder.exists():
+            return []
+        rows = self.read().withColumn("_file", F.col("_metadata.file_name"))
+        holders = rows.join(keys, keys.columns, "left_semi").select(self.partition, "_file")
+        return sorted(map(tuple, holders.distinct().collect()))
+
+    def read_files(self, files: Sequence[DataFile]) -> DataFrame:
+        """The rows of some files."""
+        if not files:
+            return empty_table(self.spark, self.columns)
+        return self._scan(*(f"{self.path}/{self._relative(file)}" for file in files))
+
+    def replace_files(self, files: Sequence[DataFile], rows: DataFrame) -> None:
+        """Put `rows`, which may be computed from these very files, in their place.
 
-        A stop between removing a partition and moving its successor in would lose the only copy
-        of its rows. They are therefore staged first, and `recover` can finish from there.
+        The rows are written once, to a staging folder. A journal then names the files to move, so
+        that `recover` can finish after a stop. The old files are kept in `_superseded`, which
+        readers ignore, and are left to a retention policy.
         """
         staged = OwnFolder(self._folder / "_staged", "rows", durable=True)
-        rows.select(*self.columns).write.parquet(str(staged.location), mode="append")
-        self._journal.write_text(json.dumps({"rows": staged.location.name, "values": [*values]}))
+        writer = rows.select(*self.columns).write.partitionBy(self.partition)
+        writer.parquet(str(staged.location), mode="append")
+        pending = {"new": staged.location.name, "old": [self._relative(file) for file in files]}
+        self._journal.write_text(json.dumps(pending))
         self.recover()
         staged.remove()
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was stopped, if there is one. Its copy stays in `_staged`."""
-        if self._journal.exists() and (pending := json.loads(self._journal.first_line())):
-            self.write(self._scan(f"{self.path}/_staged/{pending['rows']}"), pending["values"])
-            self._journal.write_text("{}")
+        """Finish a `replace_files` that was stopped, if there is one."""
+        if not (pending := self._pending()):
+            return
+        for name in pending["old"]:
+            if (old := self._folder / name).exists():
+                old.move_to(self._folder / "_superseded" / name)
+        for new in (self._folder / "_staged" / pending["new"]).glob("*=*/*.parquet"):
+            new.move_to(self._folder / new.parent.name / new.name)
+        self._journal.write_text("{}")
+
+    def _pending(self) -> dict:
+        return json.loads(self._journal.first_line()) if self._journal.exists() else {}
+
+    def _relative(self, file: DataFile) -> str:
+        return f"{self.partition}={file[0]}/{file[1]}"
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.columns)
