@@ -4,12 +4,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arpent.jobs.ingest import FileCounts, quarantine_records
-from arpent.jobs.screening import screen_sale_dates
-from arpent.operators.scratch import scratch_scope
-from arpent.plans.accounting import stage_counts
-from arpent.plans.report import market_report
+from arpent.jobs.screening import screen_reported_years, screen_sale_dates
+from arpent.operators.scratch import materialize, scratch_scope
+from arpent.plans.accounting import count_stages, tallies_with_loose_lines
+from arpent.plans.labelled_report import label_named_report
+from arpent.plans.lines import is_reportable
+from arpent.plans.report import assemble_report, market_report, place_columns, place_counts
+from arpent.plans.transactions import identified, priced_transactions, with_unit_price
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.sources.report_csv import write_report_csv, write_report_parts
 from arpent.sources.storage import Location
@@ -17,6 +21,8 @@ from arpent.sources.yearly_files import accepted_lines, read_yearly_files
 
 log = logging.getLogger(__name__)
 
+_DEED_FIGURES = ["id_mutation", "n_lines", "is_mixed", "prix_m2"]
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -30,8 +36,27 @@ def report_from_lines(
     lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
     """The market report, after quarantining under `output_dir` the sales that it cannot date."""
-    screen_sale_dates(lines, output_dir, rules, strict)
-    return market_report(lines, rules)
+    irregular = screen_reported_years(lines, output_dir, rules, strict)
+    return market_report(lines, rules, irregular=irregular)
+
+
+def prices_from_lines(
+    lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """The priced transactions of all years, after quarantining the sales that cannot be dated."""
+    irregular = screen_sale_dates(lines, output_dir, rules, strict)
+    return priced_transactions(lines, rules, irregular=irregular)
+
+
+@scratch_scope()
+def publish_label_named_report(
+    lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+) -> str:
+    """Write `label_named_report` as CSV parts, in the place of an earlier one, and say where."""
+    irregular = screen_reported_years(lines, output_dir, rules, strict)
+    path = f"{output_dir}/label_named_report"
+    write_report_parts(label_named_report(lines, rules, irregular), path, mode="overwrite")
+    return path
 
 
 @scratch_scope()
@@ -56,10 +81,11 @@ def yearly_files_to_report(
     records = read_yearly_files(spark, input_dir, rules.years)
     lines = accepted_lines(records).withColumnRenamed("line_no", "line_id")
 
-    report = report_from_lines(lines, output_dir, rules, strict)
+    irregular = screen_sale_dates(lines, output_dir, rules, strict)
+    report, stage_counts = _report_and_stage_counts(lines, irregular, rules)
     files = quarantine_records(records, output_dir, rules.years)
     stages = {year: {} for year in rules.years}
-    for year, stage, n_rows in stage_counts(lines, rules).collect():
+    for year, stage, n_rows in stage_counts.collect():
         stages[year][stage] = n_rows
     for year, counts in stages.items():
         log.info("%d: %s", year, counts)
@@ -67,3 +93,14 @@ def yearly_files_to_report(
     write = write_report_parts if in_parts else write_report_csv
     write(report, output_path)
     return RunSummary(files, stages)
+
+
+def _report_and_stage_counts(
+    lines: DataFrame, irregular: DataFrame, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables from a single shuffle of the lines by deed."""
+    place = place_columns(rules)
+    tallies = tallies_with_loose_lines(lines, [*place, "valeur_fonciere"], rules, irregular)
+    deeds = materialize(with_unit_price(tallies).select(*place, *_DEED_FIGURES))
+    sales = identified(deeds).where(is_reportable(rules) & F.col("prix_m2").isNotNull())
+    return assemble_report(place_counts(lines, rules), sales, rules), count_stages(deeds, rules)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from arpent.errors import UnreadableMonthError
-from arpent.plans.lines import unreadable_sale_lines
+from arpent.operators.scratch import materialize
+from arpent.plans.lines import in_reported_year, require_readable_months, unreadable_sale_lines
+from arpent.plans.transactions import irregular_lines
 from arpent.rules import DEFAULT_RULES, Rules
-from arpent.schema import LINE_COLUMNS
 
 
 def line_quarantine_path(output_dir: str) -> str:
@@ -15,16 +15,24 @@ def line_quarantine_path(output_dir: str) -> str:
 
 def screen_sale_dates(
     lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, strict: bool = False
-) -> None:
+) -> DataFrame:
     """Quarantine the lines of a sale nature whose month cannot be read.
 
+    The same pass finds all `irregular_lines`, which are returned for pricing to use.
+
     Raises:
         UnreadableMonthError: instead, if `strict` is set; it names the first such transaction.
     """
-    unreadable = unreadable_sale_lines(lines, rules).select(*LINE_COLUMNS)
-    if strict and (line := unreadable.orderBy("source_year", "line_id").first()):
-        raise UnreadableMonthError(
-            f"transaction {line.id_mutation} of {line.source_year} (line {line.line_id}) "
-            f"has no readable month in its date {line.date_mutation!r}"
-        )
+    irregular = materialize(irregular_lines(lines, rules))
+    if strict:
+        require_readable_months(irregular, rules)
+    unreadable = unreadable_sale_lines(irregular, rules)
     unreadable.write.parquet(line_quarantine_path(output_dir), mode="overwrite")
+    return irregular
+
+
+def screen_reported_years(
+    lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """`screen_sale_dates` for a report, which neither reads nor stops at lines of other years."""
+    return screen_sale_dates(lines.where(in_reported_year(rules)), output_dir, rules, strict)

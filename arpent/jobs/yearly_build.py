@@ -7,11 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.jobs.screening import screen_reported_years
 from arpent.operators.scratch import scratch_scope
 from arpent.plans.report import market_report
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.schema import report_columns
 from arpent.sources.partitioned_table import PartitionedTable
+from arpent.sources.saved_rules import SavedRules
 from arpent.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -21,7 +23,8 @@ class YearlyReportBuild:
     """A report table partitioned by source year, with a durable record of the completed years.
 
     A year is recorded only after all its rows are in place. Whatever a stopped run left of an
-    unrecorded year is hidden from `read` and replaced by the next run.
+    unrecorded year is hidden from `read` and replaced by the next run. Later runs may add years,
+    but are refused if their other rules differ.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES):
@@ -29,20 +32,30 @@ class YearlyReportBuild:
         columns = {**report_columns(rules), "run_no": "int", "source_year": "int"}
         self.table = PartitionedTable(spark, f"{output_dir}/yearly_report", columns, "source_year")
         self._record = Location(spark, output_dir) / "completed_years.json"
+        self._saved_rules = SavedRules(spark, self.table.path, rules, free=["years"])
 
     def completed_years(self) -> dict[int, int]:
         """Each completed year with the number of the run that wrote it."""
         record = json.loads(self._record.first_line()) if self._record.exists() else {}
         return {int(year): run_no for year, run_no in record.items()}
 
-    def run(self, lines: DataFrame) -> list[int]:
-        """Build the years that are not complete yet, and return them."""
+    @scratch_scope()
+    def run(self, lines: DataFrame, strict: bool = False) -> list[int]:
+        """Build the years that are not complete yet, and return them.
+
+        Sales that cannot be dated are quarantined beside the table, or with `strict` stop the run.
+        """
         completed = self.completed_years()
         run_no = max(completed.values(), default=0) + 1
         pending = sorted(set(self.rules.years) - set(completed))
+        if not pending:
+            return []
+        irregular = screen_reported_years(lines, str(self._record.parent), self.rules, strict)
+        self._saved_rules.save()
         for year in pending:
             with scratch_scope():
-                report = market_report(lines, replace(self.rules, years=(year,)))
+                of_year = replace(self.rules, years=(year,))
+                report = market_report(lines, of_year, irregular=irregular)
                 origin = {"run_no": F.lit(run_no), "source_year": F.lit(year)}
                 self.write_year(year, report.withColumns(origin))
             completed[year] = run_no

@@ -1,5 +1,6 @@
 """Accounting for every line on its way into the report, and for those that never get there."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,22 @@ from arpent.plans.lines import (
     has_reported_type,
     has_sale_nature,
     in_reported_period,
+    in_reported_year,
     prepare_lines,
     sale_lines,
 )
 from arpent.plans.report import line_counts, report_areas
-from arpent.plans.transactions import priced_transactions, transactions, with_unit_price
+from arpent.plans.transactions import (
+    flag_mixed,
+    has_unlisted_type,
+    lines_per_type,
+    priced_transactions,
+    tally_lines,
+    transactions,
+    with_unit_price,
+)
 from arpent.rules import DEFAULT_RULES, DEPARTEMENT, NATION, Rules
-from arpent.schema import AREA, PERIOD
+from arpent.schema import AREA, PERIOD, TRANSACTION_KEY
 
 
 def stage_counts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -29,21 +39,33 @@ def stage_counts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Lines without a deed id stay in the second stage, and all together count as one in the third.
     """
-    sales = sale_lines(lines.where(F.col("source_year").isin(*rules.years)), rules)
-    deeds = transactions(sales, rules=rules).select("source_year", "n_lines", "is_mixed")
-    without_id = (
-        sales.where(F.col("id_mutation").isNull())
-        .groupBy("source_year")
-        .agg(F.count("*").alias("n_lines"), F.lit(False).alias("is_mixed"))
-    )
+    return count_stages(tallies_with_loose_lines(lines, [], rules, lines), rules)
+
+
+def tallies_with_loose_lines(
+    lines: DataFrame, first_line: Sequence[str], rules: Rules, irregular: DataFrame
+) -> DataFrame:
+    """The `transactions` of the reported years, and a row for each year's lines without a deed id.
+
+    That row is never mixed. `irregular` must hold at least the `irregular_lines`.
+    """
+    reported = in_reported_year(rules)
+    tallies = tally_lines(sale_lines(lines.where(reported), rules), TRANSACTION_KEY, first_line)
+    unlisted = sale_lines(irregular.where(reported & has_unlisted_type()), rules)
+    deeds = flag_mixed(tallies, lines_per_type(unlisted), rules)
+    return deeds.withColumn("is_mixed", F.col("is_mixed") & F.col("id_mutation").isNotNull())
+
+
+def count_stages(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `stage_counts` of `tallies_with_loose_lines`."""
     stages = {
         "all_sales": F.sum("n_lines"),
         "without_mixed": F.sum(F.when(~F.col("is_mixed"), F.col("n_lines"))),
         "first_lines": F.count("n_lines"),
     }
     return (
-        deeds.unionByName(without_id)
-        .unionByName(reported_years(lines.sparkSession, rules), allowMissingColumns=True)
+        tallies.select("source_year", "n_lines", "is_mixed")
+        .unionByName(reported_years(tallies.sparkSession, rules), allowMissingColumns=True)
         .groupBy("source_year")
         .agg(*[F.zeroifnull(count).alias(stage) for stage, count in stages.items()])
         .unpivot("source_year", list(stages), "stage", "n_rows")

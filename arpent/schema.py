@@ -33,6 +33,9 @@ PERIOD = ["source_year", "sale_month"]
 AREA = ["echelle_geo", "code_geo"]
 REPORT_KEY = ["annee_mois", *AREA]
 
+# How the report's columns begin: the count of sales, the mean price and the median price.
+MEASURES = ("nb_ventes", "moy_prix_m2", "med_prix_m2")
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema string."""
@@ -41,8 +44,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def measure_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
     """Names of the report's figures: the counts, then the means, then the medians."""
-    prefixes = ("nb_ventes", "moy_prix_m2", "med_prix_m2")
-    return [f"{prefix}_{slug}" for prefix in prefixes for slug in rules.type_slugs.values()]
+    return [f"{measure}_{slug}" for measure in MEASURES for slug in rules.type_slugs.values()]
 
 
 def report_columns(rules: Rules = DEFAULT_RULES) -> dict[str, str]:

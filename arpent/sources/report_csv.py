@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.csv import quote
 from arpent.rules import DEFAULT_RULES, Rules
-from arpent.schema import ddl, report_columns, report_order
+from arpent.schema import REPORT_KEY, ddl, report_columns, report_order
 from arpent.sources.storage import Location
 from arpent.sources.text_files import write_text_files
 
@@ -23,10 +23,11 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     write_text_files(lines, report_order(), target.parent, {target.name: ",".join(report.columns)})
 
 
-def write_report_parts(report: DataFrame, path: str) -> None:
-    """Write the report as a new folder of ordered CSV files, for when one would be too large."""
+def write_report_parts(report: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the report as a folder of ordered CSV files, which by default must be new."""
     report.orderBy(*report_order()).write.csv(
         path,
+        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -52,3 +53,13 @@ def read_report_csv(
         multiLine=multiline,
         mode="FAILFAST",
     )
+
+
+def read_report_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The `column_name` and `cell_value` of each figure in a published report with any columns."""
+    report = spark.read.csv(path, header=True, escape='"', nullValue="\0", multiLine=True)
+    names = [name for name in report.columns if name not in REPORT_KEY]
+    values = F.array(*(F.col("`" + name.replace("`", "``") + "`") for name in names))
+    cells = F.arrays_zip(F.lit(names).cast("array<string>"), values.cast("array<bigint>"))
+    figures = report.select(*REPORT_KEY, F.inline(cells).alias("column_name", "cell_value"))
+    return figures.dropna(subset="cell_value")

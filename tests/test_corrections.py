@@ -2,9 +2,10 @@ import pytest
 
 from arpent import Rules, market_report
 from arpent.jobs.corrections import LineStore, ReportStore
+from arpent.plans import report as report_plans
 from arpent.plans.corrections import apply_corrections, report_revisions, winning_corrections
 from tests.examples import correction, corrections_of, lines_of
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, record_calls, settings
 
 YEAR_2020 = Rules(years=(2020,))
 
@@ -94,3 +95,25 @@ def test_revisions_list_changed_added_and_removed_figures(spark):
             ("03", "med_prix_m2_maison", None, 2000, "added"),
         ],
     )
+
+
+def test_a_merge_writes_only_the_file_of_the_corrected_line(spark, tmp_path):
+    store, year = LineStore(spark, str(tmp_path)), tmp_path / "current_lines" / "source_year=2020"
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        store.load(lines_of(spark, [{}] * 20).coalesce(1))
+    before = data_files(year)
+    store.merge(corrections_of(spark, correction(1, day=1, line_id=7)))
+    assert len(before) == 4 and len(before & data_files(year)) == 3
+    written = [path for path in year.parent.rglob("*.parquet") if path.name not in before]
+    rewritten = spark.read.parquet(*map(str, written)).select("line_id")
+    assert_same_rows(rewritten, [(line_id,) for line_id in range(6, 11)])
+
+
+def test_one_month_prices_only_its_own_deeds_with_all_their_lines(spark, monkeypatch):
+    deeds = [("A", 3), ("A", 4), ("B", 4), ("B", 3), ("C", 4), ("D", 5)]
+    lines = [{"id_mutation": deed, "date_mutation": f"2020-0{month}-01"} for deed, month in deeds]
+    lines = lines_of(spark, lines)
+    expected = market_report(lines).where("annee_mois = '2020-03'")
+    priced = record_calls(monkeypatch, report_plans, "reportable_sales")
+    assert_same_rows(report_plans.period_report(lines, ["2020-03"]), expected)
+    assert_same_rows(priced[0][0].select("line_id"), [(1,), (2,), (3,), (4,)])

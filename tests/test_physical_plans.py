@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from arpent import market_report, priced_transactions
+from arpent import priced_transactions
+from arpent.jobs.reporting import report_from_lines
 from arpent.plans.market import largest_transactions
 from arpent.sources.tables import read_lines
+from tests.support import as_if_huge, physical_plan, record_calls, settings
 
 
 @pytest.fixture
@@ -30,10 +33,39 @@ def test_pricing_combines_lines_before_the_shuffle(plan_of):
     assert not re.search("Window|collect_", plan)
 
 
-def test_the_report_needs_no_join_and_no_python(plan_of):
-    plan = plan_of(market_report)
-    assert not re.search("Join|Python|Pandas|SinglePartition", plan)
-    assert plan.count("hashpartitioning") == 2
+@pytest.fixture
+def report_plans(spark, sample_dir, tmp_path, monkeypatch):
+    """The plan of every table that the report job writes, and last that of its result."""
+
+    def run() -> list[str]:
+        written = record_calls(monkeypatch, DataFrameWriter, "parquet")
+        report = report_from_lines(read_lines(spark, sample_dir), str(tmp_path))
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            return [physical_plan(rows) for rows in (*(w._df for w, _ in written), report)]
+
+    return run
+
+
+def test_the_report_scans_the_lines_three_times_and_joins_only_for_unofficial_types(report_plans):
+    *steps, result = plans = report_plans()
+    assert "".join(plans).count("mutation_lines.parquet") == 3
+    assert not re.search("Python|Pandas|SinglePartition", "".join(plans))
+    (pricing,) = [plan for plan in steps if "Join" in plan]
+    assert pricing.count("Join") == 1 and "partial_min_by" in pricing
+    assert "Join" not in result and result.count("Exchange hashpartitioning") == 3
+
+
+def test_line_counts_are_summed_before_they_are_repeated_for_each_level(report_plans):
+    above_scan = report_plans()[-1].partition("mutation_lines.parquet")[0]
+    assert "partial_sum" in above_scan.rpartition("Generate stack")[2]
+
+
+def test_large_groups_need_no_further_scan_and_no_single_task(spark, report_plans):
+    with as_if_huge(spark, max_group_rows=20):
+        plans = report_plans()
+    assert "LeftSemi" in plans[-1]
+    assert "".join(plans).count("mutation_lines.parquet") == 3
+    assert not re.search("Python|Pandas|SinglePartition|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_the_largest_sales_are_cut_down_before_the_shuffle(plan_of):

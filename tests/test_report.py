@@ -152,6 +152,24 @@ def test_a_strict_run_stops_at_an_undatable_sale_only(spark, tmp_path):
     assert_same_rows(report, example_report())
 
 
+def test_a_strict_report_minds_its_own_years_and_strict_pricing_all(spark, tmp_path):
+    lines = lines_of(spark, [{}, {"source_year": 2017, "date_mutation": None}])
+    assert report_from_lines(lines, str(tmp_path), YEAR_2020, strict=True).count() == 12 + 3
+    for compute, rules in ((market_report, Rules()), (priced_transactions, YEAR_2020)):
+        with pytest.raises(UnreadableMonthError, match="transaction D2 of 2017"):
+            compute(lines, rules, strict=True)
+
+
+def test_the_dictionary_can_name_the_columns(spark):
+    lines = lines_of(spark, [{"type_local": "Château fort"}])
+    slugs = tuple(map(tuple, type_dictionary(lines).select("code_type_local", "slug").collect()))
+    report = market_report(lines, Rules(types=(1, 2), levels=("commune",), slugs=slugs))
+    assert report.columns[1:3] == ["nb_ventes_appartement", "nb_ventes_chateau"]
+    assert report.first().med_prix_m2_chateau == 2000
+    with pytest.raises(InputError, match="distinct slugs"):
+        Rules(slugs=((1, "local"),))
+
+
 def test_stage_counts_of_the_example(spark):
     counts = stage_counts(lines_of(spark, example_lines()), Rules(years=(2020, 2021)))
     expected = {"all_sales": 20, "without_mixed": 16, "first_lines": 13}
