@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts and deletes by key, for the output of streams."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,24 @@ from arpent.sources.storage import Location
 from arpent.sources.tables import empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BOOKKEEPING = {"_partition": "bigint", "_live": "boolean", "_at": "bigint"}
+
+# For each partition, the folders that make up its rows.
+_Folders = dict[int, list[str]]
 
 
 class KeyedTable:
     """Numbered versions under `path`, each holding only the rows that it changes.
 
     An upsert costs as much as its own rows, however large the table is. Writing a version again
-    replaces it, so a micro-batch that is replayed after a restart counts once. To keep reading
-    cheap, a whole snapshot is written after every `snapshot_every` versions; folders older than
-    the last two snapshots are never read again and can be left to a retention policy.
+    replaces it, so a micro-batch that is replayed after a restart counts once.
+
+    `partition` gives each upserted row a whole number. Partitions are independent: a read can name
+    those that it needs, and a key that leaves one must be deleted there. A partition is compacted
+    into a snapshot after every `snapshot_every` changes to it; its folders from before the last two
+    snapshots are never read again and can be left to a retention policy.
 
-    Keys must not be null.
+    Keys and partitions must not be null.
     """
 
     def __init__(
@@ -30,67 +38,92 @@ class KeyedTable:
         columns: Mapping[str, str],
         keys: Sequence[str],
         snapshot_every: int = 25,
+        partition: Column | int = 0,
     ):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.partition = F.lit(partition).cast("bigint")
+        self._is_partitioned = isinstance(partition, Column)
         self._folder = Location(spark, path)
 
     def exists(self) -> bool:
         """Whether any version has been written."""
         return bool(self._versions(_SNAPSHOT, before=None))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before the version `before`."""
-        snapshot, later = self._history(before)
-        if snapshot is None:
-            return empty_table(self.spark, self.columns)
-        return self._rows(snapshot, later)
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows fall in."""
+        return [partition for (partition,) in rows.select(self.partition).distinct().collect()]
+
+    def read(
+        self, before: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or as they were before the version `before`."""
+        snapshots, later = self._history(before)
+        wanted = {*snapshots, *later} if partitions is None else partitions
+        return self._rows(snapshots, later, wanted).select(*self.columns)
 
     def upsert(self, rows: DataFrame, version: int, keep: Column | None = None) -> None:
         """Insert or replace `rows`, one per key. A row for which `keep` fails deletes its key."""
         live = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
         changes = rows.select(
             *[F.col(name).cast(kind) for name, kind in self.columns.items()],
+            self.partition.alias("_partition"),
             live.alias("_live"),
             F.lit(version).cast("bigint").alias("_at"),
         )
-        snapshot, later = self._history(before=version)
-        if snapshot is None:
-            self._write(_SNAPSHOT, version, changes.where("_live").select(*self.columns))
+        if not self._versions(_SNAPSHOT, before=version):
+            self._write(_SNAPSHOT, version, changes.where("_live"))
             return
         self._write(_CHANGES, version, changes)
-        if len(later) + 1 >= self.snapshot_every:
-            self._write(_SNAPSHOT, version, self._rows(snapshot, [*later, version]))
+        snapshots, later = self._history(before=version + 1)
+        if due := [part for part, folders in later.items() if len(folders) >= self.snapshot_every]:
+            self._write(_SNAPSHOT, version, self._rows(snapshots, later, due))
 
-    def _rows(self, snapshot: int, later: Sequence[int]) -> DataFrame:
-        rows = self._scan(_SNAPSHOT, [snapshot], self.columns)
-        if not later:
+    def _rows(self, snapshots: _Folders, later: _Folders, partitions: Collection[int]) -> DataFrame:
+        rows = self._scan([folder for part in partitions for folder in snapshots.get(part, [])])
+        if not (folders := [folder for part in partitions for folder in later.get(part, [])]):
             return rows
-        changes = self._scan(_CHANGES, later, {**self.columns, "_live": "boolean", "_at": "bigint"})
-        latest = F.max_by(F.struct(*self.columns, "_live"), "_at").alias("row")
-        current = changes.groupBy(*self.keys).agg(latest).select("row.*").where("_live")
-        untouched = rows.join(changes, self.keys, "left_anti")
-        return current.select(*self.columns).unionByName(untouched)
-
-    def _history(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The version of the latest snapshot, and the versions of the changes since."""
-        snapshot = max(self._versions(_SNAPSHOT, before), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [v for v in self._versions(_CHANGES, before) if v > snapshot]
+        changes, identity = self._scan(folders), ["_partition", *self.keys]
+        latest = F.max_by(F.struct(*changes.columns), "_at").alias("row")
+        current = changes.groupBy(*identity).agg(latest).select("row.*").where("_live")
+        return current.unionByName(rows.join(changes, identity, "left_anti"))
+
+    def _history(self, before: int | None) -> tuple[_Folders, _Folders]:
+        """Each partition's latest snapshot, and its changes since."""
+        snapshots, taken_at, later = {}, {}, defaultdict(list)
+        for version, partition, folder in self._written(_SNAPSHOT, before):
+            snapshots[partition], taken_at[partition] = [folder], version
+        for version, partition, folder in self._written(_CHANGES, before):
+            if partition not in taken_at or version > taken_at[partition]:
+                later[partition].append(folder)
+        return snapshots, later
+
+    def _written(self, kind: str, before: int | None) -> list[tuple[int, int, str]]:
+        """The version, partition and path of each finished folder, oldest first."""
+        finished, written = set(self._versions(kind, before)), []
+        for folder in map(str, self._folder.glob(f"{kind}/*/part=*")):
+            version, partition = folder.rsplit("/", 2)[1:]
+            if int(version) in finished:
+                written.append((int(version), int(partition.removeprefix("part=")), folder))
+        return sorted(written)
 
     def _versions(self, kind: str, before: int | None) -> list[int]:
         markers = self._folder.glob(f"{kind}/*/_SUCCESS")
         versions = [int(marker.parent.name) for marker in markers]
         return [version for version in versions if before is None or version < before]
 
-    def _scan(self, kind: str, versions: Sequence[int], columns: Mapping[str, str]) -> DataFrame:
-        folders = [f"{self.path}/{kind}/{version}" for version in versions]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        columns = {**self.columns, **_BOOKKEEPING}
+        if not folders:
+            return empty_table(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        rows = rows.withColumn("part", F.col("_partition"))
+        if self._is_partitioned:
+            rows = rows.hint("rebalance", "part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
+        writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite", partitionBy="part")

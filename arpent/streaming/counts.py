@@ -1,10 +1,14 @@
 """Running counts: sales as they arrive, filing delays, and sales under corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.dates import period_label, sale_date, utc_date
+from arpent.functions.numbers import clamp
 from arpent.operators.scratch import materialize
+from arpent.operators.skew import max_group_rows
 from arpent.plans.corrections import DELETE, winning_corrections
 from arpent.plans.lines import (
     has_reported_type,
@@ -15,9 +19,12 @@ from arpent.plans.lines import (
 )
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.sources.keyed_table import KeyedTable
+from arpent.sources.storage import Location
 from arpent.streaming.job import RunningAggregate, UpdatingJob, once_each
 
 _LINE_COUNTS = {"n_lines": "bigint", "n_with_price": "bigint"}
+# Every range is a folder to list, so beyond this number the ranges grow longer instead.
+_MAX_ID_RANGES = 4096
 
 
 class SaleCounts(RunningAggregate):
@@ -82,7 +89,8 @@ class CorrectedCounts(UpdatingJob):
     """Monthly department counts of the loaded `lines`, kept right as corrections stream in.
 
     The stream's state is the winning correction of each line. A table records what each line
-    adds to the counts, so that this can be taken back when the line gets a new winner.
+    adds to the counts, so that this can be taken back when the line gets a new winner. It is
+    partitioned by ranges of line_id, and a batch reads only the ranges that it corrects.
     """
 
     KEY = {"annee_mois": "string", "code_departement": "string", "code_type_local": "int"}
@@ -95,7 +103,11 @@ class CorrectedCounts(UpdatingJob):
         columns = {**self.KEY, **_LINE_COUNTS}
         self.counts = KeyedTable(spark, f"{folder}/counts", columns, list(self.KEY))
         self.shares = KeyedTable(
-            spark, f"{folder}/line_shares", {"line_id": "bigint", **columns}, ["line_id"]
+            spark,
+            f"{folder}/line_shares",
+            {"line_id": "bigint", **columns},
+            ["line_id"],
+            partition=_id_range(lines, Location(spark, folder) / "id_ranges.json"),
         )
         if not self.counts.exists():
             self.shares.upsert(self._shares(lines), self._BEFORE_FIRST_BATCH, F.col("is_counted"))
@@ -109,7 +121,8 @@ class CorrectedCounts(UpdatingJob):
         """Take back the earlier shares of the corrected lines, and add their new ones."""
         deleted = F.col("change_kind") == DELETE
         new = self._shares(changed).withColumn("is_counted", F.col("is_counted") & ~deleted)
-        old = self.shares.read(before=batch_id).join(changed, "line_id", "left_semi")
+        nearby = self.shares.read(before=batch_id, partitions=self.shares.partitions_of(changed))
+        old = nearby.join(changed, "line_id", "left_semi")
         added = new.where("is_counted").select(*self.KEY, *_LINE_COUNTS)
         taken_back = old.select(*self.KEY, *[-F.col(count) for count in _LINE_COUNTS])
         steps = materialize(self._total(added.union(taken_back)))
@@ -135,3 +148,14 @@ class CorrectedCounts(UpdatingJob):
 
     def _total(self, shares: DataFrame) -> DataFrame:
         return shares.groupBy(*self.KEY).agg(*[F.sum(count).alias(count) for count in _LINE_COUNTS])
+
+
+def _id_range(lines: DataFrame, record: Location) -> Column:
+    """The number of a line_id's range. The first run sizes the ranges, and `record` keeps them."""
+    if not record.exists():
+        ends = [F.zeroifnull(end("line_id")) for end in (F.min, F.max)]
+        first, last, n_lines = lines.agg(*ends, F.count("*")).first()
+        n_ranges = min(n_lines // max_group_rows(lines.sparkSession) + 1, _MAX_ID_RANGES)
+        record.write_text(json.dumps([first, (last - first + 1) / n_ranges, n_ranges]))
+    first, width, n_ranges = json.loads(record.first_line())
+    return F.floor(clamp((F.col("line_id") - float(first)) / width, 0, n_ranges))

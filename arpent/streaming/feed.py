@@ -8,10 +8,18 @@ from arpent.sources.storage import Location, OwnFolder
 from arpent.sources.tables import TABLES, read_table
 from arpent.streaming.job import StreamingJob
 
+BATCH_BYTES = 8 << 30
 
-def read_feed(spark: SparkSession, inbox: str, name: str = "line_feed") -> DataFrame:
-    """The Parquet files that arrive anywhere below `inbox`, as a stream of the table `name`."""
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(inbox, recursiveFileLookup=True)
+
+def read_feed(
+    spark: SparkSession, inbox: str, name: str = "line_feed", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive anywhere below `inbox`, as a stream of the table `name`.
+
+    A backlog is worked off in batches of about `batch_bytes`, and of at least one file.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def replay(

@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arpent.operators.scratch import materialize, scratch_scope
 from arpent.rules import DEFAULT_RULES, Rules
+from arpent.session import is_local
 from arpent.sources.keyed_table import KeyedTable
+from arpent.sources.saved_rules import SavedRules
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamingJob(ABC):
@@ -31,9 +34,16 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the queries, optionally with a trigger such as `processingTime="5 minutes"`."""
-        with _streaming_defaults(stream.sparkSession):
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger
+    ) -> list[StreamingQuery]:
+        """Start the queries, optionally with a trigger such as `processingTime="5 minutes"`.
+
+        The first start fixes the rules and the number of `state_partitions` for good, so size that
+        for a whole year. It defaults to the session's number of shuffle partitions.
+        """
+        SavedRules(self.spark, f"{self.folder}/progress", self.rules).save()
+        with _state_settings(stream.sparkSession, state_partitions):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", f"{self.folder}/progress/{name}")
@@ -41,9 +51,9 @@ class StreamingJob(ABC):
                 for name, writer in self.writers(stream).items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -104,21 +114,26 @@ def once_each(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
     """Fill in, for queries started in the block, the state settings that the session leaves open.
 
-    State is kept off the heap, in one partition per core.
+    State is kept off the heap. Only a local session, whose cores do not change, goes by their
+    number; a cluster may have started with a fraction of its executors.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
+    if is_local(spark):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if n_partitions is not None:
+        settings[_PARTITIONS] = str(n_partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.conditions import first_match
-from arpent.functions.dates import period_label
+from arpent.functions.dates import month_label, period_index
 from arpent.jobs.corrections import ReportStore
 from arpent.operators.order_statistics import median, summarise
 from arpent.operators.scratch import materialize
@@ -98,11 +98,12 @@ class PricedTransactions(TallyingJob):
         return self.priced.read()
 
 
-class RunningReport(PricedTransactions):
+class RunningReport(TallyingJob):
     """Keeps the market report of `rules.years` current.
 
     Exact medians cannot be updated in place. The months that a batch touches are rebuilt from the
-    stored transactions and from line counts kept per place and type; no line is read twice.
+    stored transactions and from line counts kept per place and type; no line is read twice. Both
+    tables are partitioned by month, so a batch neither reads nor rewrites the other months.
     """
 
     _PLACE = [
@@ -118,7 +119,9 @@ class RunningReport(PricedTransactions):
         super().__init__(spark, folder, rules)
         counts = {"n_lines": "bigint", "n_with_price": "bigint"}
         columns = {"key": "string", **_priced_columns(*self._PLACE), **counts}
-        self.counts = KeyedTable(spark, f"{folder}/line_counts", columns, ["key"])
+        self.counts = self._by_month("line_counts", columns, ["key"])
+        columns = _priced_columns(*self._PLACE, "id_mutation", "prix_m2")
+        self.sales = self._by_month("sales", columns, TRANSACTION_KEY)
         self.report = ReportStore(spark, folder, rules)
 
     def scopes(self) -> dict[str, Column]:
@@ -137,26 +140,39 @@ class RunningReport(PricedTransactions):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed tallies, then rebuild each month that they are in or may have left."""
-        super().apply(changed, batch_id)
+        deeds = self.changed_transactions(changed, batch_id)
+        is_sale = is_reportable(self.rules) & F.col("prix_m2").isNotNull()
+        # A sale is stored in the month of its first line, and deleted from any other that it names.
+        deeds = deeds.withColumn("own_month", F.when(is_sale, F.col("sale_month")))
+        in_own_month = F.col("sale_month") == F.col("own_month")
+        self.sales.upsert(_in_named_months(deeds), batch_id, keep=in_own_month)
         self.counts.upsert(changed.where(F.col("scope") == "place"), batch_id)
-        periods = self.rules.periods if batch_id == 0 else self._named_periods(changed)
-        if periods:
-            self.report.replace_periods(self._assemble(periods), periods)
+        if batch_id == 0:
+            self.report.replace_periods(self._assemble(), self.rules.periods)
+            return
+        named = _in_named_months(changed).select(period_index(), month_label(period_index()))
+        if months := dict(named.distinct().collect()):
+            self.report.replace_periods(self._assemble(months), list(months.values()))
 
     def read(self) -> DataFrame:
         """The stored report, or before the first batch the nation's empty months."""
-        return self.report.read() if self.counts.exists() else self._assemble(self.rules.periods)
-
-    def _named_periods(self, tallies: DataFrame) -> list[str]:
-        years = tallies.groupBy("source_year").agg(F.bit_or("months").alias("months"))
-        months = for_each(years, sale_month=range(1, 13))
-        named = months.where(F.getbit("months", "sale_month") == 1)
-        return [row.annee_mois for row in named.select(period_label()).collect()]
-
-    def _assemble(self, periods: list[str]) -> DataFrame:
-        wanted = is_reportable(self.rules) & period_label().isin(periods)
-        sales = materialize(self.priced.read().where(wanted).select(*self._PLACE, "prix_m2"))
-        return assemble_report(self.counts.read(), sales, self.rules, periods)
+        return self.report.read() if self.counts.exists() else self._assemble()
+
+    def _by_month(self, name: str, columns: dict[str, str], keys: list[str]) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, columns, keys, partition=period_index())
+
+    def _assemble(self, months: dict[int, str] | None = None) -> DataFrame:
+        """The report of all months, or of those given by their index and label."""
+        sales = materialize(self.sales.read(partitions=months).drop("id_mutation"))
+        periods = list(months.values()) if months else None
+        return assemble_report(self.counts.read(partitions=months), sales, self.rules, periods)
+
+
+def _in_named_months(tallies: DataFrame) -> DataFrame:
+    """Each tally once for every `sale_month` that any of its lines names."""
+    months = for_each(tallies, sale_month=range(1, 13))
+    return months.where(F.getbit("months", "sale_month") == 1)
 
 
 class PriceAlerts(TallyingJob):

@@ -1,10 +1,10 @@
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
+from arpent.errors import UnfinishedWriteError
 from arpent.sources.keyed_table import KeyedTable
 from arpent.sources.partitioned_table import PartitionedTable
+from arpent.sources.storage import Location
 from arpent.sources.tables import small_table
 from tests.support import assert_same_rows
 
@@ -31,15 +31,22 @@ def test_writing_replaces_or_empties_only_its_partitions(partitioned, rows):
     assert_same_rows(partitioned.read(), [(1, "new")])
 
 
-def test_a_rewrite_that_dies_after_removing_a_partition_is_recovered(partitioned, monkeypatch):
-    def remove_and_die(*_):
-        shutil.rmtree(f"{partitioned.path}/year=2")
-        raise SystemExit
+@pytest.mark.parametrize("n_moves", [0, 1, 3])
+def test_a_rewrite_that_dies_between_moves_is_recovered(partitioned, rows, monkeypatch, n_moves):
+    move_to, moves_left = Location.move_to, iter(range(n_moves))
+
+    def move_or_die(source, target):
+        if source.name.endswith(".parquet") and next(moves_left, None) is None:
+            raise SystemExit
+        move_to(source, target)
 
-    capitals = partitioned.read().where("year < 3").withColumn("name", F.upper("name"))
+    files = partitioned.files_with(rows((1, "a"), (2, "b"), (3, "other")))
+    capitals = partitioned.read_files(files).withColumn("name", F.upper("name"))
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(partitioned, "write", remove_and_die)
-        partitioned.rewrite(capitals, [1, 2])
+        patch.setattr(Location, "move_to", move_or_die)
+        partitioned.replace_files(files, capitals)
+    with pytest.raises(UnfinishedWriteError):
+        partitioned.read()
     partitioned.recover()
     partitioned.recover()
     assert_same_rows(partitioned.read(), [(1, "A"), (2, "B"), (3, "c")])
@@ -68,3 +75,13 @@ def test_a_half_written_version_is_not_read(spark, tmp_path, rows):
     table.upsert(rows((1, "b")), 1)
     (tmp_path / "changes" / "1" / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [(1, "a")])
+
+
+def test_partitions_are_read_and_compacted_one_by_one(spark, tmp_path, rows):
+    decade = F.floor(F.col("year") / 10)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["year"], snapshot_every=2, partition=decade)
+    for version, batch in enumerate([[(1, "a"), (11, "b")], [(2, "c"), (21, "d")], [(1, "e")]]):
+        table.upsert(rows(*batch), version)
+    assert_same_rows(table.read(), [(1, "e"), (2, "c"), (11, "b"), (21, "d")])
+    assert [folder.name for folder in tmp_path.glob("snapshot/2/part=*")] == ["part=0"]
+    assert all("/snapshot/2/part=0/" in file for file in table.read(partitions=[0]).inputFiles())

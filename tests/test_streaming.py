@@ -1,18 +1,20 @@
 """The streaming jobs, delivery by delivery. Every delivery is read by a newly started job."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from arpent import Rules, market_report
+from arpent.sources.keyed_table import KeyedTable
 from arpent.sources.tables import TABLES
 from arpent.streaming.counts import CorrectedCounts, FilingDelay, SaleCounts
 from arpent.streaming.feed import read_feed
 from arpent.streaming.landing import LineLanding
 from arpent.streaming.pricing import PriceAlerts, PricedTransactions, RunningReport
 from tests.examples import HOUSE_SALE, correction, lines_of, sales_of, table
-from tests.support import assert_same_rows, data_files
+from tests.support import as_if_huge, assert_same_rows, data_files, record_calls
 
 
 def line(line_id: int, deed: str = "A", **values) -> dict:
@@ -112,3 +114,38 @@ def test_corrections_are_taken_back_once_and_stale_ones_ignored(spark, deliver):
         counts_after(dying(CorrectedCounts), correction(2, day=1, line_id=1, code_departement="03"))
     stale = correction(3, day=1, line_id=3)
     assert_same_rows(counts_after(CorrectedCounts, stale), [("01", 1), ("03", 1)])
+
+
+@pytest.fixture
+def partitions_used(tmp_path, monkeypatch):
+    """Run a delivery, and say which partitions of which tables it read or wrote."""
+
+    def watch(delivery) -> set[tuple[str, int]]:
+        scans, before = record_calls(monkeypatch, KeyedTable, "_scan"), data_files(tmp_path)
+        delivery()
+        paths = [*(path for _, read in scans for path in read), *(data_files(tmp_path) - before)]
+        found = re.findall(r"(\w+)/(?:snapshot|changes)/-?\d+/part=(\d+)", " ".join(paths))
+        return {(name, int(partition)) for name, partition in found}
+
+    return watch
+
+
+def test_a_one_line_batch_touches_only_its_month(deliver, partitions_used):
+    rules = Rules(years=(2020,))
+    sales = [line(n, f"D{n}", date_mutation=f"2020-0{n % 4 + 1}-01") for n in range(7)]
+    deliver(RunningReport, sales[:-1], rules)
+    march = 2020 * 12 + 2
+    used = partitions_used(lambda: deliver(RunningReport, sales[-1:], rules))
+    assert used == {("sales", march), ("line_counts", march)}
+
+
+def test_a_one_line_correction_touches_only_its_range_of_ids(spark, deliver, partitions_used):
+    def correct(number: int, line_id: int):
+        deletion = correction(number, day=1, line_id=line_id, kind="delete")
+        lines = lines_of(spark, [{}] * 39)
+        return deliver(CorrectedCounts, [deletion], lines, feed="line_corrections")
+
+    with as_if_huge(spark, max_group_rows=10):
+        correct(1, line_id=3)
+    assert partitions_used(lambda: correct(2, line_id=25)) == {("line_shares", 2), ("counts", 0)}
+    assert correct(3, line_id=10**15).first().n_lines == 37
