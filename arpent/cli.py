@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from arpent.errors import InputError
 from arpent.jobs.corrections import LineStore, ReportStore
 from arpent.jobs.ingest import ingest_yearly_files, validate_yearly_files
+from arpent.jobs.repair import repair_and_store_lines
 from arpent.jobs.reporting import yearly_files_to_report
+from arpent.jobs.screening import screen_reported_years
 from arpent.jobs.yearly_build import YearlyReportBuild
+from arpent.plans.corrections import upserted_lines, winning_corrections
+from arpent.plans.lines import in_reported_year, require_readable_months
 from arpent.queries import catalog
 from arpent.rules import DEFAULT_RULES, LEVELS, Rules
 from arpent.session import build_session
 from arpent.sources.tables import read_lines, read_table
 from arpent.streaming.counts import FilingDelay, SaleCounts
-from arpent.streaming.feed import read_feed
+from arpent.streaming.feed import BATCH_BYTES, read_feed
 from arpent.streaming.landing import LineLanding
 from arpent.streaming.pricing import PricedTransactions, RunningReport
 
@@ -61,28 +65,46 @@ def _validate(args: argparse.Namespace) -> None:
 def _build(args: argparse.Namespace) -> None:
     """Build the report table of a data folder year by year, resuming where a run stopped."""
     spark = build_session()
-    YearlyReportBuild(spark, args.output, _rules(args)).run(read_lines(spark, args.input))
+    lines = read_lines(spark, args.input)
+    YearlyReportBuild(spark, args.output, _rules(args)).run(lines, args.strict)
 
 
 def _store(args: argparse.Namespace) -> None:
     """Store the lines of a data folder and their report, ready to take corrections."""
     spark = build_session()
-    lines = LineStore(spark, args.output)
-    lines.load(read_lines(spark, args.input))
-    ReportStore(spark, args.output, _rules(args)).build(lines.read())
+    store, report = LineStore(spark, args.output), ReportStore(spark, args.output, _rules(args))
+    lines = read_lines(spark, args.input)
+    screen_reported_years(lines, args.output, report.rules, args.strict)
+    store.load(lines)
+    report.build(store.read())
 
 
 def _correct(args: argparse.Namespace) -> None:
     """Merge the corrections of a data folder into the stored lines and their report."""
     spark = build_session()
-    report = ReportStore(spark, args.output, _rules(args))
-    LineStore(spark, args.output).merge(read_table(spark, args.input, "line_corrections"), report)
+    store, report = LineStore(spark, args.output), ReportStore(spark, args.output, _rules(args))
+    corrections = read_table(spark, args.input, "line_corrections")
+    if args.strict:
+        new_lines = upserted_lines(winning_corrections(corrections))
+        require_readable_months(new_lines.where(in_reported_year(report.rules)), report.rules)
+    store.merge(corrections, report)
+    screen_reported_years(store.read(), args.output, report.rules)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Mend the dates, natures and area codes of a data folder's lines, and store them by year."""
+    spark = build_session()
+    lines, communes = read_lines(spark, args.input), read_table(spark, args.input, "communes")
+    repair_and_store_lines(lines, communes, args.output, strict=args.strict)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Bring a streaming job up to date with the folder that the feed is delivered to."""
+    if args.job == "report" and args.years is DEFAULT_RULES.years:
+        raise InputError("stream report needs --years: the default years are not the running one")
     spark = build_session()
-    _FEED_JOBS[args.job](spark, args.output, _rules(args)).catch_up(read_feed(spark, args.input))
+    feed = read_feed(spark, args.input, batch_bytes=args.batch_bytes)
+    _FEED_JOBS[args.job](spark, args.output, _rules(args)).catch_up(feed, args.state_partitions)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -98,7 +120,12 @@ def _list(args: argparse.Namespace) -> None:
 
 def _rules(args: argparse.Namespace) -> Rules:
     choices = {name: tuple(getattr(args, name)) for name in ("years", "natures", "types", "levels")}
-    return Rules(**choices, min_lines_per_type=args.min_lines_per_type)
+    return Rules(**choices, min_lines_per_type=args.min_lines_per_type, slugs=tuple(args.slugs))
+
+
+def _code_and_slug(text: str) -> tuple[int, str]:
+    code, slug = text.split("=")
+    return int(code), slug
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--natures", nargs="+", default=DEFAULT_RULES.natures)
     rules.add_argument("--types", nargs="+", type=int, default=DEFAULT_RULES.types)
     rules.add_argument("--levels", nargs="+", choices=LEVELS, default=DEFAULT_RULES.levels)
+    rules.add_argument(
+        "--slugs",
+        nargs="+",
+        type=_code_and_slug,
+        default=(),
+        metavar="CODE=NAME",
+        help="name the report columns of a type code",
+    )
     rules.add_argument(
         "--min-lines-per-type",
         type=int,
@@ -120,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
         help="leave a sale unpriced when two types each have this many lines",
     )
 
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="stop at a sale without a month")
+
     parser = argparse.ArgumentParser(prog="arpent", description="Property market statistics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -128,15 +166,18 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    report = add_command("report", _report, paths, rules)
-    report.add_argument("--strict", action="store_true", help="stop at a sale without a month")
+    report = add_command("report", _report, paths, rules, strict)
     report.add_argument("--parts", action="store_true", help="write a new folder, not one file")
     add_command("ingest", _ingest, paths, years)
     add_command("validate", _validate, paths, years)
-    add_command("build", _build, paths, rules)
-    add_command("store", _store, paths, rules)
-    add_command("correct", _correct, paths, rules)
-    add_command("stream", _stream, paths, rules).add_argument("job", choices=_FEED_JOBS)
+    add_command("repair", _repair, paths, strict)
+    add_command("build", _build, paths, rules, strict)
+    add_command("store", _store, paths, rules, strict)
+    add_command("correct", _correct, paths, rules, strict)
+    stream = add_command("stream", _stream, paths, rules)
+    stream.add_argument("job", choices=_FEED_JOBS)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input of one batch")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first run")
     add_command("query", _query, paths).add_argument("name", choices=catalog(), metavar="NAME")
     add_command("list", _list)
     return parser

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.scratch import scratch_folder
 from arpent.plans import (
+    apportionment,
     communes,
     comparisons,
     distributions,
@@ -114,6 +115,11 @@ def off_plan_and_auction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.off_plan_and_auction_gap(sales)
 
 
+def apportion_deed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's price split among its houses, flats and commercial premises."""
+    return apportionment.apportion_deed_prices(read_lines(spark, data_dir))
+
+
 def land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly price per square metre of bare land, by department and land use."""
     return market.land_prices(read_lines(spark, data_dir))

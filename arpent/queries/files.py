@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.jobs import exports, ingest, reporting
+from arpent.jobs import exports, ingest, repair, reporting
 from arpent.operators.scratch import scratch_folder
 from arpent.plans.report import market_report
 from arpent.rules import DEFAULT_RULES
-from arpent.sources.report_csv import read_report_csv, write_report_csv
+from arpent.sources.report_csv import read_report_cells, read_report_csv, write_report_csv
 from arpent.sources.tables import read_lines, read_table
 from arpent.sources.text_files import read_csv_records
 from arpent.sources.yearly_files import unpack_delivery
@@ -40,6 +40,28 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_records(spark, path)
 
 
+def label_named_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the report as published with columns named after the data's type labels."""
+    path = reporting.publish_label_named_report(read_lines(spark, data_dir), scratch_folder(spark))
+    return read_report_cells(spark, path)
+
+
+def repair_and_store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its date, nature and area codes mended, as stored or quarantined."""
+    lines, communes = read_lines(spark, data_dir), read_table(spark, data_dir, "communes")
+    return repair.repair_and_store_lines(lines, communes, scratch_folder(spark)).select(
+        "line_id",
+        "source_year",
+        "id_mutation",
+        "date_mutation",
+        "nature_mutation",
+        "code_departement",
+        "code_commune",
+        "n_repairs",
+        "quarantined",
+    )
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table by year with one row for every sale, priced or not."""
     return exports.export_transactions(read_lines(spark, data_dir), scratch_folder(spark))

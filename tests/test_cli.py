@@ -1,4 +1,7 @@
+import pytest
+
 from arpent.cli import main
+from arpent.jobs.screening import line_quarantine_path
 from arpent.queries import catalog
 from arpent.sources.tables import TABLES
 from arpent.streaming.counts import SaleCounts
@@ -41,6 +44,36 @@ def test_a_stream_catches_up_on_its_inbox(spark, tmp_path):
     assert SaleCounts(spark, output).read().first().n_lines == 2
 
 
+def test_a_backlog_is_cut_into_batches_and_state_into_chosen_partitions(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), tmp_path / "live"
+    for sale in numbered([{}, {}]):
+        table(spark, TABLES["line_feed"], [sale]).coalesce(1).write.parquet(inbox, mode="append")
+    command = ["stream", "counts", "--input", inbox, "--output", str(output)]
+    assert main([*command, "--batch-bytes", "1", "--state-partitions", "2"]) == 0
+    assert len(list(output.glob("progress/updates/commits/[0-9]"))) == 2
+    assert len(list(output.glob("progress/updates/state/0/[0-9]"))) == 2
+    assert main([*command, "--types", "1"]) == 1
+
+
+def test_the_running_report_needs_its_year(tmp_path, caplog):
+    assert main(["stream", "report", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
+    assert "needs --years" in caplog.text
+
+
+@pytest.mark.parametrize("command", ["build", "store"])
+def test_stores_screen_dates_and_keep_their_rules(spark, tmp_path, caplog, command):
+    data_dir = write_tables(tmp_path, mutation_lines=numbered([{}, {"date_mutation": None}]))
+    output = tmp_path / "output"
+    options = [command, "--input", data_dir, "--output", str(output), "--years", "2020"]
+    assert main([*options, "--strict"]) == 1
+    assert "transaction D2 of 2020" in caplog.text and not output.exists()
+    assert main([*options, "--slugs", "1=villa"]) == 0
+    assert spark.read.parquet(line_quarantine_path(str(output))).first().line_id == 2
+    assert "nb_ventes_villa" in spark.read.parquet(f"{next(output.glob('*_report'))}").columns
+    assert main(options) == 1
+    assert "made with other rules: {'slugs': [[1, 'villa']]}" in caplog.text
+
+
 def test_every_query_is_listed_on_one_line(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
