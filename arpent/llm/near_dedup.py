@@ -7,7 +7,9 @@
    - First, a text goes to one tile, that of the smallest id it shares any bucket with. This settles
      most buckets, and merges the bulk of even a huge group in linear time.
    - Then every bucket that still spans several groups is cut into blocks, and blocks meet in pairs.
-     Blocks of its largest group need not meet each other. So no candidate is left unchecked.
+     Blocks of its largest group need not meet each other. Large buckets, such as a template makes,
+     first lose the texts that have too many shingles of their own to be linked at all. So no
+     candidate is left undecided.
 4. The links are merged into connected components across tasks.
 """
 
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InputError
 from arpent.llm.frames import attach, deal_out, map_rows, map_slices
+from arpent.llm.shingles import hashed_shingles, merge_similar, numbered_shingles, split_words
 from arpent.llm.superminhash import MAX_SLOTS, band_keys, signatures, widest_bands
-from arpent.llm.text import as_bytes, hash_runs, hash_words, sorted_distinct
+from arpent.llm.text import as_bytes
 from arpent.operators.graphs import connected_components
 from arpent.operators.scratch import materialize
 from arpent.operators.skew import lookup_join
@@ -52,6 +55,10 @@ class Similarity:
     miss_chance: float = 1e-5
     block_shingles: int = 250_000
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that it was written as."""
+        return Fraction(self.threshold).limit_denominator()
+
     def band_slots(self) -> int:
         """The number of signature slots in a band."""
         return widest_bands(self.threshold, self.signature_slots, self.miss_chance)
@@ -109,8 +116,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array, doc_ids: pa.Array) -> tuple:
         sets, digests = [], []
         for text in as_bytes(texts):
-            words = text.lower().split()
-            sets.append(sorted_distinct(hash_runs(hash_words(words), similarity.shingle_words)))
+            words = split_words(text)
+            sets.append(hashed_shingles(words, similarity.shingle_words))
             digests.append(sha256(b" ".join(words)).digest())
         keys = band_keys(signatures(sets, similarity.signature_slots), band_slots)
         return doc_ids, list(map(len, sets)), digests, list(keys)
@@ -152,10 +159,14 @@ def _near_links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
         grouped = lookup_join(members, groups, ["doc_id"])
         buckets = materialize(_open_buckets(grouped, similarity.block_shingles))
         moves, weight = buckets.agg(F.sum("moves"), F.sum("total")).first()
-        if not moves or moves <= _CHEAP_MOVES * weight or moves > moves_before / 2:
+        is_costly = moves and moves > _CHEAP_MOVES * weight
+        if not is_costly or moves > moves_before / 2:
             break
         # Each tile of a crowd made a group of its own. Dealing the crowd anew merges those.
         groups, moves_before = _regroup(groups, meet_by_leader(seed, "inner")), moves
+    if is_costly:
+        grouped = _without_hopeless(grouped, buckets, texts, similarity)
+        buckets = materialize(_open_buckets(grouped, similarity.block_shingles))
 
     tiles = materialize(_pair_blocks(grouped, buckets.drop("moves", "total")))
     paired = lookup_join(texts, tiles, ["doc_id"]).withColumn("tile", F.explode("tiles"))
@@ -199,6 +210,59 @@ def _open_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def _without_hopeless(
+    members: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """`members` less those of large buckets that cannot reach the threshold with any other there.
+
+    At best a text has all its shared shingles in common with a partner, whose private shingles add
+    to their union as its own do.
+    """
+    large = buckets.where(F.col("n_minor") + F.col("n_major") > 2).select("bucket")
+    crowded = materialize(lookup_join(members, large, ["bucket"]))
+    concerned = lookup_join(texts, crowded.select("doc_id").distinct(), ["doc_id"])
+    counts = materialize(_count_private_shingles(concerned, similarity.shingle_words))
+    counted = lookup_join(crowded, counts, ["doc_id"])
+    fewest = materialize(counted.groupBy("bucket").agg(F.min("n_private").alias("fewest")))
+    shared, threshold = F.col("n_shared"), similarity.exact_threshold()
+    union = shared + F.col("n_private") + F.col("fewest")
+    hopeful = lookup_join(counted, fewest, ["bucket"]).where(
+        shared * threshold.denominator >= union * threshold.numerator
+    )
+    others = lookup_join(members, large, ["bucket"], "left_anti")
+    return others.unionByName(hopeful.select(*members.columns))
+
+
+def _count_private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each document's shingles that no other of `texts` has (`n_private`), and the rest.
+
+    Of several texts with one id, the most hopeful figures count.
+    """
+
+    def list_shingles(texts: pa.Array, *keys: pa.Array) -> tuple:
+        sets = [hashed_shingles(split_words(text), shingle_words) for text in as_bytes(texts)]
+        row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        return np.concatenate(sets).view(np.int64), *(key.take(row) for key in keys)
+
+    keyed = texts.select("text", "doc_id", F.xxhash64("text"))
+    columns = dict.fromkeys(["shingle", "doc_id", "variant"], "bigint")
+    shingles = map_slices(keyed, list_shingles, columns)
+    private = (
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("n_texts"), F.min("doc_id"), F.min("variant"))
+        .where(F.col("n_texts") == 1)
+        .select("min(doc_id)", "min(variant)", F.lit(1), F.lit(-1))
+    )
+    return (
+        shingles.select("doc_id", "variant", F.lit(0).alias("private"), F.lit(1).alias("shared"))
+        .union(private)
+        .groupBy("doc_id", "variant")
+        .agg(F.sum("private").alias("private"), F.sum("shared").alias("shared"))
+        .groupBy("doc_id")
+        .agg(F.min("private").alias("n_private"), F.max("shared").alias("n_shared"))
+    )
+
+
 def _pair_blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """The `tiles` in which a text meets the other blocks of a bucket. Minor blocks come first."""
     is_major, chance = F.col("root") == F.col("major"), F.xxhash64("doc_id")
@@ -223,44 +287,14 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(texts: Iterator[tuple]) -> Iterator[tuple]:
         for tile, members in groupby(texts, itemgetter(0)):
             _, doc_ids, groups, contents = zip(*members)
-            sets = _numbered_shingles(contents, similarity.shingle_words)
-            roots = _merge_similar(sets, np.array(groups), Fraction(str(similarity.threshold)))
+            sets = numbered_shingles(contents, similarity.shingle_words)
+            roots = merge_similar(sets, np.array(groups), similarity.exact_threshold())
             yield from ((tile, *link) for link in set(zip(doc_ids, roots.tolist())))
 
     columns = dict.fromkeys(["tile", "doc_id", "root"], "bigint")
     return map_rows(deal_out(rows, ["tile"]), verify, columns)
 
 
-def _numbered_shingles(texts: tuple[bytes | None, ...], n_words: int) -> list[np.ndarray]:
-    """Each text's set of shingles, numbered by their very words rather than by a hash."""
-    numbers, fresh, sets = {}, count(), []
-    for text in texts:
-        words = (text or b"").lower().split()
-        shingles = set(zip(*(words[shift:] for shift in range(min(n_words, len(words))))))
-        sets.append(np.fromiter(map(numbers.setdefault, shingles, fresh), np.intp, len(shingles)))
-    return sets
-
-
-def _merge_similar(sets: list[np.ndarray], roots: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Union the groups, named by `roots`, of all sets that are similar enough."""
-    sizes, elements = np.array(list(map(len, sets))), np.concatenate(sets)
-    starts = np.cumsum(sizes) - sizes
-    is_own, waiting = np.zeros(len(elements), bool), sizes > 0
-    while len(left := np.flatnonzero(waiting)) > 1:
-        names, group, group_sizes = np.unique(roots[left], return_inverse=True, return_counts=True)
-        if len(names) == 1:
-            break
-        # Sets of small groups go first, so those of the largest never need a turn of their own.
-        turn = left[group_sizes[group].argmin()]
-        waiting[turn], is_own[sets[turn]] = False, True
-        common = np.add.reduceat(np.append(is_own[elements], False), starts, dtype=np.int64)
-        is_own[sets[turn]] = False
-        union = sizes + sizes[turn] - common
-        similar = (sizes > 0) & (common * threshold.denominator >= union * threshold.numerator)
-        roots[np.isin(roots, roots[similar])] = roots[similar].min()
-    return roots
-
-
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     """The `smallest` id in the component of each `doc_id` that has a link to another."""
     components = connected_components(links.toDF("src", "dst"))

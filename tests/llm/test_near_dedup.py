@@ -130,5 +130,17 @@ def test_the_work_for_one_large_group_grows_linearly(spark, monkeypatch):
     assert sum(tiles.count() for tiles, _ in moved) <= 3 * 1500
 
 
+def test_pages_that_only_share_a_template_do_not_meet_in_pairs(spark, monkeypatch):
+    moved = record_calls(monkeypatch, near_dedup, "_verify")
+    chance = random.Random(10)
+    template = made_up_words(chance, 100)
+    texts = [[*template, *(f"{page}.{n}" for n in range(30))] for page in range(1000)]
+    docs = documents(spark, enumerate(map(" ".join, [*texts, texts[5][:-8], texts[900][:-8]])))
+    groups = near_duplicate_groups(docs, Similarity(block_shingles=10_000))
+    linked = groups.where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(linked, [(1000, 5), (1001, 900)])
+    assert sum(tiles.count() for tiles, _ in moved) <= 3 * 1000
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
