@@ -15,7 +15,7 @@ from arpent.llm.near_dedup import drop_near_duplicates
 from arpent.llm.quality import score_quality, train_quality_model
 from arpent.llm.queries import MIN_QUALITY, standard_mix
 from arpent.llm.tables import read_table
-from arpent.operators.scratch import materialize
+from arpent.operators.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,10 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result in the shared checkpoint folder."""
+    """Apply all stages to `documents`, storing each result in the shared checkpoint folder.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            kept = stage(spark, docs, data_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
 
 
