@@ -135,12 +135,12 @@ def republished_deeds(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     parcels = materialize(
         identified(sale_lines(lines, rules)).groupBy(*TRANSACTION_KEY, "id_parcelle").agg(first)
     )
-    rounds = [materialize(_compare_with_earliest(materialize(_deed_signatures(parcels)), parcels))]
-    while not (differing := rounds[-1].where(~F.col("is_same"))).isEmpty():
+    passes = [materialize(_compare_with_earliest(materialize(_deed_signatures(parcels)), parcels))]
+    while not (differing := passes[-1].where(~F.col("is_same"))).isEmpty():
         unmatched = differing.select(*TRANSACTION_KEY, "line_id", *_SIGNATURE)
-        rounds.append(materialize(_compare_with_earliest(unmatched, parcels)))
+        passes.append(materialize(_compare_with_earliest(unmatched, parcels)))
     return (
-        reduce(DataFrame.unionByName, rounds)
+        reduce(DataFrame.unionByName, passes)
         .where(F.col("is_same") & (F.col("source_year") > F.col("original_year")))
         .select(*TRANSACTION_KEY, *_ORIGINAL, *_SIGNATURE)
         .drop("parcel_digest")
