@@ -22,9 +22,10 @@ from arpent.operators.skew import max_group_rows, shuffle_partitions
 
 VERDICTS = ("allow", "block")
 
-# The range boundaries are part of the plan, so their number is bounded. With more keys, ranges
-# just grow longer; the sweep spills to disk like any sort.
+# The range boundaries are part of the plan, so their number and length are bounded. Beyond
+# that, ranges just grow longer; the sweep spills to disk like any sort.
 _MAX_RANGES = 20_000
+_MAX_BOUNDARY_BYTES = 512
 _SAMPLES_PER_RANGE = 16
 
 
@@ -133,7 +134,8 @@ def _range_boundaries(keys: DataFrame) -> list[bytes]:
     spark, n_keys = keys.sparkSession, keys.count()
     wanted = max(4 * shuffle_partitions(spark), math.ceil(n_keys / max_group_rows(spark)))
     share = min(wanted, _MAX_RANGES) * _SAMPLES_PER_RANGE / max(n_keys, 1)
-    sample = sorted(bytes(row.key) for row in keys.sample(min(share, 1.0), seed=0).collect())
+    drawn = keys.sample(min(share, 1.0), seed=0).select(F.substring("key", 1, _MAX_BOUNDARY_BYTES))
+    sample = sorted(bytes(key) for (key,) in drawn.collect())
     return sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
