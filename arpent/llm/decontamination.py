@@ -65,6 +65,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **matching: float) -> D
     return attach(docs, found, row_key(), {}, how="left_anti")
 
 
+def with_long_lines(items: DataFrame, min_chars: int = 50) -> DataFrame:
+    """The items, and under the same ids each of their lines that has at least `min_chars`.
+
+    Looking for these also finds what is left of an item once some of its lines have been removed.
+    """
+    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return items.select("item_id", "text").union(lines.where(F.length("text") >= min_chars))
+
+
 def find_matches(
     docs: DataFrame,
     items: DataFrame,

@@ -8,7 +8,7 @@ repeated rows fare as the operator of each stage says, and an empty table stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.llm.decontamination import drop_contaminated
+from arpent.llm.decontamination import drop_contaminated, with_long_lines
 from arpent.llm.line_dedup import drop_repeated_lines
 from arpent.llm.mixing import repeat_copies
 from arpent.llm.near_dedup import drop_near_duplicates
@@ -51,8 +51,11 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the documents that contain a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Remove the documents that contain a benchmark item, or a long line of one.
+
+    Lines count too because removing repeated lines takes the middle out of a much-quoted item.
+    """
+    return drop_contaminated(docs, with_long_lines(read_table(spark, data_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from arpent.sources.tables import small_table
 from tests.llm.support import assert_columns_survive, prose, with_clashing_columns
 
 FOOTER = "Subscribe to our letter."
-SPAM, WITH_FOOTER, EXACT_COPY, NEAR_COPY, LEAK, LONG = range(100, 106)
+SPAM, WITH_FOOTER, EXACT_COPY, NEAR_COPY, LEAK, SECOND_LEAK, LONG = range(100, 107)
 
 
 def write_tables(spark, folder, **tables):
@@ -23,13 +23,14 @@ def planted_dir(spark, tmp_path_factory):
     """Forty clean documents, twenty of made-up spam, and one case for each stage."""
     chance = random.Random(11)
     texts = {n: prose(chance, 12) if n < 40 else "BUY NOW!!! " * n for n in range(60)}
-    item = prose(chance, 3)
+    item = "\n".join(prose(chance, 2) for _ in range(3))
     texts[0] += f"\n{FOOTER}"
     texts[SPAM] = "BUY NOW!!! " * 50
     texts[WITH_FOOTER] = f"{prose(chance, 12)}\n{FOOTER}"
     texts[EXACT_COPY] = texts[1]
     texts[NEAR_COPY] = f"{texts[2]} Loki."
-    texts[LEAK] = f"{prose(chance, 5)} {item} {prose(chance, 5)}"
+    for leak in (LEAK, SECOND_LEAK):
+        texts[leak] = f"{prose(chance, 5)} {item} {prose(chance, 5)}"
     texts[LONG] = prose(chance, 20_000)
     return write_tables(
         spark,
@@ -43,7 +44,7 @@ def planted_dir(spark, tmp_path_factory):
 def test_each_stage_removes_its_case_and_nothing_else(spark, planted_dir):
     docs = with_clashing_columns(read_table(spark, planted_dir, "documents"))
     *filters, (_, mix) = corpus_pipeline.STAGES
-    cases = [{SPAM, *range(40, 60)}, {EXACT_COPY}, {NEAR_COPY}, {LEAK}]
+    cases = [{SPAM, *range(40, 60)}, {EXACT_COPY}, {NEAR_COPY}, {LEAK, SECOND_LEAK}]
     for (_, stage), case in zip(filters, cases):
         before, docs = docs, materialize(stage(spark, docs, planted_dir))
         assert docs.dtypes == before.dtypes
