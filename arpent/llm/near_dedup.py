@@ -53,7 +53,7 @@ class Similarity:
     threshold: float = 0.8
     signature_slots: int = 160
     miss_chance: float = 1e-5
-    block_shingles: int = 250_000
+    block_shingles: int = 60_000
 
     def exact_threshold(self) -> Fraction:
         """The threshold as the fraction that it was written as."""
