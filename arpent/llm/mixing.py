@@ -129,8 +129,9 @@ def _bucket() -> Column:
 
 def _source_sizes(units: DataFrame, weights: DataFrame) -> DataFrame:
     # The density of a log-rank never exceeds 1/4, whatever the priorities. That bounds a bucket.
+    # Ranks span about 16, so the square root gives about as many buckets as rows in the fullest.
     bucket_rows = min(max_group_rows(units.sparkSession), _MAX_BUCKET_ROWS)
-    resolution = F.greatest(F.count("*") / (4 * bucket_rows), F.sqrt(F.count("*")) / 4)
+    resolution = F.greatest(F.count("*") / (4 * bucket_rows), F.sqrt(F.count("*")) / 8)
     sizes = units.groupBy("source_key").agg(
         F.sum("words").alias("source_size"), resolution.alias("resolution")
     )
