@@ -11,6 +11,7 @@ Queries are taken in blocks of bounded size. Each block reads the candidates a f
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,8 @@ from arpent.sources.tables import empty_table
 
 RESULT_COLUMNS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "bigint"}
 
-# Vectors are shorter than this, so that scores and their differences fit 64 bits.
-_MAX_NORM = 2.0**30
-_OWN_ROW_SCORE = -(2**62)
+_MAX_SCORE = 2**63 - 1
+_OWN_ROW_SCORE = -_MAX_SCORE - 1
 # Doubles hold all integers below this, and multiply much faster than integers do.
 _EXACT_IN_DOUBLES = 2.0**52
 _SCORES_AT_A_TIME = 1 << 20
@@ -57,9 +57,10 @@ def top_k(
     out. A histogram has 2 ** `bin_bits` bins, and `block_bytes` bounds the queries and histograms
     that a task holds; neither changes the result.
 
-    Rows take no part if their id, their vector or one of its components is null, or if the vector's
-    norm is 2 ** 30 or more. A shorter vector is padded with zeros. A repeated query is answered
-    once, while a repeated candidate takes a rank each time. Other columns are ignored.
+    Rows take no part if their id, their vector or one of its components is null. A shorter vector
+    is padded with zeros, and a score beyond 64 bits counts as plus or minus 2 ** 63 - 1. A repeated
+    query is answered once, while a repeated candidate takes a rank each time. Other columns are
+    ignored.
     """
     if k < 1 or bin_bits < 1:
         raise InputError("k and bin_bits must be at least 1")
@@ -68,11 +69,10 @@ def top_k(
     candidates, row_bytes = stored.drop("norm"), 8 * (F.size("vector") + (1 << bin_bits))
     results = [empty_table(queries.sparkSession, RESULT_COLUMNS)]
     for table in collect_in_blocks(_usable(queries), row_bytes, block_bytes):
-        reach = np.ceil(table["norm"].to_numpy() * longest * 1.001).astype(np.int64)
+        bounds = np.ceil(table["norm"].to_numpy() * longest * 1.001)
+        reach = np.array([min(int(bound), _MAX_SCORE) for bound in bounds])
         vectors = table["vector"].combine_chunks()
         matrix = _as_matrix(vectors, pc.max(pc.list_value_length(vectors)).as_py())
-        if reach.max() < _EXACT_IN_DOUBLES:
-            matrix = matrix.astype(float)
         block = _Queries(table["vec_id"].to_numpy(), matrix)
         floors = _kth_scores(block, reach, candidates, k, bin_bits)
         results.append(materialize(_best_from(block, floors, candidates, k)))
@@ -87,13 +87,27 @@ class _Queries:
     def score(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A few candidates' ids at a time, in rising order, with a row of scores for each query."""
         batch, step = batch.sort_by("vec_id"), max(_SCORES_AT_A_TIME // len(self.ids), 1)
+        in_doubles = self.matrix.astype(float)
+        norms = np.linalg.norm(in_doubles, axis=1)
         for start in range(0, batch.num_rows, step):
             ids, vectors = batch.slice(start, step).columns
-            tile = _as_matrix(vectors, self.matrix.shape[1]).astype(self.matrix.dtype)
-            scores = (self.matrix @ tile.T).astype(np.int64)
+            tile = _as_matrix(vectors, self.matrix.shape[1])
+            tile_norms = np.linalg.norm(tile, axis=1)
+            if norms.max() * tile_norms.max() < _EXACT_IN_DOUBLES:
+                scores = (in_doubles @ tile.astype(float).T).astype(np.int64)
+            else:
+                scores = self._score_in_integers(tile, np.outer(norms, tile_norms))
             scores[self.ids[:, None] == ids.to_numpy()] = _OWN_ROW_SCORE
             yield ids.to_numpy(), scores
 
+    def _score_in_integers(self, tile: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Only the scores that their `bounds` allow to overflow need unbounded integers."""
+        scores = self.matrix @ tile.T
+        for query, row in np.argwhere(bounds > _MAX_SCORE / 2):
+            exact = sum(map(mul, self.matrix[query].tolist(), tile[row].tolist()))
+            scores[query, row] = max(-_MAX_SCORE, min(exact, _MAX_SCORE))
+        return scores
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     """The `vec_id`, `vector` and `norm` of the rows that take part."""
@@ -102,7 +116,7 @@ def _usable(rows: DataFrame) -> DataFrame:
         F.col("vec_id").cast("bigint"),
         F.col("vector").cast("array<bigint>"),
         F.sqrt(squares).alias("norm"),
-    ).where(F.col("vec_id").isNotNull() & (F.col("norm") < _MAX_NORM))
+    ).dropna(subset=["vec_id", "norm"])
 
 
 def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -125,7 +139,7 @@ def _kth_scores(
     values from `floor`, and to be the `wanted`-th highest of the scores there.
     """
     floor, wanted = -reach, np.full(len(reach), k)
-    span_bits = np.array([int(2 * bound).bit_length() for bound in reach])
+    span_bits = np.array([(2 * bound).bit_length() for bound in reach.tolist()])
     unsettled = np.flatnonzero(span_bits > 0)
     while unsettled.size:
         block = _Queries(queries.ids[unsettled], queries.matrix[unsettled])
@@ -159,11 +173,13 @@ def _bins_of_kth(
         counts = np.zeros((len(floor), n_bins), np.int64)
         for batch in batches:
             for _, scores in queries.score(batch):
-                scores -= floor[:, None]
-                inside = scores >> span_bits[:, None] == 0
-                scores >>= shift[:, None]
-                scores += np.arange(0, counts.size, n_bins)[:, None]
-                np.add.at(counts.reshape(-1), scores[inside], 1)
+                reached = scores >= floor[:, None]
+                slot = np.repeat(np.arange(len(floor)), np.count_nonzero(reached, axis=1))
+                # The distance between two scores may need all 64 bits.
+                distance = (scores[reached] - floor[slot]).view(np.uint64)
+                number = distance >> shift.astype(np.uint64)[slot]
+                inside = number < (1 << (span_bits - shift)).astype(np.uint64)[slot]
+                np.add.at(counts.reshape(-1), (slot * n_bins + number.view(np.int64))[inside], 1)
         # Bins below the one with this task's own k-th score cannot hold the overall one.
         n_above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         slot, number = np.nonzero((counts > 0) & (n_above < wanted[:, None]))

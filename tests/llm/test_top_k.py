@@ -9,6 +9,8 @@ from arpent.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows
 
+MAX_SCORE = 2**63 - 1
+
 
 def vectors(spark, rows):
     return small_table(spark, {"vec_id": "bigint", "vector": "array<bigint>"}, rows).coalesce(3)
@@ -17,7 +19,7 @@ def vectors(spark, rows):
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
         scored = [
-            (-sum(x * y for x, y in zip(query, vector)), vec_id)
+            (-max(-MAX_SCORE, min(sum(x * y for x, y in zip(query, vector)), MAX_SCORE)), vec_id)
             for vec_id, vector in candidates
             if vec_id != query_id
         ]
@@ -27,8 +29,8 @@ def brute_force(queries, candidates, k):
 
 @pytest.mark.parametrize(
     "spread, options",
-    [(2, {"bin_bits": 2}), (200, {"block_bytes": 40_000}), (2**28, {"bin_bits": 16})],
-    ids=["many_ties", "several_blocks", "beyond_doubles"],
+    [(2, {"bin_bits": 2}), (200, {"block_bytes": 40_000}), (2**28, {"bin_bits": 16}), (2**31, {})],
+    ids=["many_ties", "several_blocks", "beyond_doubles", "around_64_bits"],
 )
 def test_results_equal_brute_force(spark, spread, options):
     chance = random.Random(spread)
@@ -44,7 +46,8 @@ def test_results_equal_brute_force(spark, spread, options):
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_rows(spark, k):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, -1, 7]), (6, [2, 2])]
-    unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**40, 0])]
+    usable += [(9, [2**40, 0]), (10, [2**62, 1 - 2**62]), (11, [-(2**63), 5]), (12, [2**63 - 1])]
+    unusable = [(None, [1, 1]), (7, None), (8, [1, None])]
     table = with_clashing_columns(vectors(spark, [*usable, usable[-1], *unusable]))
     assert_same_rows(top_k(table, table, k), brute_force(usable, [*usable, usable[-1]], k))
 
