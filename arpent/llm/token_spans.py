@@ -8,6 +8,7 @@ from typing import Protocol
 import numpy as np
 import regex
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from arpent.errors import InputError
@@ -24,17 +25,20 @@ class SpanTokenizer(Protocol):
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> SpanTokenizer:
-    """Load a `.tiktoken` rank file or a `tokenizers` `.json` file from the submitting machine.
+    """Load a `.tiktoken` rank file, a `tokenizers` `.json` file or a SentencePiece `.model`.
 
-    A relative `name` is looked for in `folder`, by default the one that TOKENIZER_DIR names.
-    Special tokens that are spelled out in a text count as ordinary text.
+    The file is read on the submitting machine. A relative `name` is looked for in `folder`, by
+    default the one that TOKENIZER_DIR names. Special tokens that are spelled out in a text count as
+    ordinary text.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name)
     if path.suffix == ".tiktoken":
         return RankFileTokenizer(path)
     if path.suffix == ".json":
         return JsonTokenizer(path)
-    raise InputError(f"{path} is neither a .tiktoken nor a .json file")
+    if path.suffix == ".model":
+        return PieceTokenizer(path)
+    raise InputError(f"{path} is not a .tiktoken, .json or .model file")
 
 
 class RankFileTokenizer:
@@ -86,3 +90,16 @@ class JsonTokenizer:
         offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
         starts, stops = np.array(offsets, np.int64).reshape(-1, 2).T
         return starts, stops
+
+
+class PieceTokenizer:
+    """A SentencePiece model. Fallback bytes and the blank that it adds cover the next character."""
+
+    def __init__(self, path: Path):
+        self._processor = SentencePieceProcessor(model_proto=path.read_bytes())
+
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """See `SpanTokenizer`."""
+        offsets = self._processor.encode(text, return_type="offset_mapping")["offsets"]
+        starts, stops = np.array(offsets, np.int64).reshape(-1, 2).T
+        return starts, np.maximum(stops, np.minimum(starts + 1, len(text)))

@@ -75,6 +75,15 @@ def test_a_token_across_two_fields_follows_the_rule(spark, rule, counts):
     assert [(section.start, section.stop) for section in row.sections] == [(0, 7), (7, 7), (7, 11)]
 
 
+def test_fallback_bytes_count_for_the_field_of_their_character(spark):
+    fields = dict.fromkeys(["title", "body"], "string")
+    rows = small_table(spark, fields, [("Hello", "🧿"), (None, None), (" a", "")])
+    tokenizer = load_tokenizer("piece_bpe_32k.model")
+    counted = count_field_tokens(rows, list(fields), tokenizer, separator="")
+    totals = counted.select("n_tokens", "n_unassigned", "sections.n_tokens").collect()
+    assert [tuple(row) for row in totals] == [(5, 0, [1, 4]), (0, 0, [0, 0]), (2, 0, [2, 0])]
+
+
 def test_odd_rows(spark, tokenizer):
     rows = [(1, None), (2, ""), (None, "One. Two"), (4, "One. Two"), (4, "One. Two")]
     rows += [(5, "word. " * 300_000), (6, " " * 1_100_000 + "x")]
