@@ -6,68 +6,136 @@
 
 An expression that a class has rarely or never seen thus gets its probability from counts that all
 classes share, and is no strong evidence either way.
+
+A model is two tables that hold every bigram and every symbol; nothing is pruned.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators.scratch import materialize
+from arpent.operators.skew import fits_broadcast, lookup_join
+
 
 @dataclass(frozen=True)
-class KneserNey:
-    """The last axis of each table runs over the classes."""
+class LoadedKneserNey:
+    """A whole model as arrays, for use inside a task. Their last axis runs over the classes."""
 
-    # Sorted `previous * n_symbols + symbol` of the listed bigrams, and one key above them all.
+    symbols: pa.Array
+    # Sorted `previous * len(symbols) + symbol` of the bigrams, and one key above them all.
     keys: np.ndarray
     discounted: np.ndarray
     leftover: np.ndarray
     lower_order: np.ndarray
 
     def probabilities(self, previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """The probability of each symbol after the one before it, under each class."""
-        wanted = previous * len(self.lower_order) + symbol
+        """The probability of each symbol after the one before it. Both are places in `symbols`."""
+        wanted = previous * len(self.symbols) + symbol
         found = np.searchsorted(self.keys, wanted)
         found[self.keys[found] != wanted] = -1
         return self.discounted[found] + self.leftover[previous] * self.lower_order[symbol]
 
 
+@dataclass(frozen=True)
+class KneserNey:
+    """A model of any size. Each figure in its tables is an array with a value for each class."""
+
+    # `previous`, `symbol`, and the count that is `kept` after the discount.
+    bigrams: DataFrame
+    # `symbol`, its `lower_order` probability, and as a context its `total` and `leftover`.
+    symbols: DataFrame
+
+    def probabilities(self, pairs: DataFrame) -> DataFrame:
+        """The `probabilities` of each distinct pair of a `previous` and a `symbol` of the model."""
+        key = ["previous", "symbol"]
+        contexts = self.symbols.select(F.col("symbol").alias("previous"), "total", "leftover")
+        pairs = materialize(pairs.select(key).distinct())
+        pairs = materialize(lookup_join(pairs, contexts, ["previous"]))
+        pairs = lookup_join(pairs, self.symbols.select("symbol", "lower_order"), ["symbol"])
+
+        def interpolate(lower: Column, kind: Column) -> Column:
+            discounted = F.zeroifnull(F.get("kept", kind)) / F.get("total", kind)
+            return discounted + F.get("leftover", kind) * lower
+
+        return pairs.join(self.bigrams, key, "left").select(
+            *key, F.transform("lower_order", interpolate).alias("probabilities")
+        )
+
+    def load(self) -> LoadedKneserNey | None:
+        """The model as arrays, or None if it measures too large for every task to hold it."""
+        if not (fits_broadcast(self.bigrams) and fits_broadcast(self.symbols)):
+            return None
+        bigrams, symbols = self.bigrams.toArrow(), self.symbols.toArrow().sort_by("symbol")
+        names, n_classes = symbols["symbol"].combine_chunks(), len(symbols["total"][0])
+
+        def figures(column: pa.ChunkedArray) -> np.ndarray:
+            return pc.list_flatten(column).to_numpy().reshape(-1, n_classes)
+
+        previous, symbol = (
+            pc.index_in(bigrams[end], names).to_numpy().astype(np.int64)
+            for end in ("previous", "symbol")
+        )
+        keys = previous * len(names) + symbol
+        discounted = figures(bigrams["kept"]) / figures(symbols["total"])[previous]
+        in_order = np.argsort(keys)
+        return LoadedKneserNey(
+            names,
+            np.append(keys[in_order], len(names) ** 2),
+            np.pad(discounted[in_order], ((0, 1), (0, 0))),
+            figures(symbols["leftover"]),
+            figures(symbols["lower_order"]),
+        )
+
+
 def estimate(
-    bigrams: DataFrame, classes: list[str], n_symbols: int, discount: float, max_bigrams: int
+    bigrams: DataFrame, symbols: DataFrame, classes: list[str], discount: float
 ) -> KneserNey:
     """Estimate the models from a stored table of `previous`, `symbol` and a count for each class.
 
-    Context totals and continuation counts are summed by Spark over all bigrams. The model lists
-    the `max_bigrams` most frequent; the mass of any others goes to the lower order, so
-    probabilities still add up to one.
+    `symbols` lists every `symbol` that may be asked about, whether or not it has been seen.
     """
 
-    def per_symbol(key: str, measures: list[Column]) -> np.ndarray:
-        totals = bigrams.groupBy(key).agg(*measures).toArrow()
-        table = np.zeros((n_symbols, len(measures)))
-        table[totals[key].to_numpy()] = np.column_stack([c.to_numpy() for c in totals.columns[1:]])
-        return table
-
-    totals = per_symbol("previous", [F.sum(name) for name in classes])
-    contexts = per_symbol("symbol", [F.count("*"), *(F.count_if(F.col(c) > 0) for c in classes)])
-    shared = _interpolate(contexts[:, :1], discount, 1 / n_symbols)
-    lower_order = _interpolate(contexts[:, 1:], discount, shared)
-
-    key = (F.col("previous").cast("bigint") * n_symbols + F.col("symbol")).alias("key")
-    frequent = bigrams.select(key, *classes).orderBy(F.desc(sum(map(F.col, classes))), "key")
-    listed = frequent.limit(max_bigrams).toArrow().sort_by("key")
-    keys = listed["key"].to_numpy()
-    counts = np.column_stack([listed[name].to_numpy() for name in classes])
-    discounted = np.maximum(counts - discount, 0) / np.maximum(totals[keys // n_symbols], 1)
-    leftover = np.ones(totals.shape)
-    np.subtract.at(leftover, keys // n_symbols, discounted)
+    def kept(count: Column) -> Column:
+        return F.greatest(count - discount, F.lit(0.0))
+
+    def as_context(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("leads"), value)))
+
+    counts = [F.col(name) for name in classes]
+    totals = [F.greatest(as_context(count), F.lit(1)) for count in counts]
+    leftovers = [1 - as_context(kept(count)) / total for count, total in zip(counts, totals)]
+    # The contexts in any class come last.
+    seen = [*(count > 0 for count in counts), F.lit(True)]
+    ends = F.stack(F.lit(2), "previous", F.lit(True), "symbol", F.lit(False))
+    per_symbol = materialize(
+        bigrams.select(ends.alias("symbol", "leads"), *classes)
+        .unionByName(symbols.select("symbol"), allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.array(totals).alias("total"),
+            F.array(leftovers).alias("leftover"),
+            F.array([F.count_if(~F.col("leads") & is_seen) for is_seen in seen]).alias("contexts"),
+        )
+    )
+    contexts = [F.col("contexts")[kind] for kind in range(len(seen))]
+    n_symbols, n_contexts, n_kept = per_symbol.agg(
+        F.count("*"),
+        F.array([F.greatest(F.sum(count), F.lit(1)) for count in contexts]),
+        F.array([F.sum(kept(count)) for count in contexts]),
+    ).first()
+
+    def interpolate(kind: int, lower: Column | float) -> Column:
+        leftover = 1 - n_kept[kind] / n_contexts[kind]
+        return kept(contexts[kind]) / n_contexts[kind] + leftover * lower
+
+    shared = interpolate(len(classes), 1 / n_symbols)
+    lower_order = F.array([interpolate(kind, shared) for kind in range(len(classes))])
     return KneserNey(
-        np.append(keys, n_symbols**2), np.pad(discounted, ((0, 1), (0, 0))), leftover, lower_order
+        bigrams.select("previous", "symbol", F.array(*map(kept, counts)).alias("kept")),
+        per_symbol.select("symbol", "total", "leftover", lower_order.alias("lower_order")),
     )
-
-
-def _interpolate(counts: np.ndarray, discount: float, lower: np.ndarray | float) -> np.ndarray:
-    """Discount each column of counts, and spread what that frees according to `lower`."""
-    discounted = np.maximum(counts - discount, 0) / np.maximum(counts.sum(axis=0), 1)
-    return discounted + (1 - discounted.sum(axis=0)) * lower

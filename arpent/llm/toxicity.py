@@ -6,11 +6,17 @@ spread over the two classes is not chance; a rare word is known by its beginning
 are one symbol: which of them is used is taken to be alike in both classes, so it cancels out.
 
 The difference in log-likelihood per word is turned into a probability by an isotonic fit on
-labelled documents that the counts have not seen. Scoring is one pass without a shuffle.
+labelled documents that the counts have not seen.
+
+The vocabulary and the bigrams are tables that grow with the corpus. While they measure small, tasks
+hold them whole and scoring is one pass without a shuffle. Beyond that, each text's terms and
+bigrams are joined to the tables, which gives the same scores.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.frames import annotate, map_slices
+from arpent.errors import InputError
+from arpent.llm.frames import annotate, attach, map_slices
 from arpent.llm.kneser_ney import KneserNey, estimate
 from arpent.llm.labels import agreed_labels
 from arpent.llm.text import fold, sorted_distinct
 from arpent.operators.scratch import materialize
-from arpent.operators.skew import lookup_join
+from arpent.operators.skew import fits_broadcast, lookup_join, salted_join
+from arpent.sources.tables import small_table
 
 _CLASSES = ["ordinary", "toxic"]
-_COUNT_COLUMNS = dict.fromkeys(_CLASSES, "bigint")
-_OTHER_WORD, _START_OF_TEXT, _N_RESERVED = 0, 1, 2
+# Symbols that no word or beginning of a word can equal.
+_OTHER_WORD, _START_OF_TEXT = _RESERVED = "?", "^"
 _STEM_CHARS = 6
 # One labelled document in this many calibrates the score.
 _CALIBRATION_FOLDS = 4
@@ -37,41 +45,14 @@ _RATIO_SCALE, _BINS_PER_UNIT = 0.001, 16
 
 
 @dataclass(frozen=True)
-class Smoothing:
-    """What the language models keep apart. Only the model's size is bounded, never its counts.
+class ToxicityModel:
+    """The language models, and the points of the rising curve from log-ratio to probability.
 
-    A term is in the vocabulary if giving it a rate for each class explains its document counts
-    better, by the Bayesian information criterion, and it is among the `max_terms` that do so most.
+    The language models are scratch tables, and last as long as those do.
     """
 
-    discount: float = 0.75
-    max_terms: int = 100_000
-    max_bigrams: int = 1_000_000
-
-
-@dataclass(frozen=True)
-class LanguageModels:
-    """The terms that have a symbol of their own, and the models of both classes."""
-
-    vocabulary: pa.Array
-    bigrams: KneserNey
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word of each text; NaN if it has no words."""
-        row, previous, symbol = _bigrams(texts, self.vocabulary)
-        ordinary, toxic = self.bigrams.probabilities(previous, symbol).T
-        sums = np.bincount(row, np.log(toxic / ordinary), len(texts))
-        n_words = np.bincount(row, minlength=len(texts))
-        return np.where(n_words > 0, sums / np.maximum(n_words, 1), np.nan)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The language models, and the points of the rising curve from log-ratio to probability."""
-
-    languages: LanguageModels
-    ratios: np.ndarray
-    chances: np.ndarray
+    languages: KneserNey
+    curve: list[tuple[float, float]]
 
 
 class _Pool(NamedTuple):
@@ -84,24 +65,26 @@ class _Pool(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()
+    docs: DataFrame, labels: DataFrame, discount: float = 0.75
 ) -> ToxicityModel:
     """Learn from every document of `docs` to whose `doc_id` `labels` gives a `toxic` of 0 or 1.
 
     Equal texts with the same label count once. See `agreed_labels` for null and conflicting
     labels. Without toxic examples, every score is 0.
     """
+    if not 0 < discount <= 1:
+        raise InputError("the discount must be in (0, 1]")
     labelled = lookup_join(
         docs.select("doc_id", "text"), materialize(agreed_labels(labels, "toxic")), ["doc_id"]
     )
     examples = materialize(labelled.select("text", "label").dropna().distinct())
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    curve = _calibrate(_count(examples.where(~calibrates), smoothing), examples.where(calibrates))
-    languages = _count(examples, smoothing)
+    curve = _calibrate(_count(examples.where(~calibrates), discount), examples.where(calibrates))
+    languages = _count(examples, discount)
     if len({chance for _, chance in curve}) < 2:
         # Too few examples were set aside to tell the classes apart.
         curve = _calibrate(languages, examples) or [(0.0, 0.0)]
-    return ToxicityModel(languages, *np.array(curve).T)
+    return ToxicityModel(languages, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,13 +93,49 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no words scores 0 and has a ratio of 0. Equal texts score alike.
     Columns named like the two results are replaced.
     """
+    ratio, (lowest, least) = F.col("log_ratio"), model.curve[0]
+    score = F.when(ratio.isNull(), 0.0).when(ratio <= lowest, least)
+    for (left, low), (right, high) in pairwise(model.curve):
+        if left < right:
+            score = score.when(ratio < right, low + (ratio - left) / (right - left) * (high - low))
+    return _with_log_ratios(docs, model.languages).withColumns(
+        {"score": score.otherwise(model.curve[-1][1]), "log_ratio": F.zeroifnull(ratio)}
+    )
+
 
-    def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ratios = model.languages.log_ratios(texts)
-        chances = np.interp(ratios, model.ratios, model.chances)
-        return np.where(np.isnan(ratios), 0.0, chances), np.nan_to_num(ratios)
+def _with_log_ratios(docs: DataFrame, languages: KneserNey) -> DataFrame:
+    """Add `log_ratio`: toxic minus ordinary log-likelihood per word, or null without words."""
+    if (loaded := languages.load()) is None:
+        return _with_joined_log_ratios(docs, languages)
+
+    def log_ratios(texts: pa.Array) -> list[pa.Array]:
+        row, previous, symbol = _bigrams(texts, loaded.symbols)
+        ordinary, toxic = loaded.probabilities(previous, symbol).T
+        sums = np.bincount(row, np.log(toxic / ordinary), len(texts))
+        n_words = np.bincount(row, minlength=len(texts))
+        return [pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)]
+
+    return annotate(docs, ["text"], log_ratios, {"log_ratio": "double"})
+
+
+def _with_joined_log_ratios(docs: DataFrame, languages: KneserNey) -> DataFrame:
+    """Copies of a text pool their bigrams, which leaves the mean as it is."""
+    texts = docs.select("text", _digest().alias("digest"))
+    bigrams = materialize(_list_bigrams(texts, languages.symbols.select("symbol")))
+    ordinary, toxic = (F.col("probabilities")[kind] for kind in range(len(_CLASSES)))
+    weights = languages.probabilities(bigrams).select(
+        "previous", "symbol", F.log(toxic / ordinary).alias("weight")
+    )
+    means = materialize(
+        lookup_join(bigrams, materialize(weights), ["previous", "symbol"])
+        .groupBy("digest")
+        .agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("mean"))
+    )
+    return attach(docs, means, {"digest": _digest()}, {"log_ratio": F.col("mean")})
 
-    return annotate(docs, ["text"], score, {"score": "double", "log_ratio": "double"})
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -128,77 +147,118 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return row[is_new], word[is_new], coded.dictionary
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    """The beginning of each long word, marked with a hyphen; short words stay as they are."""
+def _terms(words: pa.Array) -> pa.Array:
+    """The words, and then their beginnings, marked with a hyphen; a short word is its own."""
     cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS), "-", "")
-    return pc.if_else(pc.greater(pc.utf8_length(words), _STEM_CHARS), cut, words)
+    is_long = pc.greater(pc.utf8_length(words), _STEM_CHARS)
+    return pa.concat_arrays([words, pc.if_else(is_long, cut, words)])
+
 
+def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the number of each distinct term of each text, and the terms by number."""
+    row, word, words = _words(texts)
+    coded = _terms(words).dictionary_encode()
+    n_terms, terms = len(coded.dictionary), coded.indices.to_numpy().reshape(2, -1)[:, word]
+    return *np.divmod(sorted_distinct((row * n_terms + terms).ravel()), n_terms), coded.dictionary
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """The row, the previous symbol and the symbol of every word of the texts."""
-    row, word, distinct = _words(texts)
-    term = pc.coalesce(*(pc.index_in(form, vocabulary) for form in (distinct, _stems(distinct))))
-    symbol = pc.add(term, _N_RESERVED).fill_null(_OTHER_WORD).to_numpy().astype(np.int64)[word]
-    return row, np.where(np.diff(row, prepend=-1) > 0, _START_OF_TEXT, np.roll(symbol, 1)), symbol
 
+def _bigrams(texts: pa.Array, symbols: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row of every word, and the places in `symbols` of the word before it and of itself."""
+    row, word, words = _words(texts)
+    other, start = (symbols.index(name).as_py() for name in (_OTHER_WORD, _START_OF_TEXT))
+    places = pc.index_in(_terms(words), symbols)
+    known = pc.coalesce(places[: len(words)], places[len(words) :])
+    symbol = known.fill_null(other).to_numpy().astype(np.int64)[word]
+    return row, np.where(np.diff(row, prepend=-1) > 0, start, np.roll(symbol, 1)), symbol
 
-def _sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
-    return materialize(counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _CLASSES)))
 
+def _list_bigrams(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often (`n`) each `symbol` follows each `previous` one in each `text`.
 
-def _class_counts(group: np.ndarray, labels: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.bincount(2 * group + labels, minlength=2 * n_groups).reshape(-1, 2).T
+    The text must come first, and the other columns are repeated beside its bigrams.
+    """
+    columns = {**dict(texts.dtypes[1:]), "previous": "string", "symbol": "string", "n": "bigint"}
+
+    def count(symbols: pa.Array, texts: pa.Array, *others: pa.Array) -> tuple:
+        row, previous, symbol = _bigrams(texts, symbols)
+        pairs, pair = np.unique(previous * len(symbols) + symbol, return_inverse=True)
+        keys, counts = np.unique(row * len(pairs) + pair, return_counts=True)
+        row, pair = np.divmod(keys, len(pairs))
+        ends = map(symbols.take, np.divmod(pairs[pair], len(symbols)))
+        return *(column.take(row) for column in others), *ends, counts
+
+    def count_with_own_symbols(*columns: pa.Array) -> tuple:
+        symbols = pa.concat_arrays([pa.array(_RESERVED), columns[-1].flatten().unique()])
+        return count(symbols, *columns[:-1])
+
+    if fits_broadcast(vocabulary):
+        symbols = vocabulary.toArrow()["symbol"].combine_chunks()
+        return map_slices(texts, partial(count, symbols), columns)
+    return map_slices(_with_own_symbols(texts, vocabulary), count_with_own_symbols, columns)
+
+
+def _with_own_symbols(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add `symbols`: the part of the vocabulary that each `text` uses."""
+
+    def list_terms(texts: pa.Array, digests: pa.Array) -> tuple:
+        row, term, terms = _distinct_terms(texts)
+        return digests.take(row), terms.take(term)
+
+    columns = {"digest": "binary", "symbol": "string"}
+    terms = materialize(map_slices(texts.select("text", _digest()), list_terms, columns))
+    used = materialize(
+        salted_join(terms, vocabulary, ["symbol"], "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_set("symbol").alias("symbols"))
+    )
+    return attach(texts, used, {"digest": _digest()}, {"symbols": F.col("symbols")})
 
 
-def _count(examples: DataFrame, smoothing: Smoothing) -> LanguageModels:
+def _count(examples: DataFrame, discount: float) -> KneserNey:
     """Choose a vocabulary for rows of `text` and `label`, and count their bigrams."""
-    vocabulary = _vocabulary(examples, smoothing.max_terms)
-    n_symbols = _N_RESERVED + len(vocabulary)
+    vocabulary = _vocabulary(examples)
+    counts = (
+        F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name)
+        for label, name in enumerate(_CLASSES)
+    )
+    bigrams = _list_bigrams(examples, vocabulary).groupBy("previous", "symbol").agg(*counts)
+    return estimate(materialize(bigrams), vocabulary, _CLASSES, discount)
 
-    def count_bigrams(texts: pa.Array, labels: pa.Array) -> tuple:
-        row, previous, symbol = _bigrams(texts, vocabulary)
-        keys, group = np.unique(previous * n_symbols + symbol, return_inverse=True)
-        return *np.divmod(keys, n_symbols), *_class_counts(group, labels.to_numpy()[row], len(keys))
 
-    columns = {"previous": "bigint", "symbol": "bigint", **_COUNT_COLUMNS}
-    bigrams = _sum_counts(map_slices(examples, count_bigrams, columns), "previous", "symbol")
-    models = estimate(bigrams, _CLASSES, n_symbols, smoothing.discount, smoothing.max_bigrams)
-    return LanguageModels(vocabulary, models)
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """A `symbol` for every term whose document counts a rate for each class explains better.
 
+    The Bayesian information criterion decides, however many terms pass it.
+    """
 
-def _vocabulary(examples: DataFrame, max_terms: int) -> pa.Array:
     def count_documents(texts: pa.Array, labels: pa.Array) -> tuple:
-        row, word, distinct = _words(texts)
-        coded = pa.concat_arrays([distinct, _stems(distinct)]).dictionary_encode()
-        n_terms, terms = len(coded.dictionary), coded.indices.to_numpy().reshape(2, -1)[:, word]
-        row, term = np.divmod(sorted_distinct((row * n_terms + terms).ravel()), n_terms)
-        return coded.dictionary, *_class_counts(term, labels.to_numpy()[row], n_terms)
-
-    columns = {"term": "string", **_COUNT_COLUMNS}
-    counts = _sum_counts(map_slices(examples, count_documents, columns), "term")
-    totals = counts.agg(*(F.zeroifnull(F.sum(name)) for name in _CLASSES)).first()
+        row, term, terms = _distinct_terms(texts)
+        counts = np.bincount(2 * term + labels.to_numpy()[row], minlength=2 * len(terms))
+        return terms, *counts.reshape(-1, 2).T
+
+    columns = {"symbol": "string", **dict.fromkeys(_CLASSES, "bigint")}
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _CLASSES]
+    counts = map_slices(examples, count_documents, columns)
+    counts = materialize(counts.groupBy("symbol").agg(*sums))
+    totals = counts.agg(*sums).first()
     n_observed = max(sum(totals), 1)
 
     def surprise(name: str, total: int) -> Column:
         expected = sum(map(F.col, _CLASSES)) * (total / n_observed)
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
 
-    evidence = 2 * sum(map(surprise, _CLASSES, totals))
-    telling = counts.where(evidence > math.log(n_observed)).orderBy(F.desc(evidence), "term")
-    return pa.array([row.term for row in telling.limit(max_terms).collect()], pa.string())
+    telling = counts.where(2 * sum(map(surprise, _CLASSES, totals)) > math.log(n_observed))
+    reserved = small_table(examples.sparkSession, {"symbol": "string"}, list(zip(_RESERVED)))
+    return materialize(telling.select("symbol").union(reserved))
 
 
-def _calibrate(languages: LanguageModels, examples: DataFrame) -> list[tuple[float, float]]:
+def _calibrate(languages: KneserNey, examples: DataFrame) -> list[tuple[float, float]]:
     """Rising points of (log-ratio, share of toxic examples), by pooling adjacent violators."""
-
-    def ratios(texts: pa.Array, labels: pa.Array) -> tuple:
-        return languages.log_ratios(texts), labels
-
     histogram = (
-        map_slices(examples, ratios, {"ratio": "double", "label": "int"})
-        .dropna()
-        .groupBy(F.round(F.asinh(F.col("ratio") / _RATIO_SCALE) * _BINS_PER_UNIT))
-        .agg(F.min("ratio"), F.max("ratio"), F.avg("label"), F.count("*"))
+        _with_log_ratios(examples, languages)
+        .dropna(subset="log_ratio")
+        .groupBy(F.round(F.asinh(F.col("log_ratio") / _RATIO_SCALE) * _BINS_PER_UNIT))
+        .agg(F.min("log_ratio"), F.max("log_ratio"), F.avg("label"), F.count("*"))
     )
     pools: list[_Pool] = []
     for _, *figures in sorted(histogram.collect()):

@@ -13,6 +13,7 @@ from tests.llm.support import (
     made_up_words,
     with_clashing_columns,
 )
+from tests.support import as_if_huge, assert_same_rows
 
 # Nonsense that stands in for abusive words.
 INSULTS = ["grobble", "snarf", "zounderkite"]
@@ -24,11 +25,18 @@ def labels(spark, rows):
     return small_table(spark, {"doc_id": "bigint", "toxic": "int"}, list(rows))
 
 
-def all_probabilities(spark, max_bigrams):
+def all_probabilities(spark, form):
     columns = dict.fromkeys(["previous", "symbol", "a", "b"], "bigint")
     table = small_table(spark, columns, [(*bigram, *counts) for bigram, counts in COUNTS.items()])
-    model = estimate(table, ["a", "b"], n_symbols=4, discount=0.75, max_bigrams=max_bigrams)
-    return model.probabilities(*np.array(list(product(range(4), repeat=2))).T).reshape(4, 4, 2)
+    model = estimate(table, spark.range(4).toDF("symbol"), ["a", "b"], discount=0.75)
+    pairs = list(product(range(4), repeat=2))
+    if form == "arrays":
+        return model.load().probabilities(*np.array(pairs).T).reshape(4, 4, 2)
+    asked = small_table(spark, {"previous": "bigint", "symbol": "bigint"}, pairs * 2)
+    with as_if_huge(spark):
+        assert model.load() is None
+        rows = sorted(model.probabilities(asked).collect())
+    return np.reshape([row.probabilities for row in rows], (4, 4, 2))
 
 
 def textbook_probability(previous, symbol, kind):
@@ -55,24 +63,37 @@ def corpus(spark):
     return documents(spark, [*enumerate(texts), (1, None), (2, ""), (None, "snarf"), (3, texts[3])])
 
 
-@pytest.fixture(scope="module")
-def model(spark, corpus):
+def train(spark, corpus):
     known = [(n, int(n % 4 == 0)) for n in range(300)] + [(None, 1), (5, None), (6, 1)]
     return train_toxicity_model(with_clashing_columns(corpus), labels(spark, known))
 
 
-def test_probabilities_equal_the_textbook_formula(spark):
-    found = all_probabilities(spark, max_bigrams=100)
-    for place in product(range(4), range(4), range(2)):
-        assert found[place] == pytest.approx(textbook_probability(*place))
+@pytest.fixture(scope="module")
+def model(spark, corpus):
+    return train(spark, corpus)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    found = all_probabilities(spark, max_bigrams=2)
+@pytest.mark.parametrize("form", ["arrays", "tables"])
+def test_probabilities_equal_the_textbook_formula_and_add_up_to_one(spark, form):
+    found = all_probabilities(spark, form)
+    for place in product(range(4), range(4), range(2)):
+        assert found[place] == pytest.approx(textbook_probability(*place))
     assert (found > 0).all()
     np.testing.assert_allclose(found.sum(axis=1), 1)
 
 
+def test_a_model_too_large_for_a_task_gives_the_same_scores(spark, corpus, model):
+    odd = documents(spark, [(7, "?!"), (8, "Zounderkites ba " * 20_000), *[(9, "ba snarf")] * 200])
+    docs = with_clashing_columns(corpus.union(odd))
+    columns = ["doc_id", "text", "log_ratio", "score"]
+    expected = score_toxicity(docs, model).select(columns).collect()
+    with as_if_huge(spark, max_group_rows=100):
+        scored = score_toxicity(docs, train(spark, corpus))
+        assert_same_rows(scored.select(columns), expected)
+        assert_columns_survive(scored, "score")
+        assert score_toxicity(documents(spark, []), model).collect() == []
+
+
 def test_unlabelled_documents_are_told_apart(corpus, model):
     scored = score_toxicity(corpus.where("doc_id >= 300"), model).collect()
     assert [row.score >= 0.5 for row in scored] == [row.doc_id % 4 == 0 for row in scored]
