@@ -17,12 +17,12 @@ import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.errors import InputError
@@ -35,6 +35,8 @@ from arpent.operators.skew import fits_broadcast, lookup_join, salted_join
 from arpent.sources.tables import small_table
 
 _CLASSES = ["ordinary", "toxic"]
+_MODEL_TABLES = ("bigrams", "symbols", "curve")
+_CURVE_COLUMNS = {"log_ratio": "double", "chance": "double"}
 # Symbols that no word or beginning of a word can equal.
 _OTHER_WORD, _START_OF_TEXT = _RESERVED = "?", "^"
 _STEM_CHARS = 6
@@ -48,12 +50,25 @@ _RATIO_SCALE, _BINS_PER_UNIT = 0.001, 16
 class ToxicityModel:
     """The language models, and the points of the rising curve from log-ratio to probability.
 
-    The language models are scratch tables, and last as long as those do.
+    A model that has just been trained lies in scratch tables; `write` keeps it for later runs.
     """
 
     languages: KneserNey
     curve: list[tuple[float, float]]
 
+    def write(self, folder: str) -> None:
+        """Store the model as three tables in `folder`, which must not hold one yet."""
+        bigrams, symbols = self.languages.bigrams, self.languages.symbols
+        curve = small_table(bigrams.sparkSession, _CURVE_COLUMNS, self.curve)
+        for name, table in zip(_MODEL_TABLES, (bigrams, symbols, curve)):
+            table.write.parquet(f"{folder}/{name}")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `write` stored in `folder`."""
+        bigrams, symbols, curve = (spark.read.parquet(f"{folder}/{name}") for name in _MODEL_TABLES)
+        return cls(KneserNey(bigrams, symbols), sorted(map(tuple, curve.collect())))
+
 
 class _Pool(NamedTuple):
     """Examples with neighbouring log-ratios."""

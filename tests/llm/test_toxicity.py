@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from arpent.llm.kneser_ney import estimate
-from arpent.llm.toxicity import score_toxicity, train_toxicity_model
+from arpent.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from arpent.sources.tables import small_table
 from tests.llm.support import (
     assert_columns_survive,
@@ -99,6 +99,13 @@ def test_unlabelled_documents_are_told_apart(corpus, model):
     assert [row.score >= 0.5 for row in scored] == [row.doc_id % 4 == 0 for row in scored]
 
 
+def test_a_stored_model_scores_alike(spark, corpus, model, tmp_path):
+    model.write(str(tmp_path))
+    stored = ToxicityModel.read(spark, str(tmp_path))
+    assert stored.curve == model.curve
+    assert_same_rows(score_toxicity(corpus, stored), score_toxicity(corpus, model))
+
+
 def test_odd_rows_and_length_normalisation(spark, model):
     rude = "ba de SNARF, ki lo Grobble! mu ra "
     rows = [(1, None), (2, ""), (3, "?!"), (None, rude * 10), (4, rude * 10), (4, rude * 100_000)]
