@@ -14,7 +14,6 @@ is read once for each block.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
@@ -25,10 +24,9 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InputError
 from arpent.llm.edit_distance import distance_changes, position_masks, substring_distance
-from arpent.llm.frames import attach, collect_in_blocks, map_slices, row_key
+from arpent.llm.frames import attach, collect_in_blocks, map_slices, materialize_blocks, row_key
 from arpent.llm.text import fold
 from arpent.operators.scratch import materialize
-from arpent.sources.tables import empty_table
 
 _MATCH_COLUMNS = {"row_id": "bigint", "row_hash": "bigint", "item_id": "bigint", "distance": "int"}
 
@@ -92,14 +90,15 @@ def find_matches(
         raise InputError("the error rate must be from 0 to 0.25, and min_chars at least 1")
     texts = docs.select("text", *(key.alias(name) for name, key in row_key().items()))
     items = items.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
-    found = [empty_table(docs.sparkSession, _MATCH_COLUMNS)]
-    for block in collect_in_blocks(items, F.length("text") + 1, block_chars):
-        folded = zip(block["item_id"].to_pylist(), fold(block["text"]))
-        if patterns := [(item_id, text) for item_id, text in folded if len(text) >= min_chars]:
-            matcher = _Matcher(patterns, error_rate)
-            found.append(materialize(map_slices(texts, matcher.match_rows, _MATCH_COLUMNS)))
+
+    def search() -> Iterator[DataFrame]:
+        for block in collect_in_blocks(items, F.length("text") + 1, block_chars):
+            folded = zip(block["item_id"].to_pylist(), fold(block["text"]))
+            if patterns := [(item_id, text) for item_id, text in folded if len(text) >= min_chars]:
+                yield map_slices(texts, _Matcher(patterns, error_rate).match_rows, _MATCH_COLUMNS)
+
     return materialize(
-        reduce(DataFrame.union, found)
+        materialize_blocks(docs.sparkSession, search(), _MATCH_COLUMNS)
         .groupBy(*row_key())
         .agg(F.sort_array(F.collect_set(F.struct("distance", "item_id"))).alias("matches"))
     )

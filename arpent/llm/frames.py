@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from arpent.operators.scratch import materialize
+from arpent.operators.scratch import materialize, scratch_folder
 from arpent.operators.skew import lookup_join, shuffle_partitions
 from arpent.schema import ddl
 
@@ -150,6 +150,16 @@ def collect_in_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> I
     return (table for block in blocks if (table := block.toArrow()).num_rows)
 
 
+def materialize_blocks(
+    spark: SparkSession, blocks: Iterable[DataFrame], columns: Mapping[str, str]
+) -> DataFrame:
+    """Compute `blocks` in turn into one scratch table, so that no plan grows with their number."""
+    folder = scratch_folder(spark)
+    for block in blocks:
+        block.write.mode("append").parquet(folder)
+    return spark.read.schema(ddl(columns)).parquet(folder)
+
+
 def text_slices(texts: pa.Array) -> list[slice]:
     """Cut an array of texts into runs of about a megabyte."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

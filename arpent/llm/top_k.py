@@ -10,7 +10,6 @@ Queries are taken in blocks of bounded size. Each block reads the candidates a f
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from operator import mul
 
 import numpy as np
@@ -20,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.errors import InputError
-from arpent.llm.frames import arrow_schema, collect_in_blocks
+from arpent.llm.frames import arrow_schema, collect_in_blocks, materialize_blocks
 from arpent.operators.scratch import materialize
 from arpent.schema import ddl
-from arpent.sources.tables import empty_table
 
 RESULT_COLUMNS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "bigint"}
 
@@ -67,16 +65,17 @@ def top_k(
     stored = materialize(_usable(candidates))
     longest = stored.agg(F.max("norm")).first()[0] or 0.0
     candidates, row_bytes = stored.drop("norm"), 8 * (F.size("vector") + (1 << bin_bits))
-    results = [empty_table(queries.sparkSession, RESULT_COLUMNS)]
-    for table in collect_in_blocks(_usable(queries), row_bytes, block_bytes):
+
+    def search(table: pa.Table) -> DataFrame:
         bounds = np.ceil(table["norm"].to_numpy() * longest * 1.001)
         reach = np.array([min(int(bound), _MAX_SCORE) for bound in bounds])
         vectors = table["vector"].combine_chunks()
         matrix = _as_matrix(vectors, pc.max(pc.list_value_length(vectors)).as_py())
         block = _Queries(table["vec_id"].to_numpy(), matrix)
-        floors = _kth_scores(block, reach, candidates, k, bin_bits)
-        results.append(materialize(_best_from(block, floors, candidates, k)))
-    return reduce(DataFrame.union, results)
+        return _best_from(block, _kth_scores(block, reach, candidates, k, bin_bits), candidates, k)
+
+    blocks = collect_in_blocks(_usable(queries), row_bytes, block_bytes)
+    return materialize_blocks(queries.sparkSession, map(search, blocks), RESULT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from arpent.llm.top_k import RESULT_COLUMNS, quantize, top_k
 from arpent.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 MAX_SCORE = 2**63 - 1
 
@@ -40,6 +40,7 @@ def test_results_equal_brute_force(spark, spread, options):
     chance.shuffle(rows)
     result = top_k(vectors(spark, rows[:16]), vectors(spark, rows), 5, **options)
     assert dict(result.dtypes) == RESULT_COLUMNS
+    assert physical_plan(result).count("FileScan") == 1
     assert_same_rows(result, brute_force(rows[:16], rows, 5))
 
 
