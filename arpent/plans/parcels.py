@@ -81,12 +81,15 @@ def parcel_ancestor_sales(
     """For each parcel made from others: its ancestors, and the sales recorded under their ids."""
     child, parent = F.col("id_parcelle"), F.col("ancien_id_parcelle")
     edges = links.where(child != parent).select(child.alias("src"), parent.alias("dst"))
+    stand_ins = materialize(_stand_ins(edges))
+    traced = stand_ins.where(child == F.col("heir")).select(child.alias("src"))
+    edges = lookup_join(edges, traced, ["src"], "left_semi")
     paths = reachable(edges).where(F.col("src") != F.col("dst"))
     ancestry = paths.withColumnsRenamed({"src": "heir", "dst": "id_parcelle"})
 
     sales = _sales_of_ancestors(lines, ancestry, rules)
     is_main = F.col("id_parcelle") == F.col("main_parcel")
-    derived = edges.select(F.col("src").alias("id_parcelle"), F.lit(True).alias("has_parent"))
+    derived = traced.select(F.col("src").alias("id_parcelle"), F.lit(True).alias("has_parent"))
     per_ancestor = (
         sales.unionByName(derived, allowMissingColumns=True)
         .groupBy("id_parcelle")
@@ -96,7 +99,7 @@ def parcel_ancestor_sales(
             F.max("has_parent").alias("has_parent"),
         )
     )
-    return (
+    per_heir = (
         salted_join(ancestry, per_ancestor, ["id_parcelle"], "left")
         .groupBy("heir")
         .agg(
@@ -108,9 +111,28 @@ def parcel_ancestor_sales(
         )
         .join(_side_sales(ancestry, sales.where(~is_main)), "heir", "left")
         .withColumn("n_transactions", F.zeroifnull("n_transactions") + F.zeroifnull("n_side"))
-        .withColumnRenamed("heir", "id_parcelle")
-        .drop("n_side")
     )
+    return salted_join(stand_ins, per_heir, ["heir"]).drop("heir", "n_side")
+
+
+def _stand_ins(edges: DataFrame) -> DataFrame:
+    """For each id_parcelle with a parent, the `heir` whose ancestry is traced on its behalf.
+
+    The lots of a split that have no other parent and no heir of their own share all their
+    ancestors, so the first stands in for the rest. Any other parcel stands for itself.
+    """
+    ends = F.stack(F.lit(2), "src", "dst", "dst", F.lit(None)).alias("id_parcelle", "parent")
+    is_lot = (F.min("parent") == F.max("parent")) & F.bool_and(F.col("parent").isNotNull())
+    parcels = materialize(
+        edges.select(ends)
+        .groupBy("id_parcelle")
+        .agg(F.min("parent").alias("origin"), is_lot.alias("is_lot"))
+        .dropna()
+    )
+    lots = parcels.where("is_lot")
+    firsts = lots.groupBy("origin").agg(F.min("id_parcelle").alias("heir"))
+    others = parcels.where(~F.col("is_lot")).withColumn("heir", F.col("id_parcelle"))
+    return salted_join(lots, firsts, ["origin"]).unionByName(others).select("id_parcelle", "heir")
 
 
 def _sales_of_ancestors(lines: DataFrame, ancestry: DataFrame, rules: Rules) -> DataFrame:

@@ -76,3 +76,19 @@ def test_a_chain_of_a_thousand_parcels_with_a_much_sold_ancestor(spark, monkeypa
             [(f"P{n}", n, 1, n, n + 500 * (n > 10)) for n in range(1, 1000)],
         )
     assert sum(paths.count() for (paths,) in stored) == 999 * 1000 // 2
+
+
+def test_the_lots_of_a_large_split_share_one_ancestry(spark, monkeypatch):
+    pairs = [(f"P{n + 1}", f"P{n}") for n in range(6)] + [(f"L{n}", "P6") for n in range(2000)]
+    links = edges_of(spark, [*pairs, ("L7", "P6"), ("J", "P6"), ("J", "P0")], "string")
+    lines = lines_of(spark, [{"id_parcelle": parcel} for parcel in ("P2", "P6", "L0")])
+    stored = record_calls(monkeypatch, graphs, "materialize")
+    with as_if_huge(spark, max_group_rows=400):
+        result = parcel_ancestor_sales(lines, links.toDF("id_parcelle", "ancien_id_parcelle"))
+        assert_same_rows(
+            result.drop("last_sale_date"),
+            [(f"P{n}", n, 1, n, int(n > 2)) for n in range(1, 7)]
+            + [(f"L{n}", 7, 1, 7, 2) for n in range(2000)]
+            + [("J", 7, 1, 6, 2)],
+        )
+    assert sum(paths.count() for (paths,) in stored) == sum(range(1, 7)) + 7 + 7
