@@ -2,8 +2,9 @@
 
 Joining each point to everything within the full distance would be quadratic in a city. Instead
 the search starts at a radius that suits the densest places and widens step by step, and a point
-leaves it as soon as it has enough neighbours. Points that share a position ask once a day and offer
-at most k at a time.
+leaves it as soon as it has enough neighbours. Nearly all points do so inside the task of their
+tile. The others are joined to the points around them, which takes shuffles at every step. There,
+points that share a position ask once a day and offer at most k at a time.
 
 Many points may still reach a whole crowd at once. The crowd is then cut into ever smaller boxes,
 each of which shows only its few latest points, and a box is opened only if it could hide a better
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from arpent.functions.geo import EARTH_RADIUS_M, great_circle_m, unit_vector
 from arpent.operators.scratch import materialize, materialize_counted
 from arpent.operators.skew import grid_join, lookup_join, max_group_rows, salted_join
+from arpent.operators.tile_search import nearest_in_tiles
 
 _SITE = ["kind", "longitude", "latitude"]
 _BLOCK = ["kind", "cell", "season"]
@@ -55,10 +57,38 @@ def nearest_earlier(points: DataFrame, k: int, max_distance_m: int, max_age_days
         id, rank_no, neighbour_id, distance_m (rounded to whole metres) and the neighbour's value.
         Neighbours rank by distance_m, then by latest day, then by lowest id.
     """
+    found = materialize(nearest_in_tiles(points, k, max_distance_m, max_age_days))
+    is_open = F.col("rank_no").isNull()
+    open_ids, n_open = materialize_counted(found.where(is_open).select("id"))
+    if not n_open:
+        return found
+    asking = materialize(lookup_join(points.drop("value"), open_ids, ["id"], "left_semi"))
+    around = _around(asking, points, max_distance_m, max_age_days)
+    joined = _search_by_joins(asking, around, k, max_distance_m, max_age_days)
+    return found.where(~is_open).unionByName(joined)
+
+
+def _around(
+    asking: DataFrame, points: DataFrame, max_distance_m: int, max_age_days: int
+) -> DataFrame:
+    """The points of the cells and days in which those `asking` may have a neighbour."""
+    wanted = materialize(
+        asking.withColumn("cell", _near_cells(max_distance_m))
+        .groupBy("kind", "cell")
+        .agg((F.min("day") - max_age_days).alias("since"), (F.max("day") - 1).alias("until"))
+    )
+    near = lookup_join(points.withColumn("cell", _cell(max_distance_m)), wanted, ["kind", "cell"])
+    return near.where(F.col("day").between(F.col("since"), F.col("until"))).select(*points.columns)
+
+
+def _search_by_joins(
+    asking: DataFrame, points: DataFrame, k: int, max_distance_m: int, max_age_days: int
+) -> DataFrame:
+    """The neighbours among `points` of those `asking`, however crowded either may be."""
     offers = points.withColumnsRenamed({"id": "neighbour_id", "day": "neighbour_day"})
     offers = materialize(_latest(offers, _SITE, k, max_age_days))
-    questions = materialize(points.groupBy(*_SITE, "day").agg(F.min("id").alias("question")))
-    *inner_steps, last_step = _search_steps(questions, max_distance_m)
+    questions = materialize(asking.groupBy(*_SITE, "day").agg(F.min("id").alias("question")))
+    *inner_steps, last_step = _search_steps(questions, offers, max_distance_m)
 
     answers, pending = [], questions
     for step in inner_steps:
@@ -68,7 +98,6 @@ def nearest_earlier(points: DataFrame, k: int, max_distance_m: int, max_age_days
     answers.append(_nearest_within(pending, offers, last_step, k, max_age_days))
 
     answered = questions.join(reduce(DataFrame.unionByName, answers), "question")
-    asking = points.select("id", *_SITE, "day")
     return salted_join(asking, answered, [*_SITE, "day"]).select("id", F.inline("neighbours"))
 
 
@@ -85,18 +114,24 @@ def _latest(offers: DataFrame, keys: list[str], k: int, max_age_days: int) -> Da
     return best.withColumn("last_day", last_day).drop("place")
 
 
-def _search_steps(questions: DataFrame, max_distance_m: int) -> list[_Step]:
+def _search_steps(questions: DataFrame, offers: DataFrame, max_distance_m: int) -> list[_Step]:
     """Rising radii that end at the full distance and start as wide as the crowding allows."""
     radii = [max_distance_m]
     while radii[0] > 0:
         radii.insert(0, radii[0] // _RADIUS_STEP)
     cells = F.posexplode(F.array(*[_cell(radius) for radius in radii])).alias("step", "cell")
+    offered = offers.select(*_SITE, F.col("neighbour_day").alias("day"))
+    n_questions, n_offers = F.count("question"), F.count_if(F.col("question").isNull())
     crowding = (
-        questions.select("kind", _season(F.col("day")).alias("season"), cells)
+        questions.unionByName(offered, allowMissingColumns=True)
+        .select("question", "kind", _season(F.col("day")).alias("season"), cells)
         .groupBy("step", *_BLOCK)
-        .agg(F.count("*").cast("double").alias("n"))
+        .agg(
+            n_questions.alias("n_questions"),
+            F.greatest(n_questions, n_offers).cast("double").alias("n"),
+        )
         .groupBy("step")
-        .agg(F.sum(F.col("n") * F.col("n")) / F.sum("n"), F.max("n"))
+        .agg(F.sum(F.col("n") * F.col("n_questions")) / F.sum("n_questions"), F.max("n"))
     )
     steps = [_Step(radii[number], *sizes) for number, *sizes in sorted(crowding.collect())]
     start = max((n for n, step in enumerate(steps) if step.usual_block <= _UNCROWDED), default=0)
@@ -109,9 +144,8 @@ def _nearest_within(
     """The array of up to k best `neighbours` within the radius of each `question` that has any."""
     radius = step.radius
     vector = unit_vector(F.col("longitude"), F.col("latitude"))
-    near_cells = [_cell(radius, east, north) for east in (-0.5, 0.5) for north in (-0.5, 0.5)]
     asking = questions.withColumns({**vector, "season": _season(F.col("day"))}).select(
-        "question", "kind", "day", "season", *vector, F.explode(F.array(*near_cells)).alias("cell")
+        "question", "kind", "day", "season", *vector, _near_cells(radius).alias("cell")
     )
     seasons = F.sequence(_season(F.col("neighbour_day") + 1), _season(F.col("last_day")))
     offered = (
@@ -244,6 +278,12 @@ def _season(day: Column) -> Column:
     return F.floor(day / _SEASON_DAYS)
 
 
+def _near_cells(radius: int) -> Column:
+    """A row for each of the four cells that cover the radius around a row's position."""
+    cells = [_cell(radius, east, north) for east in (-0.5, 0.5) for north in (-0.5, 0.5)]
+    return F.explode(F.array(*cells))
+
+
 def _cell(radius: int, east: float = 0, north: float = 0) -> Column:
     """The grid cell at an offset, in cells, from a row's position.
 

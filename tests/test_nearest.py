@@ -2,10 +2,14 @@ import math
 import random
 from collections import namedtuple
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from arpent.operators import nearest
 from arpent.operators.nearest import nearest_earlier
+from arpent.operators.tile_search import nearest_in_tiles
 from arpent.sources.tables import small_table
-from tests.support import as_if_huge, assert_same_rows, record_calls
+from tests.support import as_if_huge, assert_same_rows, physical_plan, record_calls
 
 COLUMNS = {
     "id": "bigint",
@@ -84,3 +88,36 @@ def test_two_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
     fewer, more = n_pairs(1000), n_pairs(2000)
     assert more < 2.7 * fewer
     assert more < 2000**2 / 8
+
+
+@pytest.mark.parametrize("n_points", [200, 2000])
+def test_a_town_is_searched_without_joins_as_it_gets_denser(spark, monkeypatch, n_points):
+    points = scatter((n_points, 2.35, 48.85, 0.01, range(700)))
+    written = record_calls(monkeypatch, DataFrameWriter, "parquet")
+    found = nearest_earlier(small_table(spark, COLUMNS, points), 5, 1000, 365)
+    stored = [writer._df for writer, _ in written]
+    plans = "".join(map(physical_plan, [*stored, found]))
+    # One shuffle adds up the sizes of the tiles, and one deals the points out to them.
+    assert plans.count("Exchange") == 2 and "Join" not in plans
+    assert sum(table.count() for table in stored) == found.count()
+    assert_same_rows(found, brute_force(points))
+
+
+def test_full_tiles_are_split_and_answer_only_what_their_margins_cover(spark):
+    days = range(500)
+    # Tiles of every size meet at (0, 0).
+    points = scatter((100, 0, 0, 0.03, days), (800, 0, 0, 0.002, days), (800, 2, 48, 0.005, days))
+    with as_if_huge(spark, max_group_rows=300):
+        found = nearest_in_tiles(small_table(spark, COLUMNS, points), 5, 1000, 365).collect()
+    left_open = {row.id for row in found if row.rank_no is None}
+    assert 0 < len(left_open) < len(points) / 2
+    assert_same_rows(
+        (row for row in found if row.rank_no is not None),
+        (row for row in brute_force(points) if row[0] not in left_open),
+    )
+
+
+def test_neighbours_beyond_the_margin_are_found_across_the_date_line_and_the_equator(spark):
+    days = [-365, -1, 0, 1, 365, 366]
+    with as_if_huge(spark, max_group_rows=10):
+        check(spark, scatter((200, 180, 84.9, 0.2, days), (200, 0, 0, 0.02, days)))
